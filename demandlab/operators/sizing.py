@@ -1,0 +1,22 @@
+"""Size checks that guard broadcasts and bucket counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark ``df`` for broadcast only when a row count proves it small.
+
+    Beyond the bound the frame is returned unchanged, so the planner falls back to
+    a shuffle join (with adaptive execution splitting skewed partitions).
+    """
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
