@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from demandlab.functions.rounding import rnd
 
 ACTUAL = "actual"
+# Exact type of forecast errors: two-decimal forecasts against actual demand.
+ERROR_DECIMAL = "decimal(24,4)"
 
 
 def forecast_errors(backtest: DataFrame) -> DataFrame:
@@ -22,13 +24,19 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
 
     ``e = actual - rnd(forecast, 2)``.  A zero actual adds 0 to the percentage
     error but stays in the count; a rounded percentage error of 0 becomes null.
+
+    Errors of two-decimal forecasts are summed as decimals, so the mean absolute
+    and squared errors are exact before the final rounding: a mean that lies
+    exactly on a half cent rounds the same way on every partitioning.
     """
     scored = backtest.where(F.col("model") != F.lit(ACTUAL))
-    e = F.col("actual") - rnd("forecast", 2)
+    f = rnd("forecast", 2)
+    e = F.col("actual") - f
+    e_dec = F.col("actual").cast(ERROR_DECIMAL) - f.cast(ERROR_DECIMAL)
     ape = F.when(F.col("actual") == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.abs(e) / F.abs(F.col("actual")))
     agg = scored.groupBy("item", "model").agg(
-        rnd(F.avg(F.abs(e)), 2).alias("mad"),
-        rnd(F.avg(e * e), 2).alias("mse"),
+        rnd(F.avg(F.abs(e_dec)).cast("double"), 2).alias("mad"),
+        rnd(F.avg(e_dec * e_dec).cast("double"), 2).alias("mse"),
         rnd(F.avg(ape), 2).alias("_mape"),
     )
     return agg.select("item", "model", "mad", "mse", F.when(F.col("_mape") != 0, F.col("_mape")).alias("mape"))

@@ -54,14 +54,25 @@ def forecast_horizon(items: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> Data
 def linear_trend(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Least-squares line on the training months per item, predicting the holdout months.
 
-    A constant series has slope 0 and predicts its constant.
+    The normal equations are solved from five sums per item (a partial
+    aggregate).  For whole-unit demand the sums are exact, so the fit does not
+    depend on how rows are spread over partitions.  A constant series has slope 0
+    and predicts its constant.
     """
     t = month_index("month", cal).cast("double")
+    y = F.col("demand").cast("double")
     train = panel.where(F.col("month") < F.lit(cal.split))
-    coef = train.groupBy("item").agg(
-        F.regr_slope(F.col("demand"), t).alias("_b"),
-        F.regr_intercept(F.col("demand"), t).alias("_a"),
-        F.avg("demand").alias("_mean"),
+    sums = train.groupBy("item").agg(
+        F.count(F.lit(1)).cast("double").alias("_n"),
+        F.sum(t).alias("_st"),
+        F.sum(t * t).alias("_stt"),
+        F.sum(y).alias("_sy"),
+        F.sum(t * y).alias("_sty"),
+    )
+    n, st, stt, sy, sty = (F.col(c) for c in ("_n", "_st", "_stt", "_sy", "_sty"))
+    slope = F.try_divide(n * sty - st * sy, n * stt - st * st)
+    coef = sums.select(
+        "item", slope.alias("_b"), (sy / n).alias("_mean"), ((sy - slope * st) / n).alias("_a")
     )
     steps = F.sequence(F.lit(cal.n_months - cal.test_months), F.lit(cal.n_months - 1))
     return coef.select("item", "_a", "_b", "_mean", F.explode(steps).alias("_t")).select(
@@ -92,6 +103,7 @@ def holt_winters_state(y: str, n_fit: int, alpha: float, beta: float, gamma: flo
     fitted values ``l_(t-1) + b_(t-1) + s_(t-period)`` for ``t = 1..n_fit``.
     """
     a, b, g, m = _lit(alpha), _lit(beta), _lit(gamma), int(period)
+    ca, cb, cg = _lit(1.0 - alpha), _lit(1.0 - beta), _lit(1.0 - gamma)
     first = f"slice({y}, 1, {m})"
     second = f"slice({y}, {m + 1}, {m})"
     l0 = f"(aggregate({first}, cast(0 as double), (acc, x) -> acc + x) / {m}.0)"
@@ -102,12 +114,12 @@ def holt_winters_state(y: str, n_fit: int, alpha: float, beta: float, gamma: flo
     )
     idx = f"(st.t % {m})"
     sprev = f"element_at(st.s, {idx} + 1)"
-    l_new = f"({a} * (v - {sprev}) + (1.0 - {a}) * (st.l + st.b))"
+    l_new = f"({a} * (v - {sprev}) + {ca} * (st.l + st.b))"
     merge = (
         f"(st, v) -> named_struct("
         f"'l', {l_new}, "
-        f"'b', {b} * ({l_new} - st.l) + (1.0 - {b}) * st.b, "
-        f"'s', transform(st.s, (x, i) -> if(i = {idx}, {g} * (v - st.l - st.b) + (1.0 - {g}) * x, x)), "
+        f"'b', {b} * ({l_new} - st.l) + {cb} * st.b, "
+        f"'s', transform(st.s, (x, i) -> if(i = {idx}, {g} * (v - st.l - st.b) + {cg} * x, x)), "
         f"'t', st.t + 1, "
         f"'fit', concat(st.fit, array(st.l + st.b + {sprev})))"
     )

@@ -8,6 +8,7 @@ from demandlab.operators import charts as CH
 from demandlab.operators import describe as D
 from demandlab.operators import panel as P
 from demandlab.plans.common import CALENDAR, inputs
+from demandlab.session import materialize
 from demandlab.plans.sql_fragments import (
     CLEAN_CTES,
     DICTIONARY,
@@ -208,7 +209,7 @@ def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility, intermittency, revenue rank and exclusion flag per item."""
     src = inputs(spark, data_dir)
     panel, dictionary = src.panel()
-    return D.item_profile(panel, dictionary, src.exclusions, CALENDAR)
+    return D.item_profile(materialize(panel), materialize(dictionary), src.exclusions, CALENDAR)
 
 
 ITEM_PROFILE_SQL = with_ctes(KEPT_LINES, DICTIONARY, PANEL, _STDS_CTE, _ZEROS_CTE, _PARETO_CTE) + f"""

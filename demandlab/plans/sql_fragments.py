@@ -81,9 +81,10 @@ fpanel AS (
 )"""
 
 
-def with_ctes(*parts: str) -> str:
-    """``WITH`` clause made of the given CTE fragments."""
-    return "WITH " + ",".join(p.strip().rstrip(",") for p in parts)
+def with_ctes(*parts: str, recursive: bool = False) -> str:
+    """``WITH`` clause made of the given CTE fragments (``WITH RECURSIVE`` when asked)."""
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",".join(p.strip().rstrip(",") for p in parts)
 
 
 CLEAN_CTES = with_ctes(KEPT_LINES, DICTIONARY)
