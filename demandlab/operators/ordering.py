@@ -96,3 +96,13 @@ def global_order(
             )
     helper = [c for c in out.columns if c.startswith("_order_")] + [_BUCKET]
     return out.drop(*helper)
+
+
+def string_order_key(col: Column, prefix_bytes: int = 6) -> Column:
+    """Number that never decreases along binary string order: the first bytes, right-padded.
+
+    Suitable as ``bucket_key`` of :func:`global_order` for string sort columns;
+    strings sharing the prefix land in one bucket and are ordered there.
+    """
+    hexed = F.hex(F.substring(col.cast("binary"), 1, prefix_bytes))
+    return F.conv(F.rpad(hexed, 2 * prefix_bytes, "0"), 16, 10).cast("double")
