@@ -137,7 +137,7 @@ def _hw_holdout(fpanel: DataFrame) -> DataFrame:
     return FC.holt_winters_fixed(fpanel, CALENDAR, **HW_WEIGHTS)
 
 
-def _hw_ahead(fpanel: DataFrame) -> DataFrame:
+def fixed_ahead_forecast(fpanel: DataFrame) -> DataFrame:
     fc = FC.holt_winters_fixed(fpanel, CALENDAR, fit_months=CALENDAR.n_months, steps=CALENDAR.ahead_months, **HW_WEIGHTS)
     return fc.withColumn("forecast_units", round_half_even_long("forecast"))
 
@@ -152,7 +152,7 @@ HOLT_WINTERS_FIXED_SQL = with_ctes(*_BASE, _hw_cte(48), recursive=True) + _hw_fo
 
 def holt_winters_fixed_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-year forecast of the fixed-weight model fitted on all months, with whole units."""
-    return _hw_ahead(_fpanel(spark, data_dir))
+    return fixed_ahead_forecast(_fpanel(spark, data_dir))
 
 
 _HW_AHEAD_CTE = "hw_ahead AS (" + _hw_forecast_select(60, "2024-01-01") + "\n)"
@@ -263,7 +263,7 @@ FROM lt_err l JOIN hw_err h ON l.item = h.item"""
 
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per forecast item with a whole-unit column per month of the forecast year."""
-    ahead = _hw_ahead(_fpanel(spark, data_dir))
+    ahead = fixed_ahead_forecast(_fpanel(spark, data_dir))
     label = F.date_format("month", "'m_'yyyy_MM")
     months = [f"m_{CALENDAR.ahead_start.year}_{m:02d}" for m in range(1, CALENDAR.ahead_months + 1)]
     labelled = ahead.withColumn("_label", label)
@@ -281,7 +281,7 @@ FORECAST_CALENDAR_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_AHEAD_CTE, recursive=
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast item's history in whole units followed by next year's forecast."""
     fpanel = _fpanel(spark, data_dir)
-    return CH.history_with_forecast(fpanel, _hw_ahead(fpanel))
+    return CH.history_with_forecast(fpanel, fixed_ahead_forecast(fpanel))
 
 
 HISTORY_WITH_FORECAST_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_AHEAD_CTE, recursive=True) + """
@@ -310,7 +310,7 @@ LATEST_UNIT_PRICE_SQL = with_ctes(*_BASE, _PRICE_CTE) + "\nSELECT item, month, u
 
 def annual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's forecast demand per item from whole-unit monthly forecasts."""
-    return INV.annual_demand(_hw_ahead(_fpanel(spark, data_dir)))
+    return INV.annual_demand(fixed_ahead_forecast(_fpanel(spark, data_dir)))
 
 
 _ANNUAL_CTE = """
@@ -323,7 +323,7 @@ ANNUAL_DEMAND_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_AHEAD_CTE, _ANNUAL_CTE, r
 
 def _plan(spark: SparkSession, data_dir: str, policy: INV.Policy) -> DataFrame:
     fpanel = _fpanel(spark, data_dir)
-    return INV.replenishment_plan(INV.annual_demand(_hw_ahead(fpanel)), INV.latest_unit_price(fpanel), policy)
+    return INV.replenishment_plan(INV.annual_demand(fixed_ahead_forecast(fpanel)), INV.latest_unit_price(fpanel), policy)
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:

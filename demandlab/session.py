@@ -39,3 +39,21 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run's files."""
     return f"{checkpoint_root(spark)}/demandlab-{purpose}-{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (possibly distributed) file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (replacing one left by an earlier run)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
