@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,3 +58,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path`` (replacing one left by an earlier run)."""
     fs, hpath = _fs(spark, path)
     fs.create(hpath, True).close()
+
+
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value, so executors need not have it installed."""
+    import demandlab
+
+    cloudpickle.register_pickle_by_value(demandlab)

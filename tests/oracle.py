@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("report_lines", "report_files", "report_cells", "item_aliases", "forecast_exclusions")
@@ -27,6 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
@@ -48,8 +51,16 @@ def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return out
 
 
+def _key_part(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, tuple):
+        return (2, repr(v))
+    return (1, repr(type(v).__name__), v if not isinstance(v, float) else round(v, 6))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(type(v).__name__), v if not isinstance(v, float) else round(v, 6)) for v in row)
+    return tuple(_key_part(v) for v in row)
 
 
 def _close(a, b, rel: float) -> bool:
