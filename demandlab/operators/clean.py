@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.text import first_digit_run, has_digit
 from demandlab.operators.ordering import global_order
-from demandlab.operators.sizing import bounded_broadcast
 
 # Cleaning outcomes, in the order the rules are checked.
 KEPT = "kept"
@@ -69,14 +68,13 @@ def line_quality_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def apply_aliases(df: DataFrame, aliases: DataFrame, col: str = "item_desc", max_alias_rows: int = 200_000) -> DataFrame:
+def apply_aliases(df: DataFrame, aliases: DataFrame, col: str = "item_desc") -> DataFrame:
     """Replace ``col`` by the canonical name where it equals an alias exactly (one step, no chains).
 
-    The alias table is a small dimension; it is broadcast only after a row count
-    proves it small, otherwise the join shuffles.
+    The alias table is a small dimension: the planner broadcasts it when its
+    measured size is below the broadcast threshold and shuffles otherwise.
     """
     lookup = aliases.select(F.col("alias_desc").alias("_alias"), F.col("item_desc").alias("_canonical"))
-    lookup = bounded_broadcast(lookup, max_alias_rows)
     cols = [F.coalesce(F.col("_canonical"), F.col(col)).alias(col) if c == col else F.col(c) for c in df.columns]
     return df.join(lookup, F.col(col) == F.col("_alias"), "left").select(*cols)
 
@@ -123,6 +121,16 @@ def item_dictionary(
     """
     first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
     firsts = kept.groupBy(desc_col).agg(first)
+    return number_descriptions(firsts, order_cols, desc_col, prefix)
+
+
+def number_descriptions(
+    firsts: DataFrame,
+    order_cols: Sequence[str] = ("line_id", "loaded_at"),
+    desc_col: str = "item_desc",
+    prefix: str = "S-",
+) -> DataFrame:
+    """Number one row per description (with its first-row struct ``_first``) as ``S-1, S-2, ...``."""
     ordered = global_order(
         firsts,
         [F.col(f"_first.{c}") for c in order_cols] + [F.col(desc_col)],
@@ -132,15 +140,14 @@ def item_dictionary(
     return ordered.select(desc_col, F.concat(F.lit(prefix), F.col("_n").cast("string")).alias("item"))
 
 
-def encode_items(df: DataFrame, dictionary: DataFrame, desc_col: str = "item_desc", max_items: int = 2_000_000) -> DataFrame:
+def encode_items(df: DataFrame, dictionary: DataFrame, desc_col: str = "item_desc") -> DataFrame:
     """Attach ``item`` to every row by an exact, null-safe lookup of its description.
 
-    The dictionary has one row per item; it is broadcast when a count proves it
-    below ``max_items``, otherwise the join shuffles and adaptive execution splits
-    the partition of a hot description.
+    The dictionary has one row per item.  Adaptive execution broadcasts it when
+    its measured size is small; otherwise the join shuffles and the partition of
+    a hot description is split by skew handling.
     """
     d = dictionary.select(F.col(desc_col).alias("_dict_desc"), "item")
-    d = bounded_broadcast(d, max_items)
     return df.join(d, F.col(desc_col).eqNullSafe(F.col("_dict_desc")), "left").drop("_dict_desc")
 
 

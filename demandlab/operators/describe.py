@@ -8,13 +8,18 @@ rank every item use :func:`demandlab.operators.ordering.global_order`.
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.functions.rounding import rnd
 from demandlab.operators.ordering import global_order
 from demandlab.operators.panel import DEFAULT_CALENDAR, Calendar, flag_excluded, label_periods
+from demandlab.session import ship_code_by_value
 
 
 def period_volatility(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -93,12 +98,12 @@ def month_profile_ci(
 ) -> DataFrame:
     """Calendar-month mean with a percentile bootstrap interval.
 
-    Each group holds one value per panel year.  Replicate ``r`` draws value
-    ``xxhash64(seed, item, month_of_year, r, j) mod n`` of the group's sorted values
-    for ``j = 0..n-1``, so draws depend only on the seed and the group, never on
-    partitioning or row order.  The bounds are
-    the smallest replicate means whose cumulative share reaches ``(1 - level) / 2``
-    and ``(1 + level) / 2``.
+    Each ``(item, month_of_year)`` group holds one value per panel year (a bounded
+    array).  Its ``n_boot`` resamples are drawn by a NumPy generator seeded with
+    ``(seed, crc32(item), month_of_year)`` over the sorted values, so draws depend
+    only on the seed and the group, never on partitioning or row order.  The
+    bounds are the smallest replicate means whose cumulative share reaches
+    ``(1 - level) / 2`` and ``(1 + level) / 2``.
     """
     lo_k = max(1, math.ceil(round(n_boot * (1 - level) / 2, 9)))
     hi_k = max(1, math.ceil(round(n_boot * (1 + level) / 2, 9)))
@@ -106,23 +111,25 @@ def month_profile_ci(
         F.avg("demand").alias("mean_demand"),
         F.array_sort(F.collect_list("demand")).alias("_vals"),
     )
-    means = F.expr(
-        f"""array_sort(transform(sequence(0, {n_boot - 1}), r ->
-              aggregate(sequence(0, size(_vals) - 1), cast(0 as double),
-                        (acc, j) -> acc + element_at(_vals,
-                            cast(pmod(xxhash64({int(seed)}, item, month_of_year, r, j), size(_vals)) as int) + 1))
-              / size(_vals)))"""
-    )
-    return (
-        grouped.withColumn("_means", means)
-        .select(
-            "item",
-            "month_of_year",
-            "mean_demand",
-            F.element_at("_means", lo_k).alias("lo"),
-            F.element_at("_means", hi_k).alias("hi"),
-        )
-    )
+
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            lo, hi = [], []
+            for item, moy, vals in zip(pdf["item"], pdf["month_of_year"], pdf["_vals"]):
+                v = np.asarray(vals, dtype=float)
+                key = zlib.crc32(("" if item is None else str(item)).encode("utf-8"))
+                rng = np.random.default_rng([int(seed), key, int(moy)])
+                means = np.sort(v[rng.integers(0, len(v), size=(n_boot, len(v)))].mean(axis=1))
+                lo.append(float(means[lo_k - 1]))
+                hi.append(float(means[hi_k - 1]))
+            yield pd.DataFrame(
+                {"item": pdf["item"], "month_of_year": pdf["month_of_year"], "mean_demand": pdf["mean_demand"],
+                 "lo": lo, "hi": hi}
+            )
+
+    ship_code_by_value()
+    schema = "item string, month_of_year int, mean_demand double, lo double, hi double"
+    return grouped.mapInPandas(kernel, schema)
 
 
 def centered_trend(panel: DataFrame, period: int = 12) -> DataFrame:

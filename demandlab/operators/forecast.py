@@ -90,17 +90,50 @@ def item_series(panel: DataFrame, value: str = "demand") -> DataFrame:
     return panel.groupBy("item").agg(F.transform(ordered, lambda s: s["v"]).alias("y"))
 
 
+def series_partitions(df: DataFrame, partitions: int | None = None) -> int:
+    """Partition count for per-item work: the session's shuffle partitions unless given."""
+    if partitions:
+        return int(partitions)
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread_series(panel: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``(item, y)`` rows spread over an explicit number of partitions for CPU-heavy per-item work.
+
+    The aggregate that builds the arrays is already partitioned by item, so a
+    plain ``repartition(n, "item")`` would be dropped and adaptive execution would
+    coalesce the small but CPU-heavy result into a few tasks.  Partitioning on a
+    hash expression keeps an exchange with a fixed partition count.
+    """
+    series = item_series(panel)
+    n = series_partitions(panel, partitions)
+    return series.repartition(n, F.xxhash64(F.col("item"), F.lit(n)))
+
+
 def _lit(x: float) -> str:
     return repr(float(x))
 
 
-def holt_winters_state(y: str, n_fit: int, alpha: float, beta: float, gamma: float, period: int = 12) -> F.Column:
+def holt_winters_state(
+    y: str,
+    n_fit: int,
+    alpha: float,
+    beta: float,
+    gamma: float,
+    period: int = 12,
+    keep_fit: bool = False,
+    finish: str | None = None,
+) -> F.Column:
     """Struct ``(l, b, s, t, fit)`` after smoothing the first ``n_fit`` values of array column ``y``.
 
     Start: level = mean of the first period, slope = (mean of the second period -
     level) / period, seasonal_j = y_j - level.  ``s`` holds the last ``period``
-    seasonal terms, ``s_t`` at position ``(t - 1) mod period``; ``fit`` the one-step
-    fitted values ``l_(t-1) + b_(t-1) + s_(t-period)`` for ``t = 1..n_fit``.
+    seasonal terms, ``s_t`` at position ``(t - 1) mod period``; with ``keep_fit``,
+    ``fit`` holds the one-step fitted values ``l_(t-1) + b_(t-1) + s_(t-period)``
+    for ``t = 1..n_fit`` (otherwise it stays empty).  ``finish`` is an optional
+    lambda over the final state (``st -> ...``); results derived from the state
+    belong there, because Catalyst inlines a state column into every reference
+    and would rerun the recursion for each one.
     """
     a, b, g, m = _lit(alpha), _lit(beta), _lit(gamma), int(period)
     ca, cb, cg = _lit(1.0 - alpha), _lit(1.0 - beta), _lit(1.0 - gamma)
@@ -121,17 +154,18 @@ def holt_winters_state(y: str, n_fit: int, alpha: float, beta: float, gamma: flo
         f"'b', {b} * ({l_new} - st.l) + {cb} * st.b, "
         f"'s', transform(st.s, (x, i) -> if(i = {idx}, {g} * (v - st.l - st.b) + {cg} * x, x)), "
         f"'t', st.t + 1, "
-        f"'fit', concat(st.fit, array(st.l + st.b + {sprev})))"
+        + (f"'fit', concat(st.fit, array(st.l + st.b + {sprev})))" if keep_fit else "'fit', st.fit)")
     )
-    return F.expr(f"aggregate(slice({y}, 1, {int(n_fit)}), {init}, {merge})")
+    tail = f", {finish}" if finish else ""
+    return F.expr(f"aggregate(slice({y}, 1, {int(n_fit)}), {init}, {merge}{tail})")
 
 
-def holt_winters_forecasts(state: str, n_fit: int, steps: int, period: int = 12) -> F.Column:
-    """Array of ``l_n + h * b_n + s_(n - period + 1 + (h - 1) mod period)`` for ``h = 1..steps``."""
+def holt_winters_forecasts(n_fit: int, steps: int, period: int = 12) -> str:
+    """``finish`` lambda giving ``l_n + h * b_n + s_(n - period + 1 + (h - 1) mod period)`` for ``h = 1..steps``."""
     m = int(period)
-    return F.expr(
-        f"transform(sequence(1, {int(steps)}), h -> {state}.l + h * {state}.b"
-        f" + element_at({state}.s, cast(({int(n_fit)} + h - 1) % {m} as int) + 1))"
+    return (
+        f"st -> transform(sequence(1, {int(steps)}), h -> st.l + h * st.b"
+        f" + element_at(st.s, cast(({int(n_fit)} + h - 1) % {m} as int) + 1))"
     )
 
 
@@ -153,9 +187,9 @@ def holt_winters_fixed(
     """
     n_fit = cal.n_months - cal.test_months if fit_months is None else fit_months
     h = cal.test_months if steps is None else steps
-    series = item_series(panel)
-    state = series.select("item", holt_winters_state("y", n_fit, alpha, beta, gamma, period).alias("_st"))
-    fc = state.select("item", holt_winters_forecasts("_st", n_fit, h, period).alias("_fc"))
+    series = spread_series(panel)
+    finish = holt_winters_forecasts(n_fit, h, period)
+    fc = series.select("item", holt_winters_state("y", n_fit, alpha, beta, gamma, period, finish=finish).alias("_fc"))
     return fc.select("item", F.posexplode("_fc").alias("_h", "forecast")).select(
         "item", F.add_months(F.lit(cal.start), F.lit(n_fit) + F.col("_h")).alias("month"), "forecast"
     )
@@ -170,9 +204,10 @@ def holt_winters_fitted(
     period: int = 12,
 ) -> DataFrame:
     """One-step fitted values ``(item, month, fitted)`` of the model run over all panel months."""
-    series = item_series(panel)
-    state = series.select("item", holt_winters_state("y", cal.n_months, alpha, beta, gamma, period).alias("_st"))
-    return state.select("item", F.posexplode("_st.fit").alias("_t", "fitted")).select(
+    series = spread_series(panel)
+    fit = holt_winters_state("y", cal.n_months, alpha, beta, gamma, period, keep_fit=True, finish="st -> st.fit")
+    state = series.select("item", fit.alias("_fit"))
+    return state.select("item", F.posexplode("_fit").alias("_t", "fitted")).select(
         "item", F.add_months(F.lit(cal.start), F.col("_t")).alias("month"), "fitted"
     )
 

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.session import materialize
+
 _BUCKET = "_order_bucket"
 
 
@@ -50,10 +52,12 @@ def global_order(
     ``bucket_key`` must be a non-null number that never decreases along
     ``order_by`` (for a descending amount, pass the negated amount).  ``running``
     maps output names to columns whose sum over this row and all earlier rows is
-    returned.  Runs one small count job and, above ``rows_per_bucket`` rows, one
-    quantile job; everything else is partitioned.
+    returned.  ``df`` is written to the reliable checkpoint folder first, so the
+    count, the optional quantile job and the numbering read it once instead of
+    recomputing it; everything else is partitioned.
     """
     running = dict(running or {})
+    df = materialize(df)
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.operators.sizing import bounded_broadcast
+from demandlab.operators.clean import kept_lines, number_descriptions
+from demandlab.session import materialize
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,37 @@ def monthly_panel(clean: DataFrame, dictionary: DataFrame, cal: Calendar = DEFAU
     return densify(month_spine(dictionary, cal), monthly_totals(in_window))
 
 
+def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> tuple[DataFrame, DataFrame]:
+    """``(panel, dictionary)`` straight from exported lines, scanning them once.
+
+    Kept lines are reduced to one row per description and sale month holding
+    the piece and amount sums and the month's first ``(line_id, loaded_at)``.
+    That table (descriptions x months, small) is written once; the dictionary
+    numbers descriptions by their earliest first row, and the totals take their
+    item id from it, so no line-level join is needed.  Results equal
+    ``monthly_panel(*clean_lines(lines, aliases))``.
+    """
+    kept = kept_lines(lines, aliases)
+    by_month = materialize(
+        kept.groupBy("item_desc", F.trunc("sale_date", "month").alias("month")).agg(
+            F.sum("n_piece").alias("_pieces"),
+            F.sum("amount").alias("_amount"),
+            F.min(F.struct("line_id", "loaded_at")).alias("_first"),
+        )
+    )
+    dictionary = number_descriptions(by_month.groupBy("item_desc").agg(F.min("_first").alias("_first")))
+    in_window = by_month.where((F.col("month") >= F.lit(cal.start)) & (F.col("month") <= F.lit(cal.end)))
+    totals = in_window.join(
+        dictionary.select(F.col("item_desc").alias("_desc"), "item"), F.col("item_desc").eqNullSafe(F.col("_desc"))
+    ).select(
+        "item",
+        "month",
+        F.coalesce(F.col("_pieces"), F.lit(0.0)).alias("demand"),
+        F.col("_amount").cast("decimal(28,2)").alias("amount"),
+    )
+    return densify(month_spine(dictionary, cal), totals), dictionary
+
+
 def panel_dimensions(panel: DataFrame) -> DataFrame:
     """Distinct items, distinct months, rows and zero-demand rows of a panel."""
     return panel.agg(
@@ -126,7 +158,7 @@ def label_periods(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFra
 
 def excluded_items(dictionary: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Items whose description equals a listed exclusion exactly."""
-    listed = bounded_broadcast(exclusions.select("item_desc").distinct())
+    listed = exclusions.select("item_desc").distinct()
     return dictionary.join(listed, "item_desc", "left_semi").select("item")
 
 

@@ -42,9 +42,8 @@ class Inputs:
         return C.clean_lines(self.lines, self.aliases)
 
     def panel(self) -> tuple[DataFrame, DataFrame]:
-        """``(panel, dictionary)`` over the standard calendar."""
-        clean, dictionary = self.clean()
-        return P.monthly_panel(clean, dictionary, CALENDAR), dictionary
+        """``(panel, dictionary)`` over the standard calendar, from one scan of the lines."""
+        return P.panel_from_lines(self.lines, self.aliases, CALENDAR)
 
     def forecast_panel(self) -> DataFrame:
         panel, dictionary = self.panel()

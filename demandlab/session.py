@@ -28,13 +28,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for intermediates with several consumers, so the scan and shuffles behind
     them run once and a lost executor never forces a recompute from the source.
+    The plan runs once (an RDD checkpoint of an uncached frame would run it twice).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
