@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV dialect of written reports: RFC 4180 quoting, UTF-8, empty field for null.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
+# CSV dialect of written reports: RFC 4180 quoting, UTF-8, an unquoted empty field for null and a
+# quoted empty field for the empty string.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
 def write_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -28,7 +30,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Doubles are written in their shortest round-trip form and decimals as plain
     text, so reading back with the declared schema restores the values exactly.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
