@@ -1,4 +1,4 @@
-"""DuckDB building blocks for the reference statements of the jobs.
+"""DuckDB building blocks for the DuckDB statements of the jobs.
 
 The statements read views named after the tables (``report_lines``,
 ``item_aliases``, ``forecast_exclusions``, ``report_files``, ``report_cells``).

@@ -1,4 +1,4 @@
-"""Every job with a DuckDB reference statement returns the same rows as the statement."""
+"""Every job with a DuckDB statement returns the same rows as the statement."""
 
 from __future__ import annotations
 
