@@ -173,6 +173,14 @@ def clean_lines(lines: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFr
     return clean, dictionary
 
 
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of sales tables from several sources, matching columns by name."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def item_frequencies(lines: DataFrame, desc_col: str = "item_desc") -> DataFrame:
     """Rows per description as written, among complete lines; most frequent first."""
     counts = (

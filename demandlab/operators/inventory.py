@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.functions.rounding import rnd, round_half_even_long
@@ -48,23 +48,46 @@ def annual_demand(ahead: DataFrame, units_col: str = "forecast_units") -> DataFr
     return ahead.groupBy("item").agg(F.sum(units_col).cast("long").alias("annual_demand"))
 
 
+def daily_demand(annual: Column, policy: Policy = Policy()) -> Column:
+    """Annual demand over the working days, rounded to a whole unit (halves to even)."""
+    return round_half_even_long(annual.cast("double") / F.lit(float(policy.working_days)))
+
+
+def holding_cost(price: Column, policy: Policy = Policy()) -> Column:
+    """Yearly cost of holding one unit: the holding rate times the unit price."""
+    return price * F.lit(policy.holding_rate)
+
+
+def order_cost(annual_value: Column, policy: Policy = Policy()) -> Column:
+    """Cost of one order: the fixed cost when set, else the order rate times annual value, in whole units."""
+    if policy.fixed_order_cost is not None:
+        return F.lit(float(policy.fixed_order_cost))
+    return round_half_even_long(annual_value * F.lit(policy.order_rate))
+
+
+def economic_order_quantity(annual: Column, cost_per_order: Column, holding: Column, fixed_cost: bool = False) -> Column:
+    """``rnd(sqrt(2 D K / h), 2)``; null when ``h`` is 0 (or not positive for a fixed cost) or the quotient is negative."""
+    d = annual.cast("double")
+    quotient = F.try_divide(F.lit(2.0) * d * cost_per_order.cast("double"), holding)
+    guard = ((d >= 0) & (holding > 0)) if fixed_cost else ((holding != 0) & (quotient >= 0))
+    return F.when(guard, rnd(F.sqrt(quotient), 2))
+
+
+def reorder_point(daily: Column, policy: Policy = Policy()) -> Column:
+    """Demand over the lead time plus safety cover: ``daily * lead_days + daily * safety_days``."""
+    d = daily.cast("double")
+    return d * F.lit(policy.lead_days) + d * F.lit(policy.safety_days)
+
+
 def replenishment_plan(annual: DataFrame, prices: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """One row per item with a price: value, daily demand, costs, EOQ and reorder point."""
-    d = F.col("annual_demand").cast("double")
+    d = F.col("annual_demand")
     p = F.col("unit_price")
-    value = d * p
-    daily = round_half_even_long(d / F.lit(float(policy.working_days)))
-    holding = p * F.lit(policy.holding_rate)
-    if policy.fixed_order_cost is None:
-        order_cost = round_half_even_long(value * F.lit(policy.order_rate))
-        quotient = F.try_divide(F.lit(2.0) * d * order_cost.cast("double"), holding)
-        eoq = F.when((holding != 0) & (quotient >= 0), rnd(F.sqrt(quotient), 2))
-    else:
-        k = float(policy.fixed_order_cost)
-        order_cost = F.lit(k)
-        quotient = F.try_divide(F.lit(2.0) * d * F.lit(k), holding)
-        eoq = F.when((d >= 0) & (holding > 0), rnd(F.sqrt(quotient), 2))
-    rop = daily.cast("double") * F.lit(policy.lead_days) + daily.cast("double") * F.lit(policy.safety_days)
+    value = d.cast("double") * p
+    daily = daily_demand(d, policy)
+    holding = holding_cost(p, policy)
+    cost = order_cost(value, policy)
+    eoq = economic_order_quantity(d, cost, holding, fixed_cost=policy.fixed_order_cost is not None)
     joined = annual.join(prices.select("item", "unit_price"), "item")
     return joined.select(
         "item",
@@ -73,7 +96,7 @@ def replenishment_plan(annual: DataFrame, prices: DataFrame, policy: Policy = Po
         value.alias("annual_value"),
         daily.alias("daily_demand"),
         holding.alias("holding_cost"),
-        order_cost.alias("order_cost"),
+        cost.alias("order_cost"),
         eoq.alias("eoq"),
-        rop.alias("rop"),
+        reorder_point(daily, policy).alias("rop"),
     )

@@ -173,6 +173,18 @@ def flag_excluded(df: DataFrame, dictionary: DataFrame, exclusions: DataFrame, o
     return df.join(flags, "item", "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
 
+def select_items(panel: DataFrame, items: DataFrame | list[str], exclude: bool = False) -> DataFrame:
+    """Panel rows of the given items (a list or a DataFrame with ``item``), or of all others with ``exclude``.
+
+    A DataFrame of items becomes a semi or anti join, so the list never passes
+    through the driver; a short Python list becomes an ``isin`` filter.
+    """
+    if isinstance(items, list):
+        cond = F.col("item").isin(items)
+        return panel.where(~cond if exclude else cond)
+    return panel.join(items.select("item").distinct(), "item", "left_anti" if exclude else "left_semi")
+
+
 def resample_monthly(panel: DataFrame, value: str = "demand") -> DataFrame:
     """Sum ``value`` into calendar-month buckets labelled by the month's last day."""
     return panel.groupBy("item", F.last_day("month").alias("month_end")).agg(F.sum(value).alias(value))

@@ -139,3 +139,17 @@ def test_replenishment_golden(spark):
         r = plan[f"S-{i}"]
         assert (r.annual_value, r.daily_demand, r.order_cost, r.eoq, r.rop) == (value, daily, order, eoq, rop)
         assert r.holding_cost == pytest.approx(holding)
+
+
+def test_select_items_and_union_sources(spark):
+    from demandlab.operators.clean import union_sources
+
+    panel = _series_panel(spark, [1.0] * 3, item="A").unionByName(_series_panel(spark, [0.0] * 3, item="B"))
+    assert {r.item for r in P.select_items(panel, ["A"]).collect()} == {"A"}
+    assert {r.item for r in P.select_items(panel, ["A"], exclude=True).collect()} == {"B"}
+    items = spark.createDataFrame([("B",)], "item string")
+    assert {r.item for r in P.select_items(panel, items).collect()} == {"B"}
+    a = spark.createDataFrame([(1, "x")], "line_id long, item_desc string")
+    b = spark.createDataFrame([("y", 2, 5.0)], "item_desc string, line_id long, n_case double")
+    both = union_sources(a, b).collect()
+    assert sorted((r.line_id, r.item_desc, r.n_case) for r in both) == [(1, "x", None), (2, "y", 5.0)]

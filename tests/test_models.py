@@ -121,3 +121,41 @@ def test_bootstrap_interval_within_exact_distribution(spark):
         assert p95 - 1e-9 <= r.hi <= p99 + 1e-9
         assert min(vals) <= r.lo <= r.hi <= max(vals)
         assert r.mean_demand == pytest.approx(sum(vals) / 5)
+
+
+def test_in_sample_scope_uses_fitted_values(spark):
+    series = {"A": _noisy(31), "B": _noisy(32)}
+    panel = _panel(spark, series)
+    full = M.backtest_models(panel, holt_winters_scope="full").where("model = 'holt_winters'").collect()
+    train = M.backtest_models(panel).where("model = 'holt_winters'").collect()
+    assert len(full) == len(train) == 24
+    for item, vals in series.items():
+        res = HW.fit_and_forecast(np.array([vals]), 1)
+        got = sorted((r.month, r.forecast) for r in full if r.item == item)
+        assert [f for _, f in got] == pytest.approx(list(res["fitted"][0, 48:60]))
+    with pytest.raises(ValueError):
+        M.backtest_models(panel, holt_winters_scope="other")
+
+
+def test_inventory_formulas_match_the_plan(spark):
+    from pyspark.sql import functions as F
+
+    from demandlab.operators import inventory as INV
+
+    df = spark.createDataFrame([(12000, 10.0), (-1200, 10.0), (615, 4.0)], "annual_demand long, unit_price double")
+    pol = INV.Policy()
+    value = F.col("annual_demand").cast("double") * F.col("unit_price")
+    daily = INV.daily_demand(F.col("annual_demand"), pol)
+    out = df.select(
+        daily.alias("daily"),
+        INV.order_cost(value, pol).alias("cost"),
+        INV.economic_order_quantity(
+            F.col("annual_demand"), INV.order_cost(value, pol), INV.holding_cost(F.col("unit_price"), pol)
+        ).alias("eoq"),
+        INV.reorder_point(daily, pol).alias("rop"),
+    ).collect()
+    assert [(r.daily, r.cost, r.eoq, r.rop) for r in out] == [
+        (49, 6000, 6928.2, 1543.5),
+        (-5, -600, 692.82, -157.5),
+        (2, 123, 355.07, 63.0),
+    ]
