@@ -178,21 +178,26 @@ def holt_winters_fixed(
     period: int = 12,
     fit_months: int | None = None,
     steps: int | None = None,
+    floor: float | None = None,
 ) -> DataFrame:
     """Additive Holt-Winters at fixed weights: ``(item, month, forecast)`` after the fit window.
 
     By default the model is fitted on the training months and predicts the
     holdout; pass ``fit_months=cal.n_months`` and ``steps=cal.ahead_months`` to
-    forecast the months after the panel.
+    forecast the months after the panel.  Forecasts are not clipped unless a
+    ``floor`` is given (for example 0 for demand that cannot be negative).
     """
     n_fit = cal.n_months - cal.test_months if fit_months is None else fit_months
     h = cal.test_months if steps is None else steps
     series = spread_series(panel)
     finish = holt_winters_forecasts(n_fit, h, period)
     fc = series.select("item", holt_winters_state("y", n_fit, alpha, beta, gamma, period, finish=finish).alias("_fc"))
-    return fc.select("item", F.posexplode("_fc").alias("_h", "forecast")).select(
+    out = fc.select("item", F.posexplode("_fc").alias("_h", "forecast")).select(
         "item", F.add_months(F.lit(cal.start), F.lit(n_fit) + F.col("_h")).alias("month"), "forecast"
     )
+    if floor is not None:
+        out = out.withColumn("forecast", F.greatest(F.col("forecast"), F.lit(float(floor))))
+    return out
 
 
 def holt_winters_fitted(

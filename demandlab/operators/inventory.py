@@ -7,6 +7,7 @@ price.  With the default order cost of 5% of annual value the price cancels and
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +33,16 @@ class Policy:
         return self.weekdays - self.holidays
 
 
-def latest_unit_price(panel: DataFrame) -> DataFrame:
-    """``(item, month, unit_price)`` from each item's latest month with non-zero demand."""
+def latest_unit_price(panel: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """``(item, month, unit_price)`` from each item's latest month with non-zero demand.
+
+    With ``since``, only months from that date on are considered; items without
+    such a month are absent.
+    """
     price = F.col("amount").cast("double") / F.col("demand")
+    rows = panel if since is None else panel.where(F.col("month") >= F.lit(since))
     latest = (
-        panel.where(F.col("demand") != 0)
+        rows.where(F.col("demand") != 0)
         .groupBy("item")
         .agg(F.max(F.struct(F.col("month"), price.alias("unit_price"))).alias("_p"))
     )

@@ -153,3 +153,16 @@ def test_select_items_and_union_sources(spark):
     b = spark.createDataFrame([("y", 2, 5.0)], "item_desc string, line_id long, n_case double")
     both = union_sources(a, b).collect()
     assert sorted((r.line_id, r.item_desc, r.n_case) for r in both) == [(1, "x", None), (2, "y", 5.0)]
+
+
+def test_price_since_and_forecast_floor(spark):
+    from demandlab.operators import forecast as FCAST
+
+    rows = [("A", P.add_months(dt.date(2019, 1, 1), t), 2.0 if t < 30 else 0.0, Decimal("4.00")) for t in range(60)]
+    panel = spark.createDataFrame(rows, "item string, month date, demand double, amount decimal(28,2)")
+    assert [r.unit_price for r in INV.latest_unit_price(panel).collect()] == [2.0]
+    assert INV.latest_unit_price(panel, since=dt.date(2023, 1, 1)).count() == 0
+    falling = _series_panel(spark, [600 - 10 * t for t in range(60)])
+    raw = FCAST.holt_winters_fixed(falling, fit_months=60, steps=12).collect()
+    floored = FCAST.holt_winters_fixed(falling, fit_months=60, steps=12, floor=0.0).collect()
+    assert min(r.forecast for r in raw) < 0 <= min(r.forecast for r in floored)
