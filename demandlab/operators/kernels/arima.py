@@ -46,8 +46,8 @@ def choose_d(y: np.ndarray, max_d: int = 2) -> int:
 def _residuals_batch(w: np.ndarray, params: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
     """Conditional residuals (rows, n) of ARMA(p, q) for each parameter row; zero before ``t = p``.
 
-    The AR part is one matrix product; only the MA part needs the recursion,
-    which runs once for all parameter rows.
+    The AR part is one matrix product; the MA recursion is a unit lower-triangular
+    system, solved for all parameter rows in one batched call.
     """
     n = len(w)
     rows = params.shape[0]
@@ -60,16 +60,21 @@ def _residuals_batch(w: np.ndarray, params: np.ndarray, p: int, q: int, const: b
         u[:, p:] = w[p:][None, :] - c[:, None] - phi @ lags.T
     else:
         u[:, :] = w[None, :] - c[:, None]
+    u[:, :p] = 0.0
     if q == 0:
-        u[:, :p] = 0.0
         return u
-    e = np.zeros((rows, n))
-    for t in range(p, n):
-        acc = u[:, t].copy()
-        for j in range(min(q, t)):
-            acc -= theta[:, j] * e[:, t - 1 - j]
-        e[:, t] = acc
-    return e
+    # e_t + sum_j theta_j e_(t-1-j) = u_t is a unit lower-triangular system per parameter row.
+    system = np.zeros((rows, n, n))
+    diag = np.arange(n)
+    system[:, diag, diag] = 1.0
+    for j in range(q):
+        system[:, diag[j + 1 :], diag[: n - j - 1]] = theta[:, j : j + 1]
+    try:
+        with np.errstate(all="ignore"):
+            return np.linalg.solve(system, u[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        # Only non-finite trial coefficients make the system singular; such steps are rejected.
+        return np.full((rows, n), np.inf)
 
 
 def _residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, c: float) -> np.ndarray:
