@@ -143,20 +143,36 @@ def centered_trend(panel: DataFrame, period: int = 12) -> DataFrame:
     return panel.select("item", "month", "demand", trend.alias("trend"))
 
 
-def seasonal_decompose(panel: DataFrame, period: int = 12) -> DataFrame:
-    """Additive decomposition per item: trend, seasonal indices summing to 0, residual."""
-    trended = centered_trend(panel, period)
-    moy = F.month("month")
+def _ordered_mean(pairs: F.Column) -> F.Column:
+    """Mean of the ``x`` fields of a struct array, summed left to right after sorting by the first field."""
+    xs = F.transform(F.sort_array(pairs), lambda s: s["x"])
+    return F.aggregate(xs, F.lit(0.0), lambda acc, v: acc + v) / F.size(xs)
+
+
+def _seasonal_indices(trended: DataFrame) -> DataFrame:
+    """``(item, month_of_year, seasonal)``: per-month mean detrended demand, centred to sum to 0.
+
+    Both means add their terms in month order, so the indices are the same on
+    every partitioning, bit for bit.
+    """
     raw = (
         trended.where(F.col("trend").isNotNull())
-        .groupBy("item", moy.alias("month_of_year"))
-        .agg(F.avg(F.col("demand") - F.col("trend")).alias("_raw"))
+        .groupBy("item", F.month("month").alias("month_of_year"))
+        .agg(F.collect_list(F.struct(F.col("month"), (F.col("demand") - F.col("trend")).alias("x"))).alias("_d"))
+        .select("item", "month_of_year", _ordered_mean(F.col("_d")).alias("_raw"))
     )
-    indices = raw.withColumn(
-        "seasonal", F.col("_raw") - F.avg("_raw").over(Window.partitionBy("item"))
-    ).select("item", "month_of_year", "seasonal")
+    level = raw.groupBy("item").agg(
+        _ordered_mean(F.collect_list(F.struct(F.col("month_of_year"), F.col("_raw").alias("x")))).alias("_level")
+    )
+    return raw.join(level, "item").select("item", "month_of_year", (F.col("_raw") - F.col("_level")).alias("seasonal"))
+
+
+def seasonal_decompose(panel: DataFrame, period: int = 12) -> DataFrame:
+    """Additive decomposition per item: trend, seasonal indices summing to 0, residual."""
+    trended = centered_trend(panel, period)
+    indices = _seasonal_indices(trended)
     return (
-        trended.withColumn("month_of_year", moy)
+        trended.withColumn("month_of_year", F.month("month"))
         .join(indices, ["item", "month_of_year"], "left")
         .select(
             "item",
@@ -170,15 +186,7 @@ def seasonal_decompose(panel: DataFrame, period: int = 12) -> DataFrame:
 
 def seasonal_profile(panel: DataFrame, period: int = 12) -> DataFrame:
     """The ``period`` seasonal indices of each item."""
-    trended = centered_trend(panel, period)
-    raw = (
-        trended.where(F.col("trend").isNotNull())
-        .groupBy("item", F.month("month").alias("month_of_year"))
-        .agg(F.avg(F.col("demand") - F.col("trend")).alias("_raw"))
-    )
-    return raw.select(
-        "item", "month_of_year", (F.col("_raw") - F.avg("_raw").over(Window.partitionBy("item"))).alias("seasonal")
-    )
+    return _seasonal_indices(centered_trend(panel, period))
 
 
 def item_profile(

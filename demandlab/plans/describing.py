@@ -253,11 +253,16 @@ trended AS (
     FROM panel
 ),
 raw AS (
-    SELECT item, CAST(month(month) AS INTEGER) AS month_of_year, AVG(demand - trend) AS raw
+    SELECT item, CAST(month(month) AS INTEGER) AS month_of_year,
+           list_reduce(list(demand - trend ORDER BY month), lambda a, b: a + b) / COUNT(*) AS raw
     FROM trended WHERE trend IS NOT NULL GROUP BY 1, 2
 ),
+raw_level AS (
+    SELECT item, list_reduce(list(raw ORDER BY month_of_year), lambda a, b: a + b) / COUNT(*) AS level
+    FROM raw GROUP BY item
+),
 seas AS (
-    SELECT item, month_of_year, raw - AVG(raw) OVER (PARTITION BY item) AS seasonal FROM raw
+    SELECT r.item, r.month_of_year, r.raw - l.level AS seasonal FROM raw r JOIN raw_level l ON r.item = l.item
 )"""
 _TREND = with_ctes(KEPT_LINES, DICTIONARY, PANEL, _TREND_CTE)
 
