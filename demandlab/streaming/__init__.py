@@ -4,16 +4,22 @@ Every stream writes each micro-batch to its own folder named after the batch id
 (``batch=<id>``), overwriting that folder, so a batch that is replayed after a
 restart rewrites the same rows instead of adding copies.  The checkpoint keeps
 source offsets and aggregation state; the readers in each module fold the batch
-folders into the current table.
+folders into the current table.  ``compact_*`` writes the folded table as a
+snapshot beside the batches, and later reads fold only that snapshot and the
+batches written after it, so reads do not grow with the age of the stream.
 """
 
-from demandlab.streaming.common import batch_folder, read_batches, run_available
-from demandlab.streaming.line_upsert import current_line_table, start_line_upsert
-from demandlab.streaming.monthly_totals import monthly_totals_table, start_monthly_totals
+from demandlab.streaming.common import batch_folder, compact, read_batches, read_folded, run_available
+from demandlab.streaming.line_upsert import compact_line_table, current_line_table, start_line_upsert
+from demandlab.streaming.monthly_totals import compact_monthly_totals, monthly_totals_table, start_monthly_totals
 from demandlab.streaming.report_ingest import report_rows_table, start_report_ingest
 
 __all__ = [
     "batch_folder",
+    "compact",
+    "read_folded",
+    "compact_line_table",
+    "compact_monthly_totals",
     "read_batches",
     "run_available",
     "start_line_upsert",
