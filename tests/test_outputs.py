@@ -6,7 +6,7 @@ import os
 import shutil
 
 from demandlab.operators import describe as D
-from demandlab.plans import analysis, cleaning, describing, ingesting, outputs
+from demandlab.plans import analysis, cleaning, ingesting, outputs
 from demandlab.plans.common import inputs
 from demandlab.sources.sinks import CatalogTarget, JdbcTarget, publish
 from demandlab.sources.tables import read_table
@@ -109,4 +109,3 @@ def test_incremental_ingest_resumes(spark, sf001, scratch):
     batch = ingesting.ingest_sales_reports(spark, sf001).join(files.select("file_id", "file_name"), "file_id")
     cols = ["file_name", "row_idx", "sale_date", "item_desc", "pcs_per_case", "n_case", "n_piece", "amount"]
     assert _rows(got, cols) == _rows(batch, cols)
-    assert describing.monthly_panel is not None
