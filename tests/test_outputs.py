@@ -109,3 +109,35 @@ def test_incremental_ingest_resumes(spark, sf001, scratch):
     batch = ingesting.ingest_sales_reports(spark, sf001).join(files.select("file_id", "file_name"), "file_id")
     cols = ["file_name", "row_idx", "sale_date", "item_desc", "pcs_per_case", "n_case", "n_piece", "amount"]
     assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_three_model_reports_agree_with_the_exact_jobs(spark, sf001):
+    from demandlab.plans import forecasting, models
+
+    metrics = {r.item: r for r in models.metrics_report(spark, sf001).collect()}
+    lt = {r.item: r for r in forecasting.forecast_errors(spark, sf001).collect()}
+    assert set(metrics) == set(lt)
+    for item, r in lt.items():
+        m = metrics[item]
+        assert (m.linear_trend_mad, m.linear_trend_mse, m.linear_trend_mape) == (r.mad, r.mse, r.mape)
+        assert m.arima_mad is not None and m.holt_winters_mad is not None
+    comparison = models.forecast_comparison(spark, sf001)
+    assert comparison.columns == ["item", "year", "month_of_year", "arima", "holt_winters", "linear_trend", "actual"]
+    fixed = {(r.item, r.month_of_year): r for r in forecasting.model_comparison_fixed(spark, sf001).collect()}
+    rows = comparison.collect()
+    assert len(rows) == 12 * len(lt)
+    for r in rows:
+        f = fixed[(r.item, r.month_of_year)]
+        assert (r.year, r.linear_trend, r.actual) == (2023, f.linear_trend, f.actual)
+
+
+def test_predictive_analysis_writes_every_output(spark, sf001, scratch):
+    out = os.path.join(scratch, "predict")
+    plan = analysis.predictive_analysis(spark, sf001, out)
+    fpanel_items = inputs(spark, sf001).forecast_panel().select("item").distinct().count()
+    for name in ("backtest", "forecast_ahead", "forecast_comparison", "metrics_report", "forecast_calendar", "replenishment_plan"):
+        assert os.path.isdir(os.path.join(out, name))
+    calendar = spark.read.parquet(os.path.join(out, "forecast_calendar"))
+    assert calendar.count() == fpanel_items and len(calendar.columns) == 13
+    assert 0 < plan.count() <= fpanel_items
+    assert all(r.eoq is None or r.eoq >= 0 for r in plan.collect())
