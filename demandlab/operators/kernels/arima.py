@@ -126,6 +126,16 @@ def _unpack(params, p, q, const):
 def fit_css(w: np.ndarray, p: int, q: int, const: bool, score_from: int, iters: int = 30):
     """CSS fit of ARMA(p, q) with optional constant; returns ``(params, sse)`` or None when rejected."""
     k = p + q + (1 if const else 0)
+    if q == 0 and k:
+        # Without MA terms the conditional sum of squares is ordinary least squares on the scored rows.
+        n = len(w)
+        cols = ([np.ones(n - score_from)] if const else []) + [w[score_from - 1 - i : n - 1 - i] for i in range(p)]
+        coef, *_ = np.linalg.lstsq(np.column_stack(cols), w[score_from:], rcond=None)
+        params = np.concatenate((coef[1:], coef[:1])) if const else coef
+        e = _residuals_batch(w, params[None, :], p, 0, const)[0, score_from:]
+        if not _roots_ok(params[:p], -1.0):
+            return None
+        return params, float(e @ e)
     params = _hannan_rissanen(w, p, q, const) if k else np.zeros(0)
 
     def sse_of(par):
@@ -138,6 +148,8 @@ def fit_css(w: np.ndarray, p: int, q: int, const: bool, score_from: int, iters:
     for _ in range(iters if k else 0):
         probe = np.vstack([params, params + eps * np.eye(k)])
         res = _residuals_batch(w, probe, p, q, const)[:, score_from:]
+        if not np.all(np.isfinite(res)):
+            break
         jac = ((res[1:] - res[0]) / eps).T
         jtj = jac.T @ jac
         step = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), -jac.T @ e)
