@@ -116,7 +116,7 @@ def item_dictionary(
     """``(item_desc, item)``: descriptions numbered from 1 in order of their first row.
 
     The first row per description is found by a partial aggregate (one row per
-    description leaves each map task), then numbered by a bucketed global order.
+    description leaves each map task), then numbered by a range-partitioned global order.
     A null description is one item.
     """
     first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
@@ -134,7 +134,6 @@ def number_descriptions(
     ordered = global_order(
         firsts,
         [F.col(f"_first.{c}") for c in order_cols] + [F.col(desc_col)],
-        F.col(f"_first.{order_cols[0]}"),
         rank_col="_n",
     )
     return ordered.select(desc_col, F.concat(F.lit(prefix), F.col("_n").cast("string")).alias("item"))
@@ -189,7 +188,9 @@ def item_frequencies(lines: DataFrame, desc_col: str = "item_desc") -> DataFrame
         .groupBy(desc_col)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return global_order(counts, [F.col("n").desc(), F.col(desc_col)], -F.col("n")).select(desc_col, "n", "rank")
+    return global_order(counts, [F.col("n").desc(), F.col(desc_col)]).select(
+        desc_col, "n", F.col("rank").cast("int").alias("rank")
+    )
 
 
 def current_lines(lines: DataFrame, key: str = "line_id", version: str = "loaded_at") -> DataFrame:

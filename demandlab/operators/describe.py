@@ -31,34 +31,45 @@ def period_volatility(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> Dat
     )
 
 
-def volatility_report(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Training and holdout volatility per item, ranked by their rounded difference, descending."""
-    stds = period_volatility(panel, cal)
-    wide = stds.groupBy("item").agg(
+def volatility(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Training and holdout volatility side by side, one row per item."""
+    return period_volatility(panel, cal).groupBy("item").agg(
         F.max(F.when(F.col("period") == cal.train_label(), F.col("std"))).alias("std_train"),
         F.max(F.when(F.col("period") == cal.test_label(), F.col("std"))).alias("std_test"),
     )
+
+
+def volatility_report(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Training and holdout volatility per item, ranked by their rounded difference, descending."""
     diff = F.col("std_test") - F.col("std_train")
-    return global_order(wide, [diff.desc(), F.col("item")], -F.coalesce(diff, F.lit(0.0))).select(
-        "item", "std_train", "std_test", "rank"
+    return global_order(volatility(panel, cal), [diff.desc(), F.col("item")]).select(
+        "item", "std_train", "std_test", F.col("rank").cast("int").alias("rank")
     )
 
 
-def zero_demand_share(panel: DataFrame) -> DataFrame:
+def zero_months(panel: DataFrame) -> DataFrame:
     """Months with demand exactly 0 per item and their share of the item's panel months in percent."""
     counts = panel.groupBy("item").agg(
         F.count_if(F.col("demand") == 0).alias("zero_months"),
         F.count(F.lit(1)).alias("_months"),
     )
-    pct = counts.withColumn("zero_pct", rnd(F.lit(100.0) * F.col("zero_months") / F.col("_months"), 2))
-    return global_order(pct, [F.col("zero_pct").desc(), F.col("item")], -F.col("zero_pct")).select(
-        "item", F.col("zero_months").cast("long").alias("zero_months"), "zero_pct", "rank"
+    return counts.select(
+        "item",
+        F.col("zero_months").cast("long").alias("zero_months"),
+        rnd(F.lit(100.0) * F.col("zero_months") / F.col("_months"), 2).alias("zero_pct"),
+    )
+
+
+def zero_demand_share(panel: DataFrame) -> DataFrame:
+    """Zero-demand months and share per item, ranked by the share, descending."""
+    return global_order(zero_months(panel), [F.col("zero_pct").desc(), F.col("item")]).select(
+        "item", "zero_months", "zero_pct", F.col("rank").cast("int").alias("rank")
     )
 
 
 def sparse_items(panel: DataFrame, min_zero_pct: float = 75.0) -> DataFrame:
     """Items whose zero-demand share is at least ``min_zero_pct`` percent."""
-    return zero_demand_share(panel).where(F.col("zero_pct") >= min_zero_pct).select("item", "zero_months", "zero_pct")
+    return zero_months(panel).where(F.col("zero_pct") >= min_zero_pct)
 
 
 def revenue_share(panel: DataFrame) -> DataFrame:
@@ -78,11 +89,10 @@ def pareto(panel: DataFrame) -> DataFrame:
     ordered = global_order(
         shares,
         [F.col("amount").desc(), F.col("item")],
-        -F.col("amount").cast("double"),
         running={"_cum": F.col("amount")},
     )
     cum_pct = rnd(F.try_divide(F.lit(100.0) * F.col("_cum").cast("double"), total), 1)
-    return ordered.select("item", "amount", "share", cum_pct.alias("cum_share_pct"), "rank")
+    return ordered.select("item", "amount", "share", cum_pct.alias("cum_share_pct"), F.col("rank").cast("int").alias("rank"))
 
 
 def month_profile(panel: DataFrame) -> DataFrame:
@@ -196,8 +206,8 @@ def item_profile(
     cal: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """One row per item: description, volatility, intermittency, revenue rank and exclusion flag."""
-    vol = volatility_report(panel, cal).select("item", "std_train", "std_test")
-    zeros = zero_demand_share(panel).select("item", "zero_months", "zero_pct")
+    vol = volatility(panel, cal)
+    zeros = zero_months(panel)
     par = pareto(panel).select("item", "amount", "share", "cum_share_pct", F.col("rank").alias("pareto_rank"))
     joined = (
         dictionary.select("item", "item_desc")

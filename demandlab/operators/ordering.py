@@ -2,19 +2,16 @@
 
 Numbering items in first-appearance order and running revenue shares both need a
 total order over every row.  ``Window.orderBy`` without a partition runs in one
-task, so this module splits the order into range buckets on a numeric key that
-never decreases along the order, numbers rows inside each bucket with a
-partitioned window, and adds each bucket's offset (count and running sums of the
-buckets before it) from a tiny table with one row per bucket.
+task, so the rows are range-partitioned on the full order, written once with
+their partition number, numbered inside each partition, and shifted by the
+offsets of the partitions before it (a table with one row per partition).
 
-Bucket bounds come from ``approxQuantile``; they only balance the work, so the
-result is exact whatever bounds are chosen.  Rows with equal keys share a bucket,
-so ties are ordered by the remaining sort columns as usual.
+The order must end in a column that makes it unique: then rows tied on the
+leading columns still spread over several partitions, and ranks are exact.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,91 +19,48 @@ from pyspark.sql import functions as F
 
 from demandlab.session import materialize
 
-_BUCKET = "_order_bucket"
-
-
-def _bucket_of(value: Column, splits: Sequence[float]) -> Column:
-    """Number of ``splits`` that are <= ``value``, as a balanced binary CASE tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(float(splits[mid])), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(splits))
+_PART = "_order_part"
 
 
 def global_order(
     df: DataFrame,
     order_by: Sequence[Column],
-    bucket_key: Column,
     *,
     rank_col: str = "rank",
     running: dict[str, Column] | None = None,
-    rows_per_bucket: int = 1_000_000,
-    relative_error: float = 0.001,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``rank_col`` (1..n in ``order_by`` order) and running sums to ``df``.
+    """Add ``rank_col`` (bigint, 1..n in ``order_by`` order) and running sums to ``df``.
 
-    ``bucket_key`` must be a non-null number that never decreases along
-    ``order_by`` (for a descending amount, pass the negated amount).  ``running``
-    maps output names to columns whose sum over this row and all earlier rows is
-    returned.  ``df`` is written to the reliable checkpoint folder first, so the
-    count, the optional quantile job and the numbering read it once instead of
-    recomputing it; everything else is partitioned.
+    ``running`` maps output names to columns whose sum over this row and all
+    earlier rows is returned.  ``partitions`` is the number of ranges (default:
+    the session's shuffle partitions); it only balances the work.
     """
     running = dict(running or {})
-    df = materialize(df)
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        bucketed = df.withColumn(_BUCKET, F.lit(0))
-    else:
-        keyed = df.withColumn("_order_key", bucket_key.cast("double"))
-        probes = [i / buckets for i in range(1, buckets)]
-        splits = sorted({s for s in keyed.approxQuantile("_order_key", probes, relative_error) if s is not None})
-        bucketed = keyed.withColumn(_BUCKET, _bucket_of(F.col("_order_key"), splits)).drop("_order_key")
-
-    w = Window.partitionBy(_BUCKET).orderBy(*order_by)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumn("_order_local", F.row_number().over(w))
+    ranges = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(df.repartitionByRange(ranges, *order_by).withColumn(_PART, F.spark_partition_id()))
+
+    totals = placed.groupBy(_PART).agg(
+        F.count(F.lit(1)).alias("_order_n"),
+        *[F.sum(col).alias(f"_order_tot_{name}") for name, col in running.items()],
+    )
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        _PART,
+        F.coalesce(F.sum("_order_n").over(before), F.lit(0)).alias("_order_off_n"),
+        *[F.sum(f"_order_tot_{name}").over(before).alias(f"_order_off_{name}") for name in running],
+    )
+
+    w = Window.partitionBy(_PART).orderBy(*order_by)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.withColumn("_order_local", F.row_number().over(w))
     for name, col in running.items():
-        local = local.withColumn(f"_order_run_{name}", F.sum(col).over(frame))
-
-    if buckets == 1:
-        out = local.withColumn(rank_col, F.col("_order_local").cast("int"))
-        for name in running:
-            out = out.withColumn(name, F.col(f"_order_run_{name}"))
-    else:
-        stats = bucketed.groupBy(_BUCKET).agg(
-            F.count(F.lit(1)).alias("_order_n"),
-            *[F.sum(col).alias(f"_order_tot_{name}") for name, col in running.items()],
-        )
-        before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = stats.select(
-            _BUCKET,
-            F.coalesce(F.sum("_order_n").over(before), F.lit(0)).alias("_order_off_n"),
-            *[F.sum(f"_order_tot_{name}").over(before).alias(f"_order_off_{name}") for name in running],
-        )
-        # One row per bucket: the broadcast side is bounded by the bucket count.
-        out = local.join(F.broadcast(offsets), _BUCKET).withColumn(
-            rank_col, (F.col("_order_off_n") + F.col("_order_local")).cast("int")
-        )
-        for name in running:
-            off = F.col(f"_order_off_{name}")
-            out = out.withColumn(
-                name, F.when(off.isNull(), F.col(f"_order_run_{name}")).otherwise(off + F.col(f"_order_run_{name}"))
-            )
-    helper = [c for c in out.columns if c.startswith("_order_")] + [_BUCKET]
-    return out.drop(*helper)
-
-
-def string_order_key(col: Column, prefix_bytes: int = 6) -> Column:
-    """Number that never decreases along binary string order: the first bytes, right-padded.
-
-    Suitable as ``bucket_key`` of :func:`global_order` for string sort columns;
-    strings sharing the prefix land in one bucket and are ordered there.
-    """
-    hexed = F.hex(F.substring(col.cast("binary"), 1, prefix_bytes))
-    return F.conv(F.rpad(hexed, 2 * prefix_bytes, "0"), 16, 10).cast("double")
+        local = local.withColumn(f"_order_run_{name}", F.sum(col).over(upto))
+    # One row per range: the broadcast side is bounded by the number of partitions.
+    out = local.join(F.broadcast(offsets), _PART).withColumn(
+        rank_col, (F.col("_order_off_n") + F.col("_order_local")).cast("long")
+    )
+    for name in running:
+        off, run = F.col(f"_order_off_{name}"), F.col(f"_order_run_{name}")
+        out = out.withColumn(name, F.when(off.isNull(), run).when(run.isNull(), off).otherwise(off + run))
+    return out.drop(*[c for c in out.columns if c.startswith("_order_")])

@@ -1,32 +1,32 @@
-"""The bucketed global order equals a single-window order, whatever the bucket count."""
+"""The range-partitioned global order equals a single-window order, also when every row ties."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from demandlab.operators.ordering import global_order, string_order_key
+from demandlab.operators.ordering import global_order
 
 
-def test_bucketed_rank_and_running_sum_match_single_window(spark):
+@pytest.mark.parametrize("values", [[0, 0, 1, 5, 5, 9, 12, None], [7]])
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_rank_and_running_sum_match_single_window(spark, values, partitions):
     rnd = random.Random(7)
-    rows = [(f"k{rnd.randint(0, 40):02d}", rnd.choice([0, 0, 1, 5, 5, 9, 12]) * 1.0, i) for i in range(300)]
-    df = spark.createDataFrame(rows, "name string, v double, id int").repartition(5)
+    rows = [(f"k{rnd.randint(0, 40):02d}", rnd.choice(values), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "name string, v long, id int").repartition(5)
     order = [F.col("v").desc(), F.col("name"), F.col("id")]
     w = Window.orderBy(*order)
-    expect = {
-        r.id: (r.rank, r.cum)
-        for r in df.select("id", F.row_number().over(w).alias("rank"), F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum")).collect()
-    }
-    for per_bucket in (1000, 37, 5):
-        got = global_order(df, order, -F.col("v"), running={"cum": F.col("v")}, rows_per_bucket=per_bucket)
-        assert {r.id: (r.rank, r.cum) for r in got.collect()} == expect
-
-
-def test_string_key_never_decreases(spark):
-    names = sorted(["", "a", "ab", "abc", "b", "ba", "zz", "ÉCLAIR", "PIÑALUZ", "main_warehouse_2024"])
-    df = spark.createDataFrame([(n,) for n in names], "n string")
-    keys = [r.k for r in df.select(string_order_key(F.col("n")).alias("k")).orderBy("n").collect()]
-    assert keys == sorted(keys)
+    running = F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    expect = {r.id: (r.rank, r.cum) for r in df.select("id", F.row_number().over(w).alias("rank"), running.alias("cum")).collect()}
+    got = global_order(df, order, running={"cum": F.col("v")}, partitions=partitions)
+    assert {r.id: (r.rank, r.cum) for r in got.collect()} == expect
+
+
+def test_tied_rows_use_several_partitions(spark):
+    df = spark.range(1000).select(F.lit(1).alias("v"), "id")
+    parts = df.repartitionByRange(4, "v", "id").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
+    assert [r.rank for r in global_order(df, [F.col("v"), F.col("id")], partitions=4).orderBy("id").collect()] == list(range(1, 1001))
