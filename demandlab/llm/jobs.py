@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from demandlab.llm.columns import let
 from demandlab.llm.encoding import ByteBPE
 from demandlab.llm.mixing import plan_mix
+from demandlab.llm.near_duplicates import jaccard_components
 from demandlab.llm.neighbours import nearest_neighbours
 from demandlab.llm.passages import remove_repeated_passages
 from demandlab.llm.pseudonyms import pseudonymize
@@ -109,3 +110,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every 20th embedding."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near-duplicates that every document belongs to."""
+    return jaccard_components(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
