@@ -173,7 +173,10 @@ def _region_edges(nodes: DataFrame, percent: int) -> DataFrame:
         "s", (F.col("i") >= F.col("early")).alias("late"), "node", "n"
     )
     region = Window.partitionBy("s")
-    shared = members.withColumns({"size": F.count(F.lit(1)).over(region), "pivot": F.min("node").over(region)}).where("size > 1")
+    # Most shingles stand in one document only; what is left is small and read twice.
+    shared = materialize(
+        members.withColumns({"size": F.count(F.lit(1)).over(region), "pivot": F.min("node").over(region)}).where("size > 1")
+    )
     dense = F.col("late") & (F.col("size") > REGION_PAIRS)
     small = shared.where(~dense).groupBy("s").agg(F.sort_array(F.collect_list(F.struct("node", "n"))).alias("m"))
     pair = F.explode(
