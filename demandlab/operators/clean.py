@@ -196,9 +196,9 @@ def item_frequencies(lines: DataFrame, desc_col: str = "item_desc") -> DataFrame
 def current_lines(lines: DataFrame, key: str = "line_id", version: str = "loaded_at") -> DataFrame:
     """Latest version per line id, all columns unchanged; exact repeats collapse.
 
-    ``max`` of a struct led by the version column is a partial aggregate, so a hot
-    line id is combined on the map side before the shuffle.
+    Line ids are nearly unique, so combining before the shuffle would only sort every
+    line twice; the lines are shuffled by id first and aggregated once.
     """
     others = [c for c in lines.columns if c not in (key, version)]
     latest = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_latest")
-    return lines.groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{c}").alias(c) for c in [version, *others]])
+    return lines.repartition(key).groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{c}").alias(c) for c in [version, *others]])

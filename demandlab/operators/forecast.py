@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -215,13 +214,3 @@ def holt_winters_fitted(
     return state.select("item", F.posexplode("_fit").alias("_t", "fitted")).select(
         "item", F.add_months(F.lit(cal.start), F.col("_t")).alias("month"), "fitted"
     )
-
-
-def series_month(t_col: str, cal: Calendar) -> F.Column:
-    """Month of 0-based index column ``t_col``."""
-    return F.add_months(F.lit(cal.start), F.col(t_col))
-
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    """``ceil(fraction * n)`` guarded against floating error (0.2 * 60 -> 12)."""
-    return math.ceil(round(fraction * n, 9))

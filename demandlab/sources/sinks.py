@@ -38,7 +38,9 @@ def _write(df: DataFrame, name: str, target) -> DataFrame:
         where = f" LOCATION '{target.location}'" if target.location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}`{where}")
         full = f"`{target.database}`.`{name}`"
-        df.write.mode("overwrite").saveAsTable(full)
+        # With its folder named, a table replaces what a stopped run left there before registering it.
+        folder = spark.catalog.getDatabase(target.database).locationUri.rstrip("/")
+        df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(full)
         return spark.table(full)
     if isinstance(target, JdbcTarget):
         props = dict(target.properties)

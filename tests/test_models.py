@@ -159,3 +159,14 @@ def test_inventory_formulas_match_the_plan(spark):
         (-5, -600, 692.82, -157.5),
         (2, 123, 355.07, 63.0),
     ]
+
+
+def test_forecast_of_wrong_length_is_an_error(spark):
+    import pytest
+
+    from demandlab.operators.fitting import fit_predict
+    from demandlab.operators.panel import month_spine
+
+    panel = month_spine(spark.createDataFrame([("S-1",)], "item string")).selectExpr("item", "month", "1D as demand")
+    with pytest.raises(Exception, match="returned 13 values for 12 months"):
+        fit_predict(panel, {"long": lambda y, months: [0.0] * 13}).collect()
