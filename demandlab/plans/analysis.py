@@ -38,18 +38,18 @@ def _save(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def describe_demand(
-    clean: DataFrame,
+def describe_panel(
+    panel: DataFrame,
     dictionary: DataFrame,
     exclusions: DataFrame,
     out_dir: str,
     cal: P.Calendar = CALENDAR,
 ) -> dict[str, DataFrame]:
-    """Build and keep the panel, write the descriptive reports and the forecast panel.
+    """Write the panel, the descriptive reports and the forecast panel.
 
     Excluded items stay in every report; only the forecast panel drops them.
     """
-    panel = _save(P.monthly_panel(clean, dictionary, cal), out_dir, "monthly_panel")
+    panel = _save(panel, out_dir, "monthly_panel")
     out = {"monthly_panel": panel}
     reports = {
         "volatility_report": D.volatility_report(panel, cal),
@@ -92,9 +92,8 @@ def descriptive_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
     """Panel and descriptive reports from the clean lines; returns the forecast panel."""
     out_dir = out_dir or scratch_path(spark, "describe")
     src = inputs(spark, data_dir)
-    clean, dictionary = src.clean()
-    outs = describe_demand(materialize(clean), materialize(dictionary), src.exclusions, out_dir)
-    return outs["forecast_panel"]
+    panel, dictionary = src.panel()
+    return describe_panel(panel, dictionary, src.exclusions, out_dir)["forecast_panel"]
 
 
 DESCRIPTIVE_ANALYSIS_SQL = FORECAST_CTES + "\nSELECT item, month, demand, amount FROM fpanel"
@@ -132,17 +131,15 @@ def refresh(
         return frames
 
     def ingest(folder: str) -> None:
-        res = IG.ingest_reports(src.table("report_files"), src.table("report_cells"), src.aliases)
-        write_stage(res["sales"], f"{folder}/clean_sales")
-        write_stage(res["dictionary"], f"{folder}/item_dictionary")
-        write_stage(res["unreadable"], f"{folder}/unreadable_reports")
-        write_stage(res["quarantine"], f"{folder}/quarantined_rows")
+        IG.write_outputs(IG.ingest_reports(src.table("report_files"), src.table("report_cells"), src.aliases), folder)
 
     ing = stage("ingest", ("clean_sales", "item_dictionary"), ingest)
     desc = stage(
         "describe",
         DESCRIBE_OUTPUTS,
-        lambda folder: describe_demand(ing["clean_sales"], ing["item_dictionary"], src.exclusions, folder),
+        lambda folder: describe_panel(
+            P.monthly_panel(ing["clean_sales"], ing["item_dictionary"]), ing["item_dictionary"], src.exclusions, folder
+        ),
     )
     fc = stage("forecast", FORECAST_OUTPUTS, lambda folder: forecast_and_plan(desc["forecast_panel"], folder))
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlab.operators import clean as C
 from demandlab.plans.common import inputs
 from demandlab.plans.sql_fragments import CLEAN_CTES
+from demandlab.session import scratch_path
+from demandlab.sources.files import write_stage
 
 LINE_COLUMNS = "line_id, loaded_at, sale_date, item_desc, pack_text, n_case, n_piece, amount, department"
 
@@ -68,10 +70,20 @@ def item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_DICTIONARY_SQL = CLEAN_CTES + "\nSELECT item_desc, item FROM dict"
 
 
-def clean_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept exported lines, aliased, with pack size, imputed pieces and item id."""
-    clean, _ = inputs(spark, data_dir).clean()
-    return clean
+def clean_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kept exported lines, aliased, with pack size, imputed pieces and item id.
+
+    Writes ``clean_lines``, ``item_dictionary`` and ``rejected_lines`` (every other line with the
+    rule it breaks) under ``out_dir``, by default a new folder in the shared checkpoint folder,
+    and returns the first.
+    """
+    out_dir = out_dir or scratch_path(spark, "clean")
+    src = inputs(spark, data_dir)
+    clean, dictionary = src.clean()
+    write_stage(dictionary, f"{out_dir}/item_dictionary")
+    write_stage(clean, f"{out_dir}/clean_lines")
+    write_stage(C.rejected_lines(src.lines), f"{out_dir}/rejected_lines")
+    return spark.read.parquet(f"{out_dir}/clean_lines")
 
 
 CLEAN_REPORT_LINES_SQL = (

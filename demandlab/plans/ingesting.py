@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.operators import ingest as IG
 from demandlab.plans.common import inputs
+from demandlab.session import scratch_path
 
 
 def _sources(spark: SparkSession, data_dir: str):
@@ -118,10 +119,16 @@ latest AS (
 LATEST_REPORT_UPLOADS_SQL = "WITH" + _LATEST_CTE + "\nSELECT file_name, file_id, uploaded_at, uploads FROM latest"
 
 
-def ingest_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, typed sales lines with item ids from the latest readable upload of every report."""
+def ingest_sales_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, typed sales lines with item ids from the latest readable upload of every report.
+
+    Writes ``clean_sales``, ``item_dictionary``, ``unreadable_reports`` and ``quarantined_rows``
+    under ``out_dir`` (by default a new folder in the shared checkpoint folder) and returns the first.
+    """
+    out_dir = out_dir or scratch_path(spark, "ingest")
     src, files, cells = _sources(spark, data_dir)
-    return IG.ingest_reports(files, cells, src.aliases)["sales"]
+    IG.write_outputs(IG.ingest_reports(files, cells, src.aliases), out_dir)
+    return spark.read.parquet(f"{out_dir}/clean_sales")
 
 
 INGEST_SALES_REPORTS_SQL = (

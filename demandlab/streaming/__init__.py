@@ -12,7 +12,13 @@ batches written after it, so reads do not grow with the age of the stream.
 from demandlab.streaming.common import batch_folder, compact, read_batches, read_folded, run_available
 from demandlab.streaming.line_upsert import compact_line_table, current_line_table, start_line_upsert
 from demandlab.streaming.monthly_totals import compact_monthly_totals, monthly_totals_table, start_monthly_totals
-from demandlab.streaming.report_ingest import report_rows_table, start_report_ingest
+from demandlab.streaming.report_ingest import (
+    ingest_late_cells,
+    quarantined_rows_table,
+    report_rows_table,
+    start_report_ingest,
+    unreadable_uploads_table,
+)
 
 __all__ = [
     "batch_folder",
@@ -27,5 +33,8 @@ __all__ = [
     "start_monthly_totals",
     "monthly_totals_table",
     "start_report_ingest",
+    "ingest_late_cells",
     "report_rows_table",
+    "quarantined_rows_table",
+    "unreadable_uploads_table",
 ]

@@ -44,9 +44,9 @@ def test_irregular_sheet(spark, sheet):
     headers = IG.locate_headers(cells).collect()
     assert [(h.header_row, h.header_col) for h in headers] == [(2, 1)]
     out = IG.ingest_reports(files, cells, aliases)
-    rows = sorted((r.row_idx, r.item, r.pcs_per_case, r.n_piece) for r in out["sales"].collect())
+    rows = sorted((r.row_idx, r.item, r.pcs_per_case, r.n_piece) for r in out["clean_sales"].collect())
     assert rows == [(3, "S-1", 36, 72.0), (4, "S-2", 8, 24.0), (5, "S-1", 36, 5.0), (6, "S-2", 8, None)]
-    assert out["unreadable"].count() == 0
+    assert out["unreadable_reports"].count() == 0
 
 
 def test_header_variants(spark, sheet):
@@ -70,7 +70,7 @@ def test_header_variants(spark, sheet):
 def test_panel_from_sheet(spark, sheet):
     files, cells, aliases = sheet
     out = IG.ingest_reports(files, cells, aliases)
-    panel = P.monthly_panel(out["sales"], out["dictionary"], CAL)
+    panel = P.monthly_panel(out["clean_sales"], out["item_dictionary"], CAL)
     got = {(r.item, r.month.month): (r.demand, r.amount) for r in panel.collect()}
     assert got[("S-1", 1)] == (72.0, Decimal("720.00"))
     assert got[("S-2", 3)] == (0.0, Decimal("80.00"))

@@ -10,7 +10,14 @@ from demandlab.plans import analysis, cleaning, ingesting, outputs
 from demandlab.plans.common import inputs
 from demandlab.sources.sinks import CatalogTarget, JdbcTarget, publish
 from demandlab.sources.tables import read_table
-from demandlab.streaming import report_rows_table, run_available, start_report_ingest
+from demandlab.streaming import (
+    ingest_late_cells,
+    quarantined_rows_table,
+    report_rows_table,
+    run_available,
+    start_report_ingest,
+    unreadable_uploads_table,
+)
 
 
 def _rows(df, cols=None):
@@ -101,16 +108,57 @@ def test_incremental_ingest_resumes(spark, sf001, scratch):
     cells = src_inputs.table("report_cells")
     for name in parts[: len(parts) // 2]:
         shutil.copy(os.path.join(staged, name), src)
-    run_available(start_report_ingest(spark, src, cells, src_inputs.aliases, target, ckpt, max_files_per_trigger=1))
+    run_available(start_report_ingest(spark, src, lambda: cells, src_inputs.aliases, target, ckpt, max_files_per_trigger=1))
     for name in parts[len(parts) // 2 :]:
         shutil.copy(os.path.join(staged, name), src)
-    run_available(start_report_ingest(spark, src, cells, src_inputs.aliases, target, ckpt, max_files_per_trigger=1))
+    run_available(start_report_ingest(spark, src, lambda: cells, src_inputs.aliases, target, ckpt, max_files_per_trigger=1))
     got = report_rows_table(spark, target)
     batch = ingesting.ingest_sales_reports(spark, sf001).join(files.select("file_id", "file_name"), "file_id")
     cols = ["file_name", "row_idx", "sale_date", "item_desc", "pcs_per_case", "n_case", "n_piece", "amount"]
     assert _rows(got, cols) == _rows(batch, cols)
 
 
+def test_cells_arriving_after_their_upload_are_not_lost(spark, sf001, scratch):
+    src = inputs(spark, sf001)
+    staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "cells")
+    src.table("report_cells").repartition(8, "file_id", "row_idx").write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.makedirs(landing)
+    target, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    schema = src.table("report_cells").schema
+
+    def read_cells():
+        return spark.read.schema(schema).parquet(landing)
+
+    for name in parts[:4]:
+        shutil.copy(os.path.join(staged, name), landing)
+    run_available(
+        start_report_ingest(spark, sf001, read_cells, src.aliases, target, ckpt, pattern="report_files.parquet")
+    )
+    for name in parts[4:]:
+        shutil.copy(os.path.join(staged, name), landing)
+        ingest_late_cells(spark, read_cells(), src.aliases, target)
+    out = os.path.join(scratch, "batch")
+    batch = ingesting.ingest_sales_reports(spark, sf001, out)
+    names = src.table("report_files").select("file_id", "file_name")
+    cols = ["file_name", "row_idx", "sale_date", "item_desc", "pcs_per_case", "n_case", "n_piece", "amount"]
+    assert _rows(report_rows_table(spark, target, cells_complete=True), cols) == _rows(batch.join(names, "file_id"), cols)
+    keys = ["file_name", "row_idx", "reason"]
+    quarantined = spark.read.parquet(os.path.join(out, "quarantined_rows"))
+    assert _rows(quarantined_rows_table(spark, target, cells_complete=True), keys) == _rows(quarantined, keys)
+    unreadable = spark.read.parquet(os.path.join(out, "unreadable_reports"))
+    assert _rows(unreadable_uploads_table(spark, target)) == _rows(unreadable)
+
+
+def test_cleaning_writes_every_line_once(spark, odd, scratch):
+    clean = cleaning.clean_report_lines(spark, odd, scratch)
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected_lines"))
+    assert clean.count() + rejected.count() == read_table(spark, odd, "report_lines").count()
+    assert rejected.where("reason IS NULL").count() == 0
+    dictionary = spark.read.parquet(os.path.join(scratch, "item_dictionary"))
+    assert _rows(dictionary) == _rows(clean.select("item_desc", "item").distinct())
+
+
 def test_three_model_reports_agree_with_the_exact_jobs(spark, sf001):
     from demandlab.plans import forecasting, models
 
