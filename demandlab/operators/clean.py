@@ -107,36 +107,31 @@ def kept_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     return impute_pieces(kept)
 
 
-def item_dictionary(
-    kept: DataFrame,
-    order_cols: Sequence[str] = ("line_id", "loaded_at"),
-    desc_col: str = "item_desc",
-    prefix: str = "S-",
-) -> DataFrame:
+def line_order_key() -> Column:
+    """Number that orders lines by ``(line_id, loaded_at)``, so that a hash aggregate can find the first.
+
+    ``loaded_at`` counts as microseconds since 1970, read from its fields: no time zone takes part.
+    """
+    at = F.col("loaded_at")
+    seconds = F.unix_date(at.cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    micros = seconds * 1000000 + (F.expr("extract(SECOND FROM loaded_at)") * 1000000).cast("long")
+    return (F.col("line_id").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") + micros).cast("decimal(38,0)")
+
+
+def item_dictionary(kept: DataFrame) -> DataFrame:
     """``(item_desc, item)``: descriptions numbered from 1 in order of their first row.
 
     The first row per description is found by a partial aggregate (one row per
     description leaves each map task), then numbered by a range-partitioned global order.
     A null description is one item.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
-    firsts = kept.groupBy(desc_col).agg(first)
-    return number_descriptions(firsts, order_cols, desc_col, prefix)
-
-
-def number_descriptions(
-    firsts: DataFrame,
-    order_cols: Sequence[str] = ("line_id", "loaded_at"),
-    desc_col: str = "item_desc",
-    prefix: str = "S-",
-) -> DataFrame:
-    """Number one row per description (with its first-row struct ``_first``) as ``S-1, S-2, ...``."""
-    ordered = global_order(
-        firsts,
-        [F.col(f"_first.{c}") for c in order_cols] + [F.col(desc_col)],
-        rank_col="_n",
-    )
-    return ordered.select(desc_col, F.concat(F.lit(prefix), F.col("_n").cast("string")).alias("item"))
+    return number_descriptions(kept.groupBy("item_desc").agg(F.min(line_order_key()).alias("_first")))
+
+
+def number_descriptions(firsts: DataFrame) -> DataFrame:
+    """Number one row per description (with the order key ``_first`` of its first line) as ``S-1, S-2, ...``."""
+    ordered = global_order(firsts, [F.col("_first"), F.col("item_desc")], rank_col="_n")
+    return ordered.select("item_desc", F.concat(F.lit("S-"), F.col("_n").cast("string")).alias("item"))
 
 
 def encode_items(df: DataFrame, dictionary: DataFrame, desc_col: str = "item_desc") -> DataFrame:

@@ -7,8 +7,8 @@ rank every item use :func:`demandlab.operators.ordering.global_order`.
 
 from __future__ import annotations
 
+import itertools
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.rounding import rnd
 from demandlab.operators.ordering import global_order
-from demandlab.operators.panel import DEFAULT_CALENDAR, Calendar, flag_excluded, label_periods
+from demandlab.operators.panel import DEFAULT_CALENDAR, Calendar, add_months, flag_excluded, label_periods
 from demandlab.session import ship_code_by_value
 
+# The distinct resamples of n values number C(2n - 1, n): 126 for 5 years, 6,435 for 8.
+MAX_BOOTSTRAP_YEARS = 8
+
 
 def period_volatility(panel: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Sample standard deviation of monthly demand per item and period, to 2 places."""
@@ -100,6 +103,36 @@ def month_profile(panel: DataFrame) -> DataFrame:
     return panel.groupBy("item", F.month("month").alias("month_of_year")).agg(F.avg("demand").alias("mean_demand"))
 
 
+def resample_counts(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct resamples of ``n`` values as counts per value, and the probability of each."""
+    if not 1 <= n <= MAX_BOOTSTRAP_YEARS:
+        raise ValueError(f"the bootstrap handles 1 to {MAX_BOOTSTRAP_YEARS} values a group, not {n}")
+    picks = list(itertools.combinations_with_replacement(range(n), n))
+    counts = np.array([np.bincount(p, minlength=n) for p in picks])
+    orders = [math.factorial(n) // math.prod(math.factorial(int(c)) for c in row) for row in counts]
+    return counts, np.array(orders) / n**n
+
+
+def bootstrap_bounds(values: np.ndarray, shares: tuple[float, float], n_boot: int, seed: int) -> np.ndarray:
+    """Bounds of the bootstrap mean for every row of ``values``, one column per share.
+
+    The ``n_boot`` draws are spread evenly over the distribution of the mean, one in each of
+    ``n_boot`` equal slices at a place that ``seed`` gives, so a bound is never further than one
+    slice from the exact percentile.
+    """
+    counts, prob = resample_counts(values.shape[1])
+    means = values @ (counts.T / values.shape[1])
+    order = np.argsort(means, axis=1, kind="stable")
+    cumulative = np.cumsum(prob[order], axis=1)
+    offset = np.random.default_rng(seed).random()
+    out = []
+    for share in shares:
+        draw = (max(1, math.ceil(round(n_boot * share, 9))) - 1 + offset) / n_boot
+        at = np.minimum((cumulative < draw).sum(axis=1), means.shape[1] - 1)
+        out.append(means[np.arange(len(means)), order[np.arange(len(means)), at]])
+    return np.clip(np.column_stack(out), values.min(axis=1)[:, None], values.max(axis=1)[:, None])
+
+
 def month_profile_ci(
     panel: DataFrame,
     level: float = 0.95,
@@ -108,15 +141,10 @@ def month_profile_ci(
 ) -> DataFrame:
     """Calendar-month mean with a percentile bootstrap interval.
 
-    Each ``(item, month_of_year)`` group holds one value per panel year (a bounded
-    array).  Its ``n_boot`` resamples are drawn by a NumPy generator seeded with
-    ``(seed, crc32(item), month_of_year)`` over the sorted values, so draws depend
-    only on the seed and the group, never on partitioning or row order.  The
-    bounds are the smallest replicate means whose cumulative share reaches
-    ``(1 - level) / 2`` and ``(1 + level) / 2``.
+    Each ``(item, month_of_year)`` group holds one value per panel year (a bounded array).
+    Draws depend only on the seed and the sorted values, never on partitioning or row order.
     """
-    lo_k = max(1, math.ceil(round(n_boot * (1 - level) / 2, 9)))
-    hi_k = max(1, math.ceil(round(n_boot * (1 + level) / 2, 9)))
+    shares = ((1 - level) / 2, (1 + level) / 2)
     grouped = panel.groupBy("item", F.month("month").alias("month_of_year")).agg(
         F.avg("demand").alias("mean_demand"),
         F.array_sort(F.collect_list("demand")).alias("_vals"),
@@ -124,18 +152,12 @@ def month_profile_ci(
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            lo, hi = [], []
-            for item, moy, vals in zip(pdf["item"], pdf["month_of_year"], pdf["_vals"]):
-                v = np.asarray(vals, dtype=float)
-                key = zlib.crc32(("" if item is None else str(item)).encode("utf-8"))
-                rng = np.random.default_rng([int(seed), key, int(moy)])
-                means = np.sort(v[rng.integers(0, len(v), size=(n_boot, len(v)))].mean(axis=1))
-                lo.append(float(means[lo_k - 1]))
-                hi.append(float(means[hi_k - 1]))
-            yield pd.DataFrame(
-                {"item": pdf["item"], "month_of_year": pdf["month_of_year"], "mean_demand": pdf["mean_demand"],
-                 "lo": lo, "hi": hi}
-            )
+            bounds = np.empty((len(pdf), 2))
+            lengths = pdf["_vals"].map(len).to_numpy()
+            for n in np.unique(lengths):
+                rows = np.flatnonzero(lengths == n)
+                bounds[rows] = bootstrap_bounds(np.stack(pdf["_vals"].to_numpy()[rows]).astype(float), shares, n_boot, seed)
+            yield pdf[["item", "month_of_year", "mean_demand"]].assign(lo=bounds[:, 0], hi=bounds[:, 1])
 
     ship_code_by_value()
     schema = "item string, month_of_year int, mean_demand double, lo double, hi double"
@@ -228,3 +250,21 @@ def item_profile(
         "pareto_rank",
         "excluded",
     )
+
+
+def item_lifecycle(panel: DataFrame, dictionary: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """First and last month with demand per item, and whether it was launched or discontinued in the panel.
+
+    ``launched``: no demand in the first 12 months; ``discontinued``: none in the holdout.
+    An item that never had demand gets null in all four.
+    """
+    sold = F.when(F.col("demand") > 0, F.col("month"))
+    span = panel.groupBy("item").agg(F.min(sold).alias("first_month"), F.max(sold).alias("last_month"))
+    return span.join(dictionary, "item").select(
+        "item",
+        "item_desc",
+        "first_month",
+        "last_month",
+        (F.col("first_month") >= F.lit(add_months(cal.start, 12))).alias("launched"),
+        (F.col("last_month") < F.lit(cal.split)).alias("discontinued"),
+    )

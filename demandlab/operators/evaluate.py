@@ -42,6 +42,20 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
     return agg.select("item", "model", "mad", "mse", F.when(F.col("_mape") != 0, F.col("_mape")).alias("mape"))
 
 
+def forecast_bias(backtest: DataFrame) -> DataFrame:
+    """Mean signed error per item and model, and the months forecast too high and too low.
+
+    The error is ``actual - rnd(forecast, 2)``: a positive bias means that the model forecasts too little.
+    """
+    f = rnd("forecast", 2)
+    error = F.col("actual").cast(ERROR_DECIMAL) - f.cast(ERROR_DECIMAL)
+    return backtest.where(F.col("model") != F.lit(ACTUAL)).groupBy("item", "model").agg(
+        rnd(F.avg(error).cast("double"), 4).alias("bias"),
+        F.count_if(f > F.col("actual")).cast("int").alias("months_over"),
+        F.count_if(f < F.col("actual")).cast("int").alias("months_under"),
+    )
+
+
 def comparison_table(backtest: DataFrame, models: Sequence[str], holdout_months: DataFrame | None = None) -> DataFrame:
     """Holdout rows by item, year and month: one rounded column per model plus ``actual``.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.operators.clean import kept_lines, number_descriptions
+from demandlab.operators.clean import kept_lines, line_order_key, number_descriptions
 from demandlab.session import materialize
 
 
@@ -111,7 +111,7 @@ def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAU
     """``(panel, dictionary)`` straight from exported lines, scanning them once.
 
     Kept lines are reduced to one row per description and sale month holding
-    the piece and amount sums and the month's first ``(line_id, loaded_at)``.
+    the piece and amount sums and the order key of the month's first line.
     That table (descriptions x months, small) is written once; the dictionary
     numbers descriptions by their earliest first row, and the totals take their
     item id from it, so no line-level join is needed.  Results equal
@@ -122,7 +122,7 @@ def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAU
         kept.groupBy("item_desc", F.trunc("sale_date", "month").alias("month")).agg(
             F.sum("n_piece").alias("_pieces"),
             F.sum("amount").alias("_amount"),
-            F.min(F.struct("line_id", "loaded_at")).alias("_first"),
+            F.min(line_order_key()).alias("_first"),
         )
     )
     dictionary = number_descriptions(by_month.groupBy("item_desc").agg(F.min("_first").alias("_first")))

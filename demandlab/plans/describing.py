@@ -317,3 +317,16 @@ SELECT item, month, demand,
        CASE WHEN item IN (SELECT item FROM excluded) THEN 'mostly_zero' ELSE 'other' END AS segment
 FROM panel"""
 )
+
+
+def item_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last month with demand per item, with launch and discontinuation flags."""
+    return D.item_lifecycle(*inputs(spark, data_dir).panel())
+
+
+ITEM_LIFECYCLE_SQL = PANEL_CTES + """
+SELECT item, item_desc, first_month, last_month,
+       first_month >= DATE '2020-01-01' AS launched, last_month < DATE '2023-01-01' AS discontinued
+FROM (SELECT p.item, ANY_VALUE(d.item_desc) AS item_desc,
+             MIN(p.month) FILTER (p.demand > 0) AS first_month, MAX(p.month) FILTER (p.demand > 0) AS last_month
+      FROM panel p JOIN dict d ON p.item = d.item GROUP BY p.item)"""

@@ -258,6 +258,24 @@ SELECT l.item, l.mad AS linear_trend_mad, l.mse AS linear_trend_mse, l.mape AS l
        h.mad AS holt_winters_mad, h.mse AS holt_winters_mse, h.mape AS holt_winters_mape
 FROM lt_err l JOIN hw_err h ON l.item = h.item"""
 
+
+
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed holdout error of linear trend and fixed-weight Holt-Winters per item."""
+    fpanel = _fpanel(spark, data_dir)
+    predictions = {"linear_trend": FC.linear_trend(fpanel, CALENDAR), "holt_winters": _hw_holdout(fpanel)}
+    return E.forecast_bias(E.long_backtest(fpanel, predictions))
+
+
+FORECAST_BIAS_SQL = with_ctes(*_BASE, _LINEAR_CTE, _hw_cte(48), _HW_HOLDOUT_CTE, recursive=True) + f"""
+SELECT item, model,
+       {sql_rnd('CAST(SUM(CAST(actual AS DECIMAL(24, 4)) - CAST(f AS DECIMAL(24, 4))) AS DOUBLE) / COUNT(*)', 4)} AS bias,
+       CAST(COUNT(*) FILTER (f > actual) AS INTEGER) AS months_over,
+       CAST(COUNT(*) FILTER (f < actual) AS INTEGER) AS months_under
+FROM (SELECT item, 'linear_trend' AS model, actual, {sql_rnd('forecast', 2)} AS f FROM lt
+      UNION ALL SELECT item, 'holt_winters', actual, {sql_rnd('forecast', 2)} FROM hw_hold)
+GROUP BY item, model"""
+
 # ---------------------------------------------------------------- forecast year
 
 

@@ -158,8 +158,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"file": path, "row_idx": range(len(rows)), "cells": rows})
 
 
+def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+    """``(file, row_idx, cells)`` for the first sheet of every workbook given as ``(path, content)``."""
+    ship_code_by_value()
+    return workbooks.select("path", "content").mapInPandas(_decode_batches, SHEET_ROWS)
+
+
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """``(file, row_idx, cells)`` for the first sheet of every workbook under ``folder``."""
-    ship_code_by_value()
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
-    return files.mapInPandas(_decode_batches, SHEET_ROWS)
+    return decode_workbooks(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))

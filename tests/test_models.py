@@ -123,6 +123,22 @@ def test_bootstrap_interval_within_exact_distribution(spark):
         assert r.mean_demand == pytest.approx(sum(vals) / 5)
 
 
+def test_bootstrap_bounds_hold_for_every_group():
+    """100,000 groups of five values, with ties and zeros, against the exact distribution of the mean."""
+    rng = np.random.default_rng(5)
+    values = np.sort(rng.integers(0, 40, (100_000, 5)) * rng.integers(0, 2, (100_000, 5)), axis=1).astype(float)
+    got = D.bootstrap_bounds(values, (0.025, 0.975), 1000, 7)
+    picks = np.array(np.meshgrid(*[range(5)] * 5)).reshape(5, -1).T
+    for start in range(0, len(values), 2000):
+        part, bounds = values[start : start + 2000], got[start : start + 2000]
+        means = np.sort(part[:, picks].mean(axis=2), axis=1)
+        p1, p5, p95, p99 = (means[:, int(np.ceil(3125 * p)) - 1] for p in (0.01, 0.05, 0.95, 0.99))
+        assert ((p1 - 1e-9 <= bounds[:, 0]) & (bounds[:, 0] <= p5 + 1e-9)).all()
+        assert ((p95 - 1e-9 <= bounds[:, 1]) & (bounds[:, 1] <= p99 + 1e-9)).all()
+    with pytest.raises(ValueError):
+        D.resample_counts(9)
+
+
 def test_in_sample_scope_uses_fitted_values(spark):
     series = {"A": _noisy(31), "B": _noisy(32)}
     panel = _panel(spark, series)

@@ -7,10 +7,13 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandlab.operators import clean as C
+from demandlab.operators import ingest as IG
 from demandlab.operators import panel as P
-from demandlab.plans import cleaning, describing, forecasting, ingesting
+from demandlab.plans import describing, forecasting
+from demandlab.plans.common import inputs
 from demandlab.sources.tables import ITEM_ALIASES, REPORT_LINES, read_table
 
 
@@ -19,14 +22,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _clean_lines(spark, folder):
+    return inputs(spark, folder).clean()[0]
+
+
+def _clean_sales(spark, folder):
+    src = inputs(spark, folder)
+    return IG.ingest_reports(src.table("report_files"), src.table("report_cells"), src.aliases)["clean_sales"]
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        cleaning.clean_report_lines,
+        _clean_lines,
         describing.monthly_panel,
         describing.pareto,
         forecasting.replenishment_plan,
-        ingesting.ingest_sales_reports,
+        _clean_sales,
     ],
 )
 def test_no_pairwise_joins(spark, sf001, job):
@@ -77,3 +89,19 @@ def test_hot_description_holding_a_third_of_rows(spark):
     got = {(r.item, r.month): (r.demand, r.amount) for r in panel.collect() if r.demand or r.amount}
     assert got == {k: (v[0], v[1]) for k, v in expect.items() if v[0] or v[1]}
     assert panel.count() == 60 * len(ids)
+
+
+def test_panel_lines_are_aggregated_without_sorting(spark, sf001):
+    src = inputs(spark, sf001)
+    firsts = src.kept().groupBy("item_desc").agg(F.min(C.line_order_key()).alias("first"), F.sum("amount"))
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_line_order_key_orders_like_its_columns(spark):
+    # Made-up lines: equal ids, times a microsecond apart, and the hour that clocks skip in spring.
+    rows = [(1, "2021-03-28 02:30:00.000001"), (1, "2021-03-28 02:30:00"), (1, "1969-12-31 23:59:59.999999"),
+            (2**62, "2020-01-01 00:00:00"), (2, "1970-01-01 00:00:00"), (1, "2021-03-28 03:00:00")]
+    df = spark.createDataFrame(rows, "line_id long, t string").selectExpr("line_id", "CAST(t AS TIMESTAMP_NTZ) AS loaded_at")
+    got = [tuple(r) for r in df.orderBy(C.line_order_key()).collect()]
+    assert got == [tuple(r) for r in df.orderBy("line_id", "loaded_at").collect()]
