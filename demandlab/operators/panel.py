@@ -107,15 +107,14 @@ def monthly_panel(clean: DataFrame, dictionary: DataFrame, cal: Calendar = DEFAU
     return densify(month_spine(dictionary, cal), monthly_totals(in_window))
 
 
-def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> tuple[DataFrame, DataFrame]:
-    """``(panel, dictionary)`` straight from exported lines, scanning them once.
+def totals_from_lines(lines: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(monthly totals, dictionary)`` straight from exported lines, scanning them once.
 
     Kept lines are reduced to one row per description and sale month holding
     the piece and amount sums and the order key of the month's first line.
     That table (descriptions x months, small) is written once; the dictionary
     numbers descriptions by their earliest first row, and the totals take their
-    item id from it, so no line-level join is needed.  Results equal
-    ``monthly_panel(*clean_lines(lines, aliases))``.
+    item id from it, so no line-level join is needed.
     """
     kept = kept_lines(lines, aliases)
     by_month = materialize(
@@ -126,8 +125,7 @@ def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAU
         )
     )
     dictionary = number_descriptions(by_month.groupBy("item_desc").agg(F.min("_first").alias("_first")))
-    in_window = by_month.where((F.col("month") >= F.lit(cal.start)) & (F.col("month") <= F.lit(cal.end)))
-    totals = in_window.join(
+    totals = by_month.where(F.col("month").isNotNull()).join(
         dictionary.select(F.col("item_desc").alias("_desc"), "item"), F.col("item_desc").eqNullSafe(F.col("_desc"))
     ).select(
         "item",
@@ -135,7 +133,14 @@ def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAU
         F.coalesce(F.col("_pieces"), F.lit(0.0)).alias("demand"),
         F.col("_amount").cast("decimal(28,2)").alias("amount"),
     )
-    return densify(month_spine(dictionary, cal), totals), dictionary
+    return totals, dictionary
+
+
+def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> tuple[DataFrame, DataFrame]:
+    """``(panel, dictionary)`` from exported lines; equals ``monthly_panel(*clean_lines(lines, aliases))``."""
+    totals, dictionary = totals_from_lines(lines, aliases)
+    in_window = totals.where((F.col("month") >= F.lit(cal.start)) & (F.col("month") <= F.lit(cal.end)))
+    return densify(month_spine(dictionary, cal), in_window), dictionary
 
 
 def panel_dimensions(panel: DataFrame) -> DataFrame:

@@ -164,6 +164,9 @@ def refresh(
     return spark.createDataFrame(counts, REFRESH_RESULT)
 
 
-def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly entry point over the uploaded workbook reports, in a fresh run folder."""
-    return refresh(spark, data_dir, scratch_path(spark, "refresh"))
+def monthly_sales_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The monthly entry point over the uploaded workbook reports.
+
+    Name the same ``run_dir`` again to finish a run that was stopped; without one the run is new.
+    """
+    return refresh(spark, data_dir, run_dir or scratch_path(spark, "refresh"))

@@ -25,8 +25,9 @@ from demandlab.plans.sql_fragments import (
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces and revenue per item and sale month over all clean lines."""
-    clean, _ = inputs(spark, data_dir).clean()
-    return P.monthly_totals(clean)
+    src = inputs(spark, data_dir)
+    totals, _ = P.totals_from_lines(src.lines, src.aliases)
+    return totals
 
 
 MONTHLY_TOTALS_SQL = (

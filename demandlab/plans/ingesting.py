@@ -69,15 +69,18 @@ picked AS (
 ),
 typed AS (
     SELECT file_id, row_idx, d_txt, c_txt, p_txt,
-           COALESCE(CAST(try_strptime(trim(d_txt), '%Y-%m-%d') AS DATE),
-                    CAST(try_strptime(trim(d_txt), '%Y-%m-%d %H:%M:%S') AS DATE),
-                    CAST(try_strptime(trim(d_txt), '%m/%d/%Y') AS DATE),
-                    CASE WHEN regexp_full_match(trim(d_txt), '[0-9]{1,7}')
-                         THEN CAST(DATE '1899-12-30' + CAST(trim(d_txt) AS INTEGER) AS DATE) END) AS sale_date,
+           -- try_strptime skips blanks around a date, but a date cell counts as written
+           CASE WHEN NOT regexp_matches(d_txt, '^[[:space:]]|[[:space:]]$') THEN
+               COALESCE(CAST(try_strptime(d_txt, '%Y-%m-%d') AS DATE),
+                        CAST(try_strptime(d_txt, '%Y-%m-%d %H:%M:%S') AS DATE),
+                        CAST(try_strptime(d_txt, '%m/%d/%Y') AS DATE),
+                        CASE WHEN regexp_full_match(d_txt, '[0-9]+') AND TRY_CAST(d_txt AS INTEGER) <= 2958465
+                             THEN CAST(DATE '1899-12-30' + TRY_CAST(d_txt AS INTEGER) AS DATE) END)
+           END AS sale_date,
            item_desc, pack_text,
-           TRY_CAST(replace(trim(c_txt), ',', '') AS DOUBLE) AS n_case,
-           TRY_CAST(replace(trim(p_txt), ',', '') AS DOUBLE) AS n_piece,
-           TRY_CAST(replace(trim(a_txt), ',', '') AS DECIMAL(18, 2)) AS amount
+           TRY_CAST(replace(c_txt, ',', '') AS DOUBLE) AS n_case,
+           TRY_CAST(replace(p_txt, ',', '') AS DOUBLE) AS n_piece,
+           TRY_CAST(replace(a_txt, ',', '') AS DECIMAL(18, 2)) AS amount
     FROM picked WHERE d_txt IS NOT NULL AND a_txt IS NOT NULL
 ),
 candidates AS (

@@ -36,3 +36,10 @@ def test_sheet_dates_and_numbers(spark):
     dec = df.select(parse_sheet_number("n", "decimal(18,2)").alias("a")).collect()
     assert str(dec[3].a) == "1250.00"
     assert df.select(F.lit(1)).count() == 5
+
+
+def test_sheet_dates_count_as_written(spark):
+    texts = [" 2021-03-05", "44260 ", "", None, "000044260", "2958465", "2958466", "99999999999"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [r.d for r in df.select(parse_sheet_date("d").alias("d")).collect()]
+    assert got == [None, None, None, None, dt.date(2021, 3, 5), dt.date(9999, 12, 31), None, None]
