@@ -17,14 +17,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.session import ship_code_by_value
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters encoded at once; bounds a worker's memory whatever the batch holds.
-CHARS_AT_ONCE = 500_000
+# Bytes of text cut into stretches at once, and characters handed to the tokenizer at once.  They
+# bound a worker's memory whatever the batch holds.
+BYTES_AT_ONCE = 4 << 20
+CHARS_AT_ONCE = 100_000
 
 
 def byte_characters() -> list[str]:
@@ -105,36 +108,52 @@ def _in_slices(texts: list[str]):
 _NO_CUT = np.isin(np.arange(256), [*b"\t\n\v\f\r\x1c\x1d\x1e\x1f ", 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def encode_batch(tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Token ids of each text.
-
-    The split pattern always starts a piece at a space that a visible character follows, so texts
-    are cut there, each distinct stretch of the batch is encoded once, and its ids are put in
-    every place where it stands.
-    """
-    if not len(texts):
-        return pa.array([], pa.list_(pa.int32()))
-    texts = texts.fill_null("").cast(pa.large_string())
+def _stretches(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Texts cut where a piece always starts, and the place of each text's first stretch, with the end."""
     _, ends, data = texts.buffers()
     rows = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if rows[-1] > rows[0]:
+        data = data.slice(int(rows[0]))
+    rows = rows - rows[0]
     values = np.frombuffer(data, np.uint8)[: rows[-1]] if rows[-1] else np.empty(0, np.uint8)
     cut = np.zeros(len(values) + 1, bool)
     cut[: max(len(values) - 1, 0)] = (values[:-1] == 0x20) & ~_NO_CUT[values[1:]]
     cut[rows[rows > 0] - 1] = False
     cut[rows] = True
-    cut[: rows[0]] = False
     bounds = np.flatnonzero(cut)
     stretches = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), data)
-    distinct = stretches.dictionary_encode()
+    return stretches, np.searchsorted(bounds, rows)
+
+
+def encode_batch(tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Token ids of each text.
+
+    The split pattern always starts a piece at a space that a visible character follows, so texts
+    are cut there, each distinct stretch of the batch is encoded once, and its ids are put in
+    every place where it stands.  Cutting and placing go by parts of about ``BYTES_AT_ONCE``.
+    """
+    if not len(texts):
+        return pa.array([], pa.list_(pa.int32()))
+    texts = texts.fill_null("").cast(pa.large_string())
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    stretches, places = zip(*(_stretches(texts.slice(a, b - a)) for a, b in pairwise(starts)))
+    # One more, empty stretch: texts without any would leave no dictionary.
+    distinct = pa.chunked_array([*stretches, pa.array([""], pa.large_string())]).dictionary_encode().combine_chunks()
+    indices = distinct.indices.to_numpy(zero_copy_only=False)
     found = [np.empty(0, np.int32)]
     for run in _in_slices(distinct.dictionary.to_pylist()):
         found += [np.asarray(e.ids, np.int32) for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
-    counts = np.array([len(ids) for ids in found])
-    which = distinct.indices.to_numpy(zero_copy_only=False) + 1
-    upto = np.concatenate([[0], np.cumsum(counts[which])])
-    first = np.cumsum(counts)[which] - counts[which]
-    ids = np.concatenate(found)[np.repeat(first - upto[:-1], counts[which]) + np.arange(upto[-1])]
-    return pa.ListArray.from_arrays(pa.array(upto[np.searchsorted(bounds, rows)], pa.int32()), pa.array(ids))
+    counts = np.array([len(ids) for ids in found[1:]], np.int64)
+    first, known = np.cumsum(counts) - counts, np.concatenate(found)
+    lists, done = [], 0
+    for place in places:
+        which = indices[done : done + place[-1]]
+        done += place[-1]
+        upto = np.concatenate([[0], np.cumsum(counts[which])])
+        ids = known[np.repeat(first[which] - upto[:-1], counts[which]) + np.arange(upto[-1])]
+        lists.append(pa.ListArray.from_arrays(pa.array(upto[place], pa.int32()), pa.array(ids)))
+    return pa.concat_arrays(lists)
 
 
 class ByteBPE:

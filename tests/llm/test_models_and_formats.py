@@ -7,9 +7,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from demandlab.llm import encoding
 from demandlab.llm.encoding import SPLIT, ByteBPE
 from demandlab.llm.neighbours import nearest_neighbours
 from demandlab.llm.pseudonyms import permute_number, pseudonymize
@@ -77,6 +79,16 @@ def test_encoding_equals_tiktoken_and_decodes(spark):
     assert spans[0].start == 0 and spans[-1].end == 13
 
 
+def test_encoding_in_parts_equals_encoding_at_once(monkeypatch):
+    definition = encoding.tokenizer_json(encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    tokenizer = encoding._tokenizer(definition)
+    texts = pa.array(["", None, "one two  three ", "é " * 50, "", " x", "long" * 30, None])
+    whole = encoding.encode_batch(tokenizer, texts[1:]).to_pylist()
+    monkeypatch.setattr(encoding, "BYTES_AT_ONCE", 20)
+    assert encoding.encode_batch(tokenizer, texts[1:]).to_pylist() == whole
+    assert encoding.encode_batch(tokenizer, texts[:2]).to_pylist() == [[], []]
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
