@@ -18,7 +18,21 @@ from demandlab.llm.columns import let
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<![\p{L}\p{N}./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\p{L}\p{N}]|[./-]\d)"
 IPV4 = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
-PHONE = r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(\d{2,4}\)|[ .-]?\d{2,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+# Values that end a phone number before them: a possible address or date, or card numbers as they are written.
+OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+DAY_OR_MONTH = r"(?:0[1-9]|[12]\d|3[01])"
+WRITTEN_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:(?:[ -]\d{4}){4})*+(?![ -]\d{4})|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\p{N}])"
+NEXT_VALUE = (
+    rf"(?:(?={OCTET}(?:\.{OCTET}){{3}}(?!\d)){IPV4}|{WRITTEN_CARD}"
+    rf"|(?=(?:19|20)\d\d-{DAY_OR_MONTH}|{DAY_OR_MONTH}[/.]{DAY_OR_MONTH}[/.](?:19|20)\d\d){DATE})"
+)
+AREA = r"(?:[ .-]?\(\d{2,4}\)|[ .-]?\d{2,4})"
+# Numbers of country code 1 have ten digits.  Others end before the next value, unless too little is left of them.
+PHONE = (
+    r"(?<![\p{L}\p{N}])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    rf"|\d{{1,3}}{AREA}(?:(?:[ .-](?!{NEXT_VALUE}))?\d{{2,4}}){{1,4}}"
+    rf"|\d{{1,3}}{AREA}(?:[ .-]?\d{{2,4}}){{1,4}})(?!\d)"
+)
 CARD = r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
 PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, CARD))
 

@@ -40,6 +40,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "300.1.1.1" in got[3].text and "version 2.0" in got[3].text and "10.20.30.40" not in got[3].text
 
 
+def test_phone_ends_before_the_next_value(spark):
+    # Personal data made up for this test.
+    phones = ["+1 (826) 555-4081", "+44 20 7946 0958"]
+    values = ["190.137.223.204", "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "2021-03-05", "25.12.2021"]
+    texts = [*phones, *values, *(f"{p} {v}" for p in phones for v in values), "+1 826 555 4081 12 people", "+49 30 12.34.56.78", "+49 30-1234-5678"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {texts[r.doc_id]: r for r in pseudonymize(docs, "key").collect()}
+    got = {t: r.text for t, r in rows.items()}
+    assert all(got[t] != t for t in phones + values)
+    for phone in phones:
+        for value in values:
+            assert got[f"{phone} {value}"] == f"{got[phone]} {got[value]}"
+            assert rows[f"{phone} {value}"].n_pseudonyms == 2
+    assert got["+1 826 555 4081 12 people"].endswith(" 12 people")
+    assert rows["+49 30 12.34.56.78"].n_pseudonyms == rows["+49 30-1234-5678"].n_pseudonyms == 1
+
+
 def test_feistel_is_a_permutation(spark):
     values = spark.range(6 * 7).select(permute_number(F.col("id"), 6, 7, "key", "test").alias("p"))
     assert sorted(r.p for r in values.collect()) == list(range(42))
