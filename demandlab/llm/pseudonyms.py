@@ -34,7 +34,15 @@ PHONE = (
     rf"|\d{{1,3}}{AREA}(?:[ .-]?\d{{2,4}}){{1,4}})(?!\d)"
 )
 CARD = r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
-PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, CARD))
+# Numbers side by side, up to the next value of another kind; cards may stand anywhere among them.
+NUMBERS = (
+    r"(?<![\p{L}\p{N}.])(?=\d(?:[ -]?\d){12})\d++(?![\p{L}\p{N}])"
+    rf"(?:[ -](?!{EMAIL}|{DATE}|{IPV4})\d++(?![\p{{L}}\p{{N}}]))*+"
+)
+# Digits in each group of a written card number, and how many groups that can be, the usual ones first.
+CARD_GROUPS = r"^(?:4 4 4 4|4 6 [45]|4 4 4 4 3|6 13|1[3-9])$"
+CARD_SIZES = (4, 3, 5, 2, 1)
+PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, NUMBERS))
 
 ROUNDS = 8
 # Dates from 1900-01-01 on; their number is the product of the two Feistel halves' ranges.
@@ -132,14 +140,69 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
+    """Null if the checksum is wrong."""
+
     def renumbered(digits: Column) -> Column:
         payload = permute_text(F.substring(digits, F.lit(1), F.length(digits) - F.lit(1)), key, "card")
         closed = let(payload, lambda p: F.concat(p, ((F.lit(10) - _luhn_sum(p, 0) % 10) % 10).cast("string")))
-        return F.when(_luhn_sum(digits, 1) % 10 == 0, let(closed, lambda d: _refill(found, d))).otherwise(found)
+        return F.when(_luhn_sum(digits, 1) % 10 == 0, let(closed, lambda d: _refill(found, d)))
 
     return let(F.regexp_replace(found, "[^0-9]", ""), renumbered)
 
 
+def _numbers(found: Column, key: str) -> Column:
+    """``(n, text)`` of numbers side by side, with the ``n`` cards among them replaced.
+
+    Cards in their written groupings are taken from left to right, whatever stands beside them.
+    Only where there are none, digits grouped in any other way are tested.
+    """
+
+    def scanned(groups: Column) -> Column:
+        def put(state: Column, i: Column) -> Column:
+            def card(size: Column) -> Column:
+                here = F.slice(groups, i + F.lit(1), size)
+                digits = F.transform(here, lambda g: F.length(F.regexp_replace(g, "[^0-9]", "")).cast("string"))
+                written = (F.size(here) == size) & F.array_join(digits, " ").rlike(CARD_GROUPS)
+                return F.struct(size.alias("size"), F.when(written, _card(F.array_join(here, ""), key)).alias("text"))
+
+            def step(card: Column) -> Column:
+                return F.struct(
+                    (state["n"] + F.when(card.isNull(), 0).otherwise(1)).alias("n"),
+                    F.concat(state["text"], F.coalesce(card["text"], F.get(groups, i))).alias("text"),
+                    (i + F.coalesce(card["size"], F.lit(1))).alias("next"),
+                )
+
+            cards = F.filter(F.transform(F.array(*map(F.lit, CARD_SIZES)), card), lambda c: c["text"].isNotNull())
+            return F.when(i < state["next"], state).otherwise(let(F.get(cards, F.lit(0)), step))
+
+        start = F.struct(F.lit(0).alias("n"), F.lit("").alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(
+            F.sequence(F.lit(0), F.size(groups) - F.lit(1)), start, put, lambda s: F.struct(s["n"].alias("n"), s["text"].alias("text"))
+        )
+
+    def one(number: Column) -> Column:
+        return let(_card(number, key), lambda c: _counted(number, F.coalesce(c, number)))
+
+    otherwise = _joined(F.split(found, CARD, -1), F.transform(F.regexp_extract_all(found, F.lit(CARD), F.lit(0)), one))
+    written = let(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), scanned)
+    return let(written, lambda w: F.when(w["n"] > 0, w).otherwise(otherwise))
+
+
+def _counted(old: Column, new: Column) -> Column:
+    return F.struct((old != new).cast("int").alias("n"), new.alias("text"))
+
+
+def _joined(around: Column, new: Column) -> Column:
+    """``(n, text)`` of the texts ``around`` matches with the matches' own ``(n, text)`` between them."""
+    return let(
+        new,
+        lambda m: F.struct(
+            F.aggregate(m, F.lit(0), lambda n, one: n + one["n"]).alias("n"),
+            F.array_join(F.transform(around, lambda t, i: F.concat(t, F.coalesce(F.get(m, i)["text"], F.lit("")))), "").alias("text"),
+        ),
+    )
+
+
 def _phone(found: Column, key: str) -> Column:
     """The country code stays; the rest is permuted."""
     code = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
@@ -171,16 +234,16 @@ def _date(found: Column, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PERSONAL``; the match itself if it is not valid."""
+    """``(n, text)`` of one match of ``PERSONAL``: its pseudonyms' number, and the match with them in place of what is valid."""
     user = F.substring_index(found, "@", 1)
     email = F.concat(permute_text(user, key, "email"), F.substring(found, F.length(user) + F.lit(1), F.length(found)))
-    return (
+    other = (
         F.when(F.contains(found, F.lit("@")), email)
         .when(found.startswith("+"), _phone(found, key))
         .when(found.rlike(rf"^(?:{IPV4})$"), _ipv4(found, key))
         .when(found.rlike(rf"^(?:{DATE})$"), _date(found, key))
-        .otherwise(_card(found, key))
     )
+    return let(other, lambda new: F.when(new.isNull(), _numbers(found, key)).otherwise(_counted(found, new)))
 
 
 def pseudonymize(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -191,22 +254,9 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text") -> Data
     """
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-
-    def replaced(matches: Column) -> Column:
-        return F.struct(
-            F.size(F.filter(F.arrays_zip(matches["old"], matches["new"]), lambda m: m["old"] != m["new"])).alias("n"),
-            F.array_join(
-                F.transform(matches["around"], lambda t, i: F.concat(t, F.coalesce(F.get(matches["new"], i), F.lit("")))), ""
-            ).alias("text"),
-        )
-
-    matches = F.struct(
-        F.split(text, PERSONAL, -1).alias("around"),
-        F.col("_found").alias("old"),
-        F.transform("_found", lambda m: pseudonym(m, key)).alias("new"),
-    )
+    new = _joined(F.split(text, PERSONAL, -1), F.transform("_found", lambda m: pseudonym(m, key)))
     out = documents.drop("n_pseudonyms").withColumn("_found", found)
-    out = out.withColumn("_new", F.when(F.size("_found") > 0, let(matches, replaced)))
+    out = out.withColumn("_new", F.when(F.size("_found") > 0, new))
     return out.withColumns(
         {text_col: F.coalesce(F.col("_new.text"), text), "n_pseudonyms": F.coalesce(F.col("_new.n"), F.lit(0))}
     ).drop("_found", "_new")

@@ -57,6 +57,26 @@ def test_phone_ends_before_the_next_value(spark):
     assert rows["+49 30 12.34.56.78"].n_pseudonyms == rows["+49 30-1234-5678"].n_pseudonyms == 1
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # Card numbers and addresses made up for this test.
+    card, spaced, address = "4111111111111111", "4111 1111 1111 1111", "190.137.223.204"
+    around = ["{} 12/27", "{} 123", "no 12 {}", "1234 {} 12", "{} 12th", "{} 2021-13-05", "{}-7"]
+    texts = [card, spaced, address, f"{card} {address}", f"{spaced} {spaced}", "41111 11111 111111 5555", "3782 822463 10005 99", "4111111111111112 12"]
+    texts += [a.format(c) for a in around for c in (card, spaced)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {texts[r.doc_id]: r for r in pseudonymize(docs, "key").collect()}
+    got = {t: r.text for t, r in rows.items()}
+    assert got[card] != card and got[spaced].replace(" ", "") == got[card]
+    for a in around:
+        for c in (card, spaced):
+            assert got[a.format(c)] == a.format(got[c])
+    assert got[f"{card} {address}"] == f"{got[card]} {got[address]}"
+    assert got[f"{spaced} {spaced}"] == f"{got[spaced]} {got[spaced]}" and rows[f"{spaced} {spaced}"].n_pseudonyms == 2
+    assert got["41111 11111 111111 5555"].replace(" ", "") == got[card] + "5555"
+    assert got["3782 822463 10005 99"].endswith(" 99") and rows["3782 822463 10005 99"].n_pseudonyms == 1
+    assert rows["4111111111111112 12"].n_pseudonyms == 0
+
+
 def test_feistel_is_a_permutation(spark):
     values = spark.range(6 * 7).select(permute_number(F.col("id"), 6, 7, "key", "test").alias("p"))
     assert sorted(r.p for r in values.collect()) == list(range(42))
