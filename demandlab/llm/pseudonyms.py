@@ -10,6 +10,8 @@ without the key can undo it.  What fails validation is left as it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,10 @@ FIRST_DAY = "1900-01-01"
 DAY_HALVES = (270, 271)
 # Date formats by the mark between their parts: ISO, month first, day first.
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+# Read when a date with slashes has no month first.  Its pseudonym has none either, so no other date gets the same one:
+# days are permuted until one is after the 12th, which more turns than this never take.
+DAY_FIRST = "dd/MM/yyyy"
+DAY_FIRST_TURNS = 64
 
 
 def _digest(key: str, kind: str, turn: Column, half: Column) -> Column:
@@ -224,12 +230,28 @@ def _ipv4(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(form: str, permuted: Callable[[Column], Column]) -> Column:
+        """Null if ``found`` is no date of this form."""
+        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), first)
+        known = day.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
+        return F.when(known, F.date_format(F.date_add(first, permuted(day).cast("int")), form))
+
+    def once(day: Column) -> Column:
+        return permute_number(day, *DAY_HALVES, key, "date")
+
+    def until_day_first(day: Column) -> Column:
+        def turn(at: Column, i: Column) -> Column:
+            done = (i > 0) & (F.dayofmonth(F.date_add(first, at.cast("int"))) > 12)
+            return F.when(done, at).otherwise(once(at))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(DAY_FIRST_TURNS)), day.cast("long"), turn)
+
     out = found
     for mark, form in DATE_FORMATS.items():
-        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, *DAY_HALVES, key, "date").cast("int"))
-        known = day.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
-        out = F.when(F.contains(found, F.lit(mark)), F.when(known, F.date_format(moved, form)).otherwise(found)).otherwise(out)
+        ways = [moved(form, once)] + ([moved(DAY_FIRST, until_day_first)] if mark == "/" else [])
+        out = F.when(F.contains(found, F.lit(mark)), F.coalesce(*ways, found)).otherwise(out)
     return out
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import os
 import random
 
@@ -77,6 +78,17 @@ def test_cards_are_found_beside_other_numbers(spark):
     assert rows["4111111111111112 12"].n_pseudonyms == 0
 
 
+def test_dates_with_slashes_are_read_day_first_if_month_first_fails(spark):
+    # Dates made up for this test.
+    texts = [f"{d}/{m:02}/2021" for m in range(1, 13) for d in range(13, 29)] + ["12/25/2021", "31/02/2021", "13/13/2021"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text for r in pseudonymize(docs, "key").collect()}
+    assert [t for t in texts if got[t] == t] == ["31/02/2021", "13/13/2021"]
+    assert len(set(got.values())) == len(texts)
+    assert all(dt.datetime.strptime(got[t], "%d/%m/%Y").day > 12 for t in texts[:-3])
+    assert dt.datetime.strptime(got["12/25/2021"], "%m/%d/%Y")
+
+
 def test_feistel_is_a_permutation(spark):
     values = spark.range(6 * 7).select(permute_number(F.col("id"), 6, 7, "key", "test").alias("p"))
     assert sorted(r.p for r in values.collect()) == list(range(42))
