@@ -1,12 +1,14 @@
-"""Jobs that read the uploaded workbook reports (``report_files`` and ``report_cells``)."""
+"""Jobs that read the uploaded workbook reports (``report_files`` and ``report_cells``, or the files in ``report_workbooks``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlab.operators import ingest as IG
 from demandlab.plans.common import inputs
 from demandlab.session import scratch_path
+from demandlab.sources import workbooks
 
 
 def _sources(spark: SparkSession, data_dir: str):
@@ -14,6 +16,13 @@ def _sources(spark: SparkSession, data_dir: str):
     return src, src.table("report_files"), src.table("report_cells")
 
 
+def decode_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(workbook_id, row_idx, cells, problem)``: sheet rows of every uploaded file, and why a file has none."""
+    files = inputs(spark, data_dir).table("report_workbooks")
+    rows = workbooks.decode_workbooks(files.select(F.col("workbook_id").cast("string").alias("path"), "content"))
+    return rows.select(F.col("file").cast("long").alias("workbook_id"), "row_idx", "cells", "problem")
+
+
 def locate_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header row and column of each uploaded sheet, found by the anchor cell DATE."""
     _, _, cells = _sources(spark, data_dir)

@@ -46,6 +46,15 @@ REPORT_CELLS = T.StructType(
     ]
 )
 
+REPORT_WORKBOOKS = T.StructType(
+    [
+        T.StructField("workbook_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("uploaded_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 ITEM_ALIASES = T.StructType(
     [
         T.StructField("alias_desc", T.StringType()),
@@ -65,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_lines": REPORT_LINES,
     "report_files": REPORT_FILES,
     "report_cells": REPORT_CELLS,
+    "report_workbooks": REPORT_WORKBOOKS,
     "item_aliases": ITEM_ALIASES,
     "forecast_exclusions": FORECAST_EXCLUSIONS,
 }

@@ -6,7 +6,8 @@ executors and never pass through the driver.  The decoder handles shared and
 inline strings, rich-text runs, cached values of formula cells, boolean cells,
 and numbers with date formats in both the 1900 and 1904 date systems.  Gaps
 between cells become nulls; every sheet row from the first to the last appears,
-a row without cells as ``[null]``.
+a row without cells as ``[null]``.  A file that cannot be decoded gives one row without
+cells that names the problem.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import datetime as dt
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -34,7 +37,12 @@ TIME_FORMAT_IDS = {18, 19, 20, 21, 22, 45, 46, 47}
 EPOCH_1900 = dt.datetime(1899, 12, 30)
 EPOCH_1904 = dt.datetime(1904, 1, 1)
 
-SHEET_ROWS = "file string, row_idx int, cells array<string>"
+SHEET_ROWS = "file string, row_idx int, cells array<string>, problem string"
+# What decoding a damaged, encrypted or incomplete file raises.
+DAMAGED = (
+    zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, EOFError, LookupError, ValueError, TypeError,
+    AttributeError, OverflowError, StopIteration, RuntimeError,
+)
 
 
 def _col_index(ref: str) -> int:
@@ -154,16 +162,24 @@ def decode_sheet(content: bytes) -> list[list[str | None]]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = decode_sheet(bytes(content))
-            yield pd.DataFrame({"file": path, "row_idx": range(len(rows)), "cells": rows})
+            try:
+                rows = decode_sheet(bytes(content))
+            except DAMAGED as error:
+                problem = f"{type(error).__name__}: {error}"
+                yield pd.DataFrame({"file": [path], "row_idx": [None], "cells": [None], "problem": [problem]})
+            else:
+                yield pd.DataFrame({"file": path, "row_idx": range(len(rows)), "cells": rows, "problem": None})
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """``(file, row_idx, cells)`` for the first sheet of every workbook given as ``(path, content)``."""
+    """``(file, row_idx, cells, problem)`` for the first sheet of every workbook given as ``(path, content)``.
+
+    ``problem`` is null for decoded rows; a file that cannot be decoded has one row with nothing else.
+    """
     ship_code_by_value()
     return workbooks.select("path", "content").mapInPandas(_decode_batches, SHEET_ROWS)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """``(file, row_idx, cells)`` for the first sheet of every workbook under ``folder``."""
+    """``(file, row_idx, cells, problem)`` for the first sheet of every workbook under ``folder``."""
     return decode_workbooks(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
