@@ -23,17 +23,32 @@ from demandlab.session import materialize
 from demandlab.sources.tables import table_path
 
 
+ROW_KEY = ["_id", "_text_hash"]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the folder's ``labels``, does not reject."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
-    rejected = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rejected = score_toxicity(docs, labels).where("predicted = 1").select(*ROW_KEY).distinct()
+    return with_row_key(docs).join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates."""
-    others = jaccard_components(docs).where(F.col("doc_id") != F.col("component_id")).select("_id", "_text_hash").distinct()
-    return with_row_key(docs).join(others, ["_id", "_text_hash"], "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: that with the least id, or any without id if none has one.
+
+    Documents without words belong to no group and stay.
+    """
+    rows = materialize(
+        jaccard_components(docs).where(F.col("component").isNotNull()).select("component", F.col("doc_id").isNull().alias("no_id"), *ROW_KEY)
+    )
+    first = rows.groupBy("component").agg(F.min(F.struct("no_id", *ROW_KEY)).alias("first")).select("first._id", "first._text_hash")
+    others = rows.select(*ROW_KEY).distinct().join(first, ROW_KEY, "left_anti")
+    repeated = materialize(rows.groupBy(*ROW_KEY).count().where("count > 1").join(first, ROW_KEY, "left_semi").select(*ROW_KEY))
+    keyed = with_row_key(docs)
+    if repeated.isEmpty():
+        return keyed.join(others, ROW_KEY, "left_anti").select(*docs.columns)
+    once = keyed.join(repeated, ROW_KEY).groupBy(*ROW_KEY).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return keyed.join(others.union(repeated), ROW_KEY, "left_anti").select(*docs.columns).union(once)
 
 
 def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -266,13 +266,13 @@ def _link_families(shingle: int, percent: int):
 
 
 def jaccard_components(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, _id, _text_hash)`` for every row of ``documents``.
+    """``(doc_id, n_shingles, component_id, component, _id, _text_hash)`` for every row of ``documents``.
 
     Two documents are linked when their sets of ``shingle``-word runs, A-Z read as a-z, have a Jaccard
     similarity of ``percent`` or more; a component is what links connect, named by its least ``doc_id``.
     A document with fewer words is one run; one without words or text has none and is linked with
     nothing.  Documents with equal sets are compared once.  Rows without id take part; a component of
-    such rows alone has a null id.
+    such rows alone has a null id.  ``component`` tells all components apart and is null without words.
     """
     ship_code_by_value()
     texts = with_row_key(documents.select("doc_id", "text"))
@@ -297,5 +297,5 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT, shingle: in
     )
     named = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(named, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "_id", "_text_hash"
+        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component", "_id", "_text_hash"
     )

@@ -18,6 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlab.llm.columns import with_row_key
 from demandlab.session import materialize, ship_code_by_value
 
 # Insults in English, German, French and Spanish.
@@ -86,14 +87,15 @@ def learn_lexicon(
 
 
 def toxicity_features(documents: DataFrame, lexicon: frozenset[str] = INSULTS) -> DataFrame:
-    """``(doc_id, features)`` for every document, in the order of ``FEATURES``; a null text counts as empty."""
+    """``(doc_id, _id, _text_hash, features)`` for every document, in the order of ``FEATURES``; a null text counts as empty."""
     ship_code_by_value()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "features": [features(t or "", lexicon) for t in batch["text"]]})
+            yield batch[["doc_id", "_id", "_text_hash"]].assign(features=[features(t or "", lexicon) for t in batch["text"]])
 
-    return documents.select("doc_id", "text").mapInPandas(extract, "doc_id long, features array<double>")
+    keyed = with_row_key(documents.select("doc_id", "text"))
+    return keyed.mapInPandas(extract, "doc_id long, _id long, _text_hash long, features array<double>")
 
 
 class ToxicityModel:
@@ -146,7 +148,7 @@ def fit_toxicity(sample: DataFrame, seed: int = 0) -> ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every document; ``predicted`` is 1 from ``threshold`` on.
+    """``(doc_id, _id, _text_hash, score, predicted)`` for every document; ``predicted`` is 1 from ``threshold`` on.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored) of the documents to learn
     from; a document labelled twice counts as toxic if either label says so.  Empty and null texts
