@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from demandlab.llm.columns import let
 from demandlab.llm.encoding import ByteBPE
+from demandlab.llm.lsh_forest import forest_duplicates
 from demandlab.llm.mixing import plan_mix
 from demandlab.llm.near_duplicates import jaccard_components
 from demandlab.llm.neighbours import nearest_neighbours
 from demandlab.llm.passages import remove_repeated_passages
 from demandlab.llm.pseudonyms import pseudonymize
+from demandlab.llm.resampling import resample_documents
 from demandlab.llm.sharding import shard_documents
 from demandlab.llm.sketches import resemblance, sketch, sketch_text, with_next_opening
 from demandlab.llm.toxicity import score_toxicity
@@ -115,3 +117,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates that every document belongs to."""
     return jaccard_components(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document towards the ``benchmark`` texts, and the rank of the tenth that is drawn."""
+    return resample_documents(read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def forest_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, found by an LSH forest, and whether the document is kept."""
+    return forest_duplicates(read_documents(spark, data_dir))

@@ -1,7 +1,7 @@
 """Hashes of words and word runs, computed for whole Arrow batches of texts at once.
 
-A word is a run of bytes other than ASCII white space.  Texts are handled in slices of a few
-megabytes, so memory does not depend on the batch; a longer text is a slice of its own.
+A word is a run of bytes other than ASCII white space.  Texts are handled in slices of a
+quarter megabyte, so memory does not depend on the batch; a longer text is a slice of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 # An odd multiplier and its inverse modulo 2**64.
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
