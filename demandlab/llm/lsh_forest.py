@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.llm.columns import with_row_key
@@ -90,31 +90,47 @@ def _sets(shingle: int):
     return sets
 
 
-def forest_neighbours(nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Distinct pairs ``(a, b, different)`` of ``nodes`` that stand close to each other in some tree and may be linked."""
+def grow_forest(nodes: DataFrame) -> DataFrame:
+    """All trees side by side: a row for each tree and node that begins like another, with its ``place`` in the order."""
     leaf = F.posexplode("prefixes").alias("tree", "prefix")
-    own = ["node", "n_shingles", "sketch1", "sketch2"]
-    leaves = nodes.select(*own, "prefixes", leaf).select(
-        *own, "tree", "prefix", F.get("prefixes", (F.col("tree") + F.lit(NEXT_TREE)) % F.lit(TREES)).alias("further")
+    leaves = nodes.select("node", "n_shingles", "sketch1", "sketch2", "prefixes", leaf).withColumn(
+        "further", F.get("prefixes", (F.col("tree") + F.lit(NEXT_TREE)) % F.lit(TREES))
     )
     shared = leaves.groupBy("tree", "prefix").count().where("count > 1")
-    crowded = leaves.join(shared, ["tree", "prefix"], "left_semi")
-    ordered = global_order(crowded, [F.col(c) for c in ("tree", "prefix", "further", "node")], rank_col="place")
+    crowded = leaves.drop("prefixes").join(shared, ["tree", "prefix"], "left_semi")
+    return global_order(crowded, [F.col(c) for c in ("tree", "prefix", "further", "node")], rank_col="place")
 
+
+def forest_neighbours(forest: DataFrame, families: DataFrame | None, neighbours: int, percent: int = PERCENT) -> DataFrame:
+    """Distinct pairs ``(a, b, different)`` of nodes at most ``neighbours`` places apart that may be linked.
+
+    Nodes of one family in ``families`` ``(node, family)`` make no pair.
+    """
+    if families is None:
+        forest = forest.withColumn("family", F.lit(None).cast("long"))
+    else:
+        forest = forest.join(families, "node", "left")
     # The first rows of a block also close the block before, so that no neighbours are parted.
     block = F.floor(F.col("place") / F.lit(BLOCK_ROWS))
-    blocks = F.when(F.col("place") % F.lit(BLOCK_ROWS) < NEIGHBOURS, F.array(block, block - F.lit(1))).otherwise(F.array(block))
-    along = Window.partitionBy("_block").orderBy("place").rowsBetween(1, NEIGHBOURS)
-    next_ones = F.collect_list(F.struct("tree", "prefix", *own)).over(along)
-    pairs = ordered.withColumn("_block", F.explode(blocks)).withColumn("_next", next_ones).select("tree", "prefix", *own, F.explode("_next").alias("o"))
-    sizes = [F.col("n_shingles"), F.col("o.n_shingles")]
-    different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"o.{c}"))) for c in ("sketch1", "sketch2"))
-    return (
-        pairs.where((F.col("o.tree") == F.col("tree")) & (F.col("o.prefix") == F.col("prefix")))
-        .where((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (different <= MOST_DIFFERENT))
-        .select(F.least("node", "o.node").alias("a"), F.greatest("node", "o.node").alias("b"), different.alias("different"))
-        .distinct()
+    blocks = F.when(F.col("place") % F.lit(BLOCK_ROWS) < neighbours, F.array(block, block - F.lit(1))).otherwise(F.array(block))
+    along = Window.partitionBy("_block").orderBy("place").rowsBetween(1, neighbours)
+    row = F.struct("tree", "prefix", "family", "node", "n_shingles", "sketch1", "sketch2")
+
+    def different(other: Column) -> Column:
+        return sum(F.bit_count(F.col(c).bitwiseXOR(other[c])) for c in ("sketch1", "sketch2"))
+
+    def may_link(other: Column) -> Column:
+        sizes = [F.col("n_shingles"), other["n_shingles"]]
+        return (
+            (other["tree"] == F.col("tree")) & (other["prefix"] == F.col("prefix"))
+            & ~F.coalesce(other["family"] == F.col("family"), F.lit(False))
+            & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (different(other) <= MOST_DIFFERENT)
+        )
+
+    pairs = forest.withColumn("_block", F.explode(blocks)).withColumn("_next", F.collect_list(row).over(along)).select(
+        "node", F.explode(F.transform(F.filter("_next", may_link), lambda o: F.struct(o["node"].alias("other"), different(o).alias("different")))).alias("o")
     )
+    return pairs.select(F.least("node", "o.other").alias("a"), F.greatest("node", "o.other").alias("b"), "o.different").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,18 +160,17 @@ def forest_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int
     nodes = described.where(F.col("node").isNotNull()).groupBy("node").agg(
         *[F.first(c).alias(c) for c in ("n_shingles", "prefixes", "sketch1", "sketch2")], F.min(F.struct("_id", "_text_hash")).alias("_row")
     )
-    likely = materialize(forest_neighbours(nodes, percent))
-
-    ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = nodes.join(ends, "node", "left_semi").select("node", "_row.*")
-    sets = materialize(texts.join(rows, ["_id", "_text_hash"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(shingle), "node long, shingles array<long>"))
+    forest = materialize(grow_forest(nodes))
+    rows = nodes.join(forest.select("node").distinct(), "node", "left_semi").select("node", "_row.*")
+    sets = materialize(
+        texts.join(rows, ["_id", "_text_hash"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(shingle), "node long, shingles array<long>")
+    )
 
-    # First each document and the one most like it; then only pairs that are not connected yet.
-    best = [likely.groupBy(k).agg(F.min_by(F.struct("a", "b"), F.struct("different", "a", "b")).alias("p")).select("p.*") for k in "ab"]
+    # First each document and the one most like it beside it; then only pairs that are not connected yet.
+    beside = materialize(forest_neighbours(forest, None, 1, percent))
+    best = [beside.groupBy(k).agg(F.min_by(F.struct("a", "b"), F.struct("different", "a", "b")).alias("p")).select("p.*") for k in "ab"]
     links = _confirmed(best[0].union(best[1]).distinct(), sets, percent)
-    known = components(links)
-    sides = [known.select(F.col("node").alias(k), F.col("family").alias(f"f_{k}")) for k in "ab"]
-    apart = likely.join(sides[0], "a", "left").join(sides[1], "b", "left").where(~F.coalesce(F.col("f_a") == F.col("f_b"), F.lit(False)))
+    apart = forest_neighbours(forest, components(links), NEIGHBOURS, percent)
     families = components(links.union(_confirmed(apart, sets, percent)))
 
     labelled = described.select("doc_id", "n_shingles", "node").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
