@@ -7,11 +7,11 @@ hashes in place of texts, so that results are small and can be compared between
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm.columns import let
 from demandlab.llm.encoding import ByteBPE
 from demandlab.llm.lsh_forest import forest_duplicates
 from demandlab.llm.mixing import plan_mix
@@ -21,19 +21,23 @@ from demandlab.llm.passages import remove_repeated_passages
 from demandlab.llm.pseudonyms import pseudonymize
 from demandlab.llm.resampling import resample_documents
 from demandlab.llm.sharding import shard_documents
-from demandlab.llm.sketches import resemblance, sketch, sketch_text, with_next_opening
 from demandlab.llm.toxicity import score_toxicity
 from demandlab.sources.tables import table_path
 
 SHARDS = 40
-# Key of the pseudonyms; a deployment passes its own secret to ``pseudonymize``.
-PSEUDONYM_KEY = "corpus"
+# Setting that holds the secret key of the pseudonyms.
+PSEUDONYM_KEY = "spark.demandlab.pseudonymKey"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret key, for pseudonyms that stay equal between runs; if there is none, a new one for this run."""
+    return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 5, 2, 1 takes from each document."""
     return plan_mix(read_documents(spark, data_dir)).select(
@@ -43,7 +47,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms of the same format."""
-    return pseudonymize(read_documents(spark, data_dir), PSEUDONYM_KEY).select("doc_id", "n_pseudonyms", "text")
+    return pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark)).select("doc_id", "n_pseudonyms", "text")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,26 +62,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(sizes, SHARDS).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, of the same text with a new last third, and their likeness."""
-    cut = F.length("text") - F.floor(F.length("text") / F.lit(3))
-    edited = F.concat(F.substring("text", F.lit(1), cut.cast("int")), F.col("opening"))
-    sketched = (
-        with_next_opening(read_documents(spark, data_dir))
-        .select("doc_id", F.length("text").cast("long").alias("n_chars"), "next_sketch", sketch(F.col("text")).alias("own"),
-                let(edited, lambda t: F.struct(F.sha2(t, 256).alias("sha256"), sketch(t).alias("sketch"))).alias("edited"))
-    )
-    return sketched.select(
-        "doc_id",
-        "n_chars",
-        F.col("edited.sha256").alias("edited_sha256"),
-        sketch_text(F.col("own")).alias("fingerprint"),
-        sketch_text(F.col("edited.sketch")).alias("edited_fingerprint"),
-        resemblance(F.col("own"), F.col("edited.sketch")).alias("near_edited"),
-        resemblance(F.col("own"), F.col("next_sketch")).alias("near_next"),
-    )
-
-
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that stand anywhere else."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(

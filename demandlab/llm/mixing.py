@@ -65,7 +65,7 @@ def plan_mix(
     ``seed``, id and text, so reruns agree.  Only ids and sizes are shuffled.
     """
     meta = materialize(
-        with_row_key(documents).select("_id", "_text_hash", "doc_id", "source", word_count(F.col("text")).alias("size"))
+        with_row_key(documents.select("doc_id", "text", "source")).select("_id", "_text_hash", "doc_id", "source", word_count(F.col("text")).alias("size"))
     )
     sources = materialize(
         source_targets(meta.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_passes)
@@ -104,14 +104,12 @@ def mix_documents(
     plan = plan_mix(documents, weights, max_passes, seed)
     copies = plan.where(F.col("copies") > 0).groupBy("_id", "_text_hash", "source").agg(F.max("copies").alias("_copies"))
     copies = copies.select("_id", "_text_hash", F.col("source").alias("_source"), "_copies")
-    keyed = with_row_key(documents)
+    rows = documents.select("doc_id", "text", F.struct("*").alias("_row"))
+    keyed = with_row_key(rows).select("_id", "_text_hash", "_row")
     same = (
         (keyed["_id"] == copies["_id"])
         & (keyed["_text_hash"] == copies["_text_hash"])
-        & keyed["source"].eqNullSafe(copies["_source"])
-    )
-    return (
-        keyed.join(copies, same)
-        .select(*[keyed[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
-        .drop("_copy")
+        & F.col("_row.source").eqNullSafe(copies["_source"])
     )
+    repeated = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
+    return keyed.join(copies, same).select("_row", repeated.alias("_copy")).select("_row.*")

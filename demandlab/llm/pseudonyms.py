@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandlab.llm.columns import let
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 DATE = r"(?<![\p{L}\p{N}./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\p{L}\p{N}]|[./-]\d)"
 IPV4 = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
 # Values that end a phone number before them: a possible address or date, or card numbers as they are written.
@@ -35,13 +35,12 @@ PHONE = (
     rf"|\d{{1,3}}{AREA}(?:(?:[ .-](?!{NEXT_VALUE}))?\d{{2,4}}){{1,4}}"
     rf"|\d{{1,3}}{AREA}(?:[ .-]?\d{{2,4}}){{1,4}})(?!\d)"
 )
-CARD = r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
 # Numbers side by side, up to the next value of another kind; cards may stand anywhere among them.
 NUMBERS = (
     r"(?<![\p{L}\p{N}.])(?=\d(?:[ -]?\d){12})\d++(?![\p{L}\p{N}])"
     rf"(?:[ -](?!{EMAIL}|{DATE}|{IPV4})\d++(?![\p{{L}}\p{{N}}]))*+"
 )
-# Digits in each group of a written card number, and how many groups that can be, the usual ones first.
+# Digits in each group of a card number as it is written, and how many groups that can be, the usual ones first.
 CARD_GROUPS = r"^(?:4 4 4 4|4 6 [45]|4 4 4 4 3|6 13|1[3-9])$"
 CARD_SIZES = (4, 3, 5, 2, 1)
 PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, NUMBERS))
@@ -57,6 +56,13 @@ DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
 DAY_FIRST = "dd/MM/yyyy"
 DAY_FIRST_TURNS = 64
 
+# First and last letters of alphabets; a letter is replaced by one of the same alphabet and case.
+ALPHABETS = (
+    "09", "az", "AZ", "\u00df\u00f6", "\u00f8\u00ff", "\u00c0\u00d6", "\u00d8\u00de", "\u0100\u017f",  # digits, Latin
+    "\u03b1\u03c9", "\u0391\u03a1", "\u0430\u044f", "\u0410\u042f", "\u05d0\u05ea", "\u0620\u064a", "\u0905\u0939",  # Greek to Devanagari
+    "\u3041\u3096", "\u30a1\u30fa", "\u4e00\u9fff", "\uac00\ud7a3",  # Japanese, Chinese, Korean
+)
+
 
 def _digest(key: str, kind: str, turn: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), half.cast("string")), 256)
@@ -83,24 +89,22 @@ def permute_number(value: Column, left: int, right: int, key: str, kind: str) ->
 
 
 def permute_text(value: Column, key: str, kind: str) -> Column:
-    """Keyed permutation of the texts of one format: digits become digits, a-z and A-Z letters of their case.
+    """Keyed permutation of the texts of one format: digits become digits, letters others of ``ALPHABETS``.
 
     Other characters stay.  Each round shifts one half's characters by amounts hashed from the other half.
     """
+    alphabets = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(z).alias("last"), F.lit(ord(a)).alias("from"), F.lit(ord(z) - ord(a) + 1).alias("size")) for a, z in ALPHABETS])
 
     def shifted(text: Column, digest: Column) -> Column:
         def one(c: Column, i: Column) -> Column:
-            by = F.conv(F.substring(digest, i % F.lit(32) * F.lit(2) + F.lit(1), F.lit(2)), 16, 10).cast("int")
+            by = F.conv(F.substring(digest, i % F.lit(16) * F.lit(4) + F.lit(1), F.lit(4)), 16, 10).cast("int")
 
-            def within(first: str, size: int) -> Column:
-                return F.chr((F.ascii(c) - F.lit(ord(first)) + by) % F.lit(size) + F.lit(ord(first)))
+            def within(alphabet: Column) -> Column:
+                code = (F.ascii(c) - alphabet["from"] + by) % alphabet["size"] + alphabet["from"]
+                return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
-            return (
-                F.when(c.between("0", "9"), within("0", 10))
-                .when(c.between("a", "z"), within("a", 26))
-                .when(c.between("A", "Z"), within("A", 26))
-                .otherwise(c)
-            )
+            own = F.get(F.filter(alphabets, lambda a: c.between(a["first"], a["last"])), F.lit(0))
+            return let(own, lambda a: F.coalesce(within(a), c))
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -159,8 +163,8 @@ def _card(found: Column, key: str) -> Column:
 def _numbers(found: Column, key: str) -> Column:
     """``(n, text)`` of numbers side by side, with the ``n`` cards among them replaced.
 
-    Cards in their written groupings are taken from left to right, whatever stands beside them.
-    Only where there are none, digits grouped in any other way are tested.
+    Cards in their written groupings are taken from left to right, whatever stands beside them.  Digits
+    grouped in any other way are no card: of such numbers every tenth would pass the checksum by chance.
     """
 
     def scanned(groups: Column) -> Column:
@@ -186,12 +190,7 @@ def _numbers(found: Column, key: str) -> Column:
             F.sequence(F.lit(0), F.size(groups) - F.lit(1)), start, put, lambda s: F.struct(s["n"].alias("n"), s["text"].alias("text"))
         )
 
-    def one(number: Column) -> Column:
-        return let(_card(number, key), lambda c: _counted(number, F.coalesce(c, number)))
-
-    otherwise = _joined(F.split(found, CARD, -1), F.transform(F.regexp_extract_all(found, F.lit(CARD), F.lit(0)), one))
-    written = let(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), scanned)
-    return let(written, lambda w: F.when(w["n"] > 0, w).otherwise(otherwise))
+    return let(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), scanned)
 
 
 def _counted(old: Column, new: Column) -> Column:
@@ -271,14 +270,18 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymize(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``documents`` with personal data in ``text_col`` replaced and ``n_pseudonyms`` counting the replacements.
 
-    Every row is treated alone.  Null and empty texts stay and count 0.  The text around
-    the replaced values does not change.  An input column ``n_pseudonyms`` is replaced.
+    Whoever has ``key`` can undo the pseudonyms, so it has to be a secret; it must not be empty.  Every row is
+    treated alone.  Null and empty texts stay and count 0.  The text around the replaced values does not
+    change.  An input column ``n_pseudonyms`` is replaced; all others stay, whatever their names.
     """
-    text = F.col(text_col)
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    new = _joined(F.split(text, PERSONAL, -1), F.transform("_found", lambda m: pseudonym(m, key)))
-    out = documents.drop("n_pseudonyms").withColumn("_found", found)
-    out = out.withColumn("_new", F.when(F.size("_found") > 0, new))
-    return out.withColumns(
-        {text_col: F.coalesce(F.col("_new.text"), text), "n_pseudonyms": F.coalesce(F.col("_new.n"), F.lit(0))}
-    ).drop("_found", "_new")
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    kept = [c for c in documents.columns if c != "n_pseudonyms"]
+    text = F.col(f"row.{text_col}")
+    rows = documents.select(F.struct(*kept).alias("row")).withColumn("found", F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
+    new = _joined(F.split(text, PERSONAL, -1), F.transform("found", lambda m: pseudonym(m, key)))
+    out = rows.select("row", F.when(F.size("found") > 0, new).alias("new"))
+    return out.select(
+        *[F.coalesce("new.text", text).alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in kept],
+        F.coalesce("new.n", F.lit(0)).alias("n_pseudonyms"),
+    )

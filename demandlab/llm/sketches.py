@@ -9,11 +9,10 @@ shingles a text has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandlab.llm.columns import GAP, let, with_row_key
-from demandlab.operators.ordering import global_order
+from demandlab.llm.columns import GAP, let
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -62,31 +61,3 @@ def containment(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
 def sketch_text(a: Column) -> Column:
     """A sketch as text: 16 hexadecimal digits for each hash."""
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")
-
-
-def with_next_opening(documents: DataFrame, share: int = 3) -> DataFrame:
-    """Pair each document with the opening of the next one in descending id order.
-
-    Adds to ``doc_id`` and ``text`` (null: empty) the next document's first code points, as
-    many as a ``share``-th of the document's own (``opening``), and the next document's
-    sketch (``next_sketch``).  The last is followed by the first.  Rows equal in id and
-    text count as one document.
-    """
-    docs = with_row_key(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    distinct = docs.groupBy("_id", "_text_hash").agg(F.max(F.length("text")).alias("n_chars"))
-    placed = global_order(distinct, [F.col("_id").desc(), F.col("_text_hash")], rank_col="_place")
-    n = placed.agg(F.max("_place")).scalar()
-    after = placed.select(
-        F.col("_id").alias("_for_id"),
-        F.col("_text_hash").alias("_for_hash"),
-        F.floor(F.col("n_chars") / F.lit(share)).cast("int").alias("_take"),
-        F.when(F.col("_place") == n, F.lit(1)).otherwise(F.col("_place") + 1).cast("long").alias("_place"),
-    )
-    pairs = placed.select("_id", "_text_hash", "_place").join(after, "_place").drop("_place")
-    openings = (
-        docs.join(pairs, ["_id", "_text_hash"])
-        .select("_for_id", "_for_hash", F.substring("text", F.lit(1), F.col("_take")).alias("opening"), sketch(F.col("text")).alias("next_sketch"))
-        .groupBy(F.col("_for_id").alias("_id"), F.col("_for_hash").alias("_text_hash"))
-        .agg(F.first("opening").alias("opening"), F.first("next_sketch").alias("next_sketch"))
-    )
-    return docs.join(openings, ["_id", "_text_hash"]).drop("_id", "_text_hash")

@@ -55,7 +55,8 @@ def features(text: str, lexicon: frozenset[str]) -> list[float]:
     mixed = [i for i, t in enumerate(words) if not t.isalpha() and any(map(str.isalpha, t))]
     unmasked = [i for i in mixed if words[i] not in lexicon and tokens[i].translate(MASKS).strip(EDGES) in lexicon]
     you = [i for i, w in enumerate(words) if w in YOU] if hits or unmasked else []
-    near = sum(any(abs(i - j) <= NEAR_WORDS for j in you) for i in hits + unmasked) if you else 0
+    insults = np.array(hits + unmasked, np.int64)
+    near = np.count_nonzero(np.searchsorted(you, insults - NEAR_WORDS) < np.searchsorted(you, insults + NEAR_WORDS, "right")) if you else 0
     counts = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     capitals, small = counts[65:91].sum(), counts[97:123].sum()
     signs = counts[33:48].sum() + counts[58:65].sum() + counts[91:97].sum() + counts[123:127].sum()
@@ -66,13 +67,13 @@ def features(text: str, lexicon: frozenset[str]) -> list[float]:
 
 
 def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, min_toxic: int = 5, min_ratio: float = 20.0, max_words: int = 2_000
+    documents: DataFrame, labels: DataFrame, min_toxic: int = 5, min_ratio: float = 20.0
 ) -> frozenset[str]:
     """Words that mark toxic documents among the labelled ones, with the listed insults.
 
     A word is taken when at least ``min_toxic`` toxic documents have it and its share among them is
-    ``min_ratio`` times its share among the others; of more than ``max_words`` the most frequent stay.
-    ``labels`` holds ``doc_id`` and ``label`` of a bounded sample, so it is broadcast.
+    ``min_ratio`` times its share among the others.
+    ``labels`` holds ``doc_id`` and ``label`` of a bounded sample, so it is broadcast, and the words are few.
     """
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
     counts = documents.join(F.broadcast(labels), "doc_id").select("label", word.alias("word")).groupBy("word").agg(
@@ -83,7 +84,7 @@ def learn_lexicon(
         return INSULTS
     ratio = (F.col("toxic") + 0.5) / totals["toxic"] / ((F.col("clean") + 0.5) / totals["clean"])
     marking = counts.where((F.col("toxic") >= min_toxic) & (ratio >= min_ratio))
-    return INSULTS | {r["word"] for r in marking.orderBy(F.col("toxic").desc(), "word").limit(max_words).collect()}
+    return INSULTS | {r["word"] for r in marking.select("word").collect()}
 
 
 def toxicity_features(documents: DataFrame, lexicon: frozenset[str] = INSULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from demandlab.llm.mixing import mix_documents, plan_mix, source_targets
 from demandlab.llm.near_duplicates import jaccard_components
 from demandlab.llm.passages import remove_repeated_passages
 from demandlab.llm.sharding import jump_shard, shard_documents
-from demandlab.llm.sketches import containment, distinct_shingles, merge_sketches, resemblance, sketch, with_next_opening
+from demandlab.llm.sketches import containment, distinct_shingles, merge_sketches, resemblance, sketch
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 
@@ -80,7 +80,7 @@ def test_components_equal_all_pairs(documents):
     assert sorted(map(tuple, got)) == sorted((r[0], len(s), c) for r, s, c in zip(rows, sets, label))
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_passages, jaccard_components, plan_mix, mix_documents, with_next_opening])
+@pytest.mark.parametrize("operator", [remove_repeated_passages, jaccard_components, plan_mix, mix_documents])
 def test_empty_table_gives_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -130,9 +130,3 @@ def test_sketches_estimate_and_merge(spark):
     ).first()
     assert abs(got.near - 1 / 3) < 0.15 and abs(got.inside - 0.5) < 0.2
     assert abs(got.size - 2000) < 600 and abs(got.both - 3000) < 900 and got.empty == 1 and got.none == 0
-
-
-def test_next_opening_follows_descending_ids(spark):
-    docs = spark.createDataFrame([(1, "abcdef"), (5, "ghi"), (9, None), (12, "jklmnopqr")], "doc_id long, text string")
-    got = {r.doc_id: r.opening for r in with_next_opening(docs).collect()}
-    assert got == {12: "", 9: "", 5: "a", 1: "jk"}

@@ -62,7 +62,7 @@ def test_cards_are_found_beside_other_numbers(spark):
     # Card numbers and addresses made up for this test.
     card, spaced, address = "4111111111111111", "4111 1111 1111 1111", "190.137.223.204"
     around = ["{} 12/27", "{} 123", "no 12 {}", "1234 {} 12", "{} 12th", "{} 2021-13-05", "{}-7"]
-    texts = [card, spaced, address, f"{card} {address}", f"{spaced} {spaced}", "41111 11111 111111 5555", "3782 822463 10005 99", "4111111111111112 12"]
+    texts = [card, spaced, address, f"{card} {address}", f"{spaced} {spaced}", "3782 822463 10005 99", "4111111111111112 12"]
     texts += [a.format(c) for a in around for c in (card, spaced)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {texts[r.doc_id]: r for r in pseudonymize(docs, "key").collect()}
@@ -73,11 +73,26 @@ def test_cards_are_found_beside_other_numbers(spark):
             assert got[a.format(c)] == a.format(got[c])
     assert got[f"{card} {address}"] == f"{got[card]} {got[address]}"
     assert got[f"{spaced} {spaced}"] == f"{got[spaced]} {got[spaced]}" and rows[f"{spaced} {spaced}"].n_pseudonyms == 2
-    assert got["41111 11111 111111 5555"].replace(" ", "") == got[card] + "5555"
     assert got["3782 822463 10005 99"].endswith(" 99") and rows["3782 822463 10005 99"].n_pseudonyms == 1
     assert rows["4111111111111112 12"].n_pseudonyms == 0
 
 
+def test_names_of_any_script_long_domains_and_plain_numbers(spark):
+    # Addresses and numbers made up for this test.
+    plain = " ".join(str(n) for n in range(10_000, 11_000))
+    texts = ["李明@example.com", "müé@example.com", "x@" + "a." * 20_000 + "b", plain, "иван.П@example.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_id long, text string").withColumn("new", F.lit("kept"))
+    rows = {r["_id"]: r for r in pseudonymize(docs, "key").collect()}
+    assert all(r["new"] == "kept" for r in rows.values())
+    assert rows[3]["text"] == plain and rows[3]["n_pseudonyms"] == 0 and rows[2]["n_pseudonyms"] == 1
+    for i in (0, 1, 4):
+        old, new = texts[i].split("@"), rows[i]["text"].split("@")
+        assert new[1] == old[1] and len(new[0]) == len(old[0]) and new[0] != old[0]
+    assert not set("李明") & set(rows[0]["text"])
+    with pytest.raises(ValueError):
+        pseudonymize(docs, "")
+
+
 def test_dates_with_slashes_are_read_day_first_if_month_first_fails(spark):
     # Dates made up for this test.
     texts = [f"{d}/{m:02}/2021" for m in range(1, 13) for d in range(13, 29)] + ["12/25/2021", "31/02/2021", "13/13/2021"]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import drop_near_duplicates, drop_toxic
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_near_duplicates, drop_toxic, run
 from demandlab.sources.tables import table_path
 
 SCHEMA = "doc_id long, text string, source string"
@@ -38,3 +41,17 @@ def test_toxic_rows_without_id_are_dropped(spark, scratch):
     docs = spark.createDataFrame([*rows, toxic, toxic, clean, clean, rows[5], (1, rows[0][1], "x")], SCHEMA)
     kept = [tuple(r) for r in drop_toxic(spark, docs, scratch).collect()]
     assert sorted(map(str, kept)) == sorted(map(str, [*(r for r in rows if r[0] % 5), clean, clean]))
+
+
+@pytest.mark.parametrize("n", [0, 60])
+def test_all_stages_on_small_tables_with_clashing_names(spark, scratch, n):
+    rows = [(i, " ".join(f"w{i * 7 % 50}x{j}" for j in range(30)), f"s{i % 3}", f"own{i}") for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id string").withColumn("_text_hash", F.lit("own")).withColumn("row", F.lit(1))
+    spark.createDataFrame([(i, 0) for i in range(n)], "doc_id long, toxic int").write.parquet(table_path(scratch, "labels"))
+    docs.write.parquet(table_path(scratch, "documents"))
+    for _, stage in STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        assert all(r["_id"] == f"own{r['doc_id']}" and r["_text_hash"] == "own" and r["row"] == 1 for r in out.collect())
+    result = run(spark, scratch).collect()
+    assert all(r["intact"] and r["n_tokens"] > 0 for r in result) and bool(result) == bool(n)
