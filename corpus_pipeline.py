@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandlab.llm.columns import with_row_key
 from demandlab.llm.encoding import ByteBPE
-from demandlab.llm.jobs import PSEUDONYM_KEY, held_out, read_documents
+from demandlab.llm.jobs import held_out, pseudonym_key, read_documents
 from demandlab.llm.mixing import mix_documents
 from demandlab.llm.near_duplicates import jaccard_components
 from demandlab.llm.pseudonyms import pseudonymize
@@ -26,11 +26,16 @@ from demandlab.sources.tables import table_path
 ROW_KEY = ["_id", "_text_hash"]
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``ROW_KEY`` and each whole row as ``row``, so that no input column can clash with the key."""
+    return with_row_key(docs.select("doc_id", "text", F.struct("*").alias("row"))).select(*ROW_KEY, "row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the folder's ``labels``, does not reject."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
     rejected = score_toxicity(docs, labels).where("predicted = 1").select(*ROW_KEY).distinct()
-    return with_row_key(docs).join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
+    return keyed_rows(docs).join(rejected, ROW_KEY, "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,16 +49,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     first = rows.groupBy("component").agg(F.min(F.struct("no_id", *ROW_KEY)).alias("first")).select("first._id", "first._text_hash")
     others = rows.select(*ROW_KEY).distinct().join(first, ROW_KEY, "left_anti")
     repeated = materialize(rows.groupBy(*ROW_KEY).count().where("count > 1").join(first, ROW_KEY, "left_semi").select(*ROW_KEY))
-    keyed = with_row_key(docs)
+    keyed = keyed_rows(docs)
     if repeated.isEmpty():
-        return keyed.join(others, ROW_KEY, "left_anti").select(*docs.columns)
-    once = keyed.join(repeated, ROW_KEY).groupBy(*ROW_KEY).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return keyed.join(others.union(repeated), ROW_KEY, "left_anti").select(*docs.columns).union(once)
+        return keyed.join(others, ROW_KEY, "left_anti").select("row.*")
+    once = keyed.join(repeated, ROW_KEY).groupBy(*ROW_KEY).agg(F.min("row").alias("row")).select("row.*")
+    return keyed.join(others.union(repeated), ROW_KEY, "left_anti").select("row.*").union(once)
 
 
 def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by pseudonyms of the same format."""
-    return pseudonymize(docs, PSEUDONYM_KEY).select(*docs.columns)
+    return pseudonymize(docs, pseudonym_key(spark)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
