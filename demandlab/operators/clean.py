@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.functions.text import first_digit_run, has_digit
@@ -197,3 +197,80 @@ def current_lines(lines: DataFrame, key: str = "line_id", version: str = "loaded
     others = [c for c in lines.columns if c not in (key, version)]
     latest = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_latest")
     return lines.repartition(key).groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{c}").alias(c) for c in [version, *others]])
+
+
+def comparable_name(name: Column) -> Column:
+    """A description in upper case, with no-break spaces as blanks, single blanks and none at the ends."""
+    return F.trim(F.regexp_replace(F.upper(F.replace(name, F.lit("\u00a0"), F.lit(" "))), " +", " "))
+
+
+def suggest_aliases(descriptions: DataFrame) -> DataFrame:
+    """``(item_desc, n, suggested_desc, suggested_n)`` for descriptions that are probably misspellings of a more frequent one.
+
+    ``descriptions`` has ``item_desc`` (distinct, not null) and its count ``n``.  Two are alike when their
+    comparable names are equal, or differ in one character while their digits agree.  The suggestion is
+    the most frequent alike one, ties by name; a description without a more frequent one is left out.
+
+    Names one character apart share the name or what is left of it without some character, so they meet
+    in a join on hashes of these texts; no other pairs are formed.
+    """
+    rank = F.struct((-F.col("n")).alias("_minus_n"), "item_desc")
+    named = descriptions.select("item_desc", "n", comparable_name(F.col("item_desc")).alias("_name"), rank.alias("_rank"))
+    names = named.groupBy("_name").agg(F.min("_rank").alias("_best"))
+    cut = F.transform(
+        F.sequence(F.lit(0), F.length("_name")),
+        lambda i: F.xxhash64(F.concat(F.substring("_name", F.lit(1), i - F.lit(1)), F.substring("_name", i + F.lit(1), F.length("_name")))),
+    )
+    keys = names.withColumns({"_digits": F.regexp_replace("_name", "[^0-9]", ""), "_key": F.explode(F.array_distinct(cut))})
+    other = keys.select("_digits", "_key", F.col("_name").alias("_other"), F.col("_best").alias("_found"))
+    near = (
+        keys.join(other, ["_digits", "_key"])
+        .where((F.col("_found") < F.col("_best")) & (F.levenshtein("_name", "_other", 1) == 1))
+        .groupBy("_name").agg(F.min("_found").alias("_near"))
+    )
+    best = F.least("_best", "_near")
+    return (
+        named.join(names, "_name").join(near, "_name", "left").where(best < F.col("_rank"))
+        .select("item_desc", "n", best["item_desc"].alias("suggested_desc"), (-best["_minus_n"]).alias("suggested_n"))
+    )
+
+
+def month_revisions(lines: DataFrame) -> DataFrame:
+    """``(sale_month, run_date, lines, demand, amount)``: each sales month's totals as every monthly run sees them.
+
+    Runs start at 06:00 on the first of a month.  A version of a line counts from the first run after its
+    load until a later version is seen, so every version adds to one run and is taken off at another; running
+    sums over the runs give the totals.  The lines are read once, however many runs there are.
+    """
+
+    def first_run(loaded: Column) -> Column:
+        month = F.trunc(loaded, "month")
+        seen = (F.to_date(loaded) == month) & (F.date_format(loaded, "HH:mm:ss.SSSSSS") <= "06:00:00.000000")
+        return F.when(seen, month).otherwise(F.add_months(month, 1))
+
+    kept = impute_pieces(parse_pack_size(lines.repartition("line_id").dropDuplicates(["line_id", "loaded_at"]).withColumn("_kept", is_kept())))
+    version = Window.partitionBy("line_id").orderBy("loaded_at")
+    lived = kept.select(
+        F.trunc("sale_date", "month").alias("sale_month"), "_kept",
+        F.col("n_piece").cast("decimal(28,6)").alias("demand"), "amount",
+        first_run(F.col("loaded_at")).alias("_from"), first_run(F.lead("loaded_at").over(version)).alias("_to"),
+    ).where("_kept")
+    # A month is reported from the run after it on, with all that earlier runs have seen.
+    start = F.add_months("sale_month", 1)
+    step = F.explode(F.array(F.struct(F.col("_from").alias("run"), F.lit(1).alias("sign")), F.struct(F.col("_to").alias("run"), F.lit(-1).alias("sign"))))
+    changes = (
+        lived.select("sale_month", "demand", "amount", step.alias("_s")).where("_s.run IS NOT NULL")
+        .groupBy("sale_month", F.greatest("_s.run", start).alias("run_date"))
+        .agg(F.sum("_s.sign").alias("lines"), *[F.sum(F.col(c) * F.col("_s.sign")).alias(c) for c in ("demand", "amount")])
+    )
+    last = lines.agg(first_run(F.max("loaded_at")).alias("_last"))
+    runs = F.when(start <= F.col("_last"), F.sequence(start, F.col("_last"), F.expr("interval 1 month")))
+    reported = changes.select("sale_month").distinct().join(F.broadcast(last)).select("sale_month", F.explode(runs).alias("run_date"))
+    so_far = Window.partitionBy("sale_month").orderBy("run_date")
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(kind).alias(name)
+
+    return reported.join(changes, ["sale_month", "run_date"], "left").select(
+        "sale_month", "run_date", total("lines", "long"), total("demand", "double"), total("amount", "decimal(28,2)")
+    )

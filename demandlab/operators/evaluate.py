@@ -100,3 +100,18 @@ def long_backtest(panel: DataFrame, predictions: dict[str, DataFrame]) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def best_models(errors: DataFrame, preferred: Sequence[str], metric: str = "mad") -> DataFrame:
+    """``(item, model)``: each item's model with the least ``metric``; equal ones go to the first in ``preferred``."""
+    place = F.array_position(F.array(*map(F.lit, preferred)), F.col("model"))
+    return errors.groupBy("item").agg(F.min(F.struct(F.col(metric), place, "model")).alias("_best")).select("item", "_best.model")
+
+
+def choose_forecasts(forecasts: dict[str, DataFrame], best: DataFrame) -> DataFrame:
+    """``(item, month, model, forecast)`` of each item's own model."""
+    out = None
+    for model, rows in forecasts.items():
+        part = rows.select("item", "month", F.lit(model).alias("model"), "forecast")
+        out = part if out is None else out.unionByName(part)
+    return out.join(best, ["item", "model"]).select("item", "month", "model", "forecast")

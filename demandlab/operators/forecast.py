@@ -10,8 +10,10 @@
 
 from __future__ import annotations
 
+import math
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.operators.panel import DEFAULT_CALENDAR, Calendar, month_index
@@ -115,7 +117,7 @@ def _lit(x: float) -> str:
 
 def holt_winters_state(
     y: str,
-    n_fit: int,
+    n_fit: int | str,
     alpha: float,
     beta: float,
     gamma: float,
@@ -123,7 +125,7 @@ def holt_winters_state(
     keep_fit: bool = False,
     finish: str | None = None,
 ) -> F.Column:
-    """Struct ``(l, b, s, t, fit)`` after smoothing the first ``n_fit`` values of array column ``y``.
+    """Struct ``(l, b, s, t, fit)`` after smoothing the first ``n_fit`` values (a number or a column) of array column ``y``.
 
     Start: level = mean of the first period, slope = (mean of the second period -
     level) / period, seasonal_j = y_j - level.  ``s`` holds the last ``period``
@@ -156,15 +158,15 @@ def holt_winters_state(
         + (f"'fit', concat(st.fit, array(st.l + st.b + {sprev})))" if keep_fit else "'fit', st.fit)")
     )
     tail = f", {finish}" if finish else ""
-    return F.expr(f"aggregate(slice({y}, 1, {int(n_fit)}), {init}, {merge}{tail})")
+    return F.expr(f"aggregate(slice({y}, 1, {n_fit}), {init}, {merge}{tail})")
 
 
-def holt_winters_forecasts(n_fit: int, steps: int, period: int = 12) -> str:
+def holt_winters_forecasts(n_fit: int | str, steps: int, period: int = 12) -> str:
     """``finish`` lambda giving ``l_n + h * b_n + s_(n - period + 1 + (h - 1) mod period)`` for ``h = 1..steps``."""
     m = int(period)
     return (
         f"st -> transform(sequence(1, {int(steps)}), h -> st.l + h * st.b"
-        f" + element_at(st.s, cast(({int(n_fit)} + h - 1) % {m} as int) + 1))"
+        f" + element_at(st.s, cast(({n_fit} + h - 1) % {m} as int) + 1))"
     )
 
 
@@ -214,3 +216,78 @@ def holt_winters_fitted(
     return state.select("item", F.posexplode("_fit").alias("_t", "fitted")).select(
         "item", F.add_months(F.lit(cal.start), F.col("_t")).alias("month"), "fitted"
     )
+
+
+def forecast_ranges(
+    panel: DataFrame, ahead: DataFrame, cal: Calendar = DEFAULT_CALENDAR, alpha: float = 0.3, beta: float = 0.1, gamma: float = 0.2,
+    period: int = 12, level: float = 0.95,
+) -> DataFrame:
+    """``(item, month, forecast, lo, hi)``: the range that holds demand in a share ``level`` of all cases.
+
+    ``ahead`` has the model's forecasts for the months after the panel.  The spread of the first month is that
+    of the one-step errors after the first period; later months add what earlier errors carry on in level and
+    trend, so ranges never narrow.
+    """
+    fitted = holt_winters_fitted(panel, cal, alpha, beta, gamma, period).where(F.col("month") >= F.add_months(F.lit(cal.start), period))
+    error = F.col("demand") - F.col("fitted")
+    sigma = fitted.join(panel.select("item", "month", "demand"), ["item", "month"]).groupBy("item").agg(F.sqrt(F.avg(error * error)).alias("_sigma"))
+    carried = [sum((alpha * (1 + beta * j)) ** 2 for j in range(1, h)) for h in range(1, cal.ahead_months + 1)]
+    growth = F.get(F.array(*[F.lit(math.sqrt(1 + c)) for c in carried]), F.months_between("month", F.lit(cal.ahead_start)).cast("int"))
+    reach = F.lit(NormalDist().inv_cdf((1 + level) / 2)) * F.col("_sigma") * growth
+    return ahead.join(sigma, "item").select(
+        "item", "month", "forecast", (F.col("forecast") - reach).alias("lo"), (F.col("forecast") + reach).alias("hi")
+    )
+
+
+def sparse_forecast(panel: DataFrame, step: float = 0.1) -> DataFrame:
+    """``(item, demand_chance, demand_size, monthly_forecast)`` for items that sell only now and then.
+
+    The chance of demand in a month and its size are smoothed apart, from the first month with demand on: each
+    month moves the chance by ``step`` towards 1 or 0, and each month with demand moves the size.  An item that
+    stopped selling fades out; one that never sold has zeros.
+    """
+    none = F.lit(None).cast("double")
+
+    def month(state: Column, demand: Column) -> Column:
+        sold = demand > 0
+        chance = F.when(sold & state["chance"].isNull(), 1.0).otherwise(state["chance"] + F.lit(step) * (sold.cast("double") - state["chance"]))
+        size = F.when(~sold, state["size"]).otherwise(F.coalesce(state["size"] + F.lit(step) * (demand - state["size"]), demand))
+        return F.struct(chance.alias("chance"), size.alias("size"))
+
+    state = F.aggregate("y", F.struct(none.alias("chance"), none.alias("size")), month)
+    smoothed = item_series(panel).select("item", state.alias("_s")).select(
+        "item", F.coalesce("_s.chance", F.lit(0.0)).alias("demand_chance"), F.coalesce("_s.size", F.lit(0.0)).alias("demand_size")
+    )
+    return smoothed.withColumn("monthly_forecast", F.col("demand_chance") * F.col("demand_size"))
+
+
+def rolling_backtest(
+    panel: DataFrame, first: int, last: int, cal: Calendar = DEFAULT_CALENDAR, alpha: float = 0.3, beta: float = 0.1, gamma: float = 0.2,
+    period: int = 12, steps: int = 12,
+) -> DataFrame:
+    """``(item, model, origin, mad, mse, bias)``: both exact models fitted on the first ``first`` to ``last`` months.
+
+    Each fit forecasts the ``steps`` months after its origin, the last month that it sees.  All fits of an item
+    come from one array of its demand, so the panel is shuffled once, however many origins there are.
+    """
+    fits = spread_series(panel).select("item", "y", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("n"))
+    n = F.col("n").cast("double")
+    months = F.transform(F.slice("y", F.lit(1), F.col("n")), lambda y, i: F.struct(y.alias("y"), (i * y).alias("ty")))
+    start = F.struct(F.lit(0.0).alias("y"), F.lit(0.0).alias("ty"))
+    ahead = F.sequence(F.col("n"), F.col("n") + F.lit(steps - 1))
+
+    def line(sums: Column) -> Column:
+        t, tt = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+        slope = (n * sums["ty"] - t * sums["y"]) / (n * tt - t * t)
+        return F.transform(ahead, lambda at: (sums["y"] - slope * t) / n + slope * at)
+
+    trend = F.aggregate(months, start, lambda s, m: F.struct((s["y"] + m["y"]).alias("y"), (s["ty"] + m["ty"]).alias("ty")), line)
+    smooth = holt_winters_state("y", "n", alpha, beta, gamma, period, finish=holt_winters_forecasts("n", steps, period))
+    models = F.array(F.struct(F.lit("linear_trend").alias("model"), trend.alias("f")), F.struct(F.lit("holt_winters").alias("model"), smooth.alias("f")))
+    errors = F.zip_with(F.slice("y", F.col("n") + F.lit(1), F.lit(steps)), "m.f", lambda actual, forecast: actual - forecast)
+    scored = fits.select("item", "y", "n", F.explode(models).alias("m")).select(
+        "item", "m.model", F.add_months(F.lit(cal.start), F.col("n") - 1).alias("origin"), F.explode(errors).alias("e")
+    )
+    return scored.groupBy("item", "model", "origin").agg(
+        F.avg(F.abs("e")).alias("mad"), F.avg(F.col("e") * F.col("e")).alias("mse"), F.avg("e").alias("bias")
+    )

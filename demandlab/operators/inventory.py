@@ -8,7 +8,9 @@ price.  With the default order cost of 5% of annual value the price cancels and
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,3 +108,22 @@ def replenishment_plan(annual: DataFrame, prices: DataFrame, policy: Policy = Po
         eoq.alias("eoq"),
         reorder_point(daily, policy).alias("rop"),
     )
+
+
+def service_level_plan(annual: DataFrame, backtest: DataFrame, service_level: float = 0.95, policy: Policy = Policy()) -> DataFrame:
+    """Reorder point per item that covers the lead time in a share ``service_level`` of all cases.
+
+    Demand over the lead time strays from its forecast like the monthly errors in ``backtest`` ``(item, forecast,
+    actual)``, by a factor of the square root of the lead time in months.  The safety stock is the normal quantile
+    of the service level times that spread; a forecast that is always wrong by the same amount needs none.
+    """
+    if not 0.5 <= service_level < 1:
+        raise ValueError("a service level lies between 0.5 and 1")
+    spread = backtest.groupBy("item").agg(F.stddev_samp(F.col("actual") - F.col("forecast")).alias("error_std"))
+    lead_months = policy.lead_days / (policy.working_days / 12)
+    stock = F.lit(NormalDist().inv_cdf(service_level)) * F.col("error_std") * F.lit(math.sqrt(lead_months))
+    daily = daily_demand(F.col("annual_demand"), policy)
+    return annual.join(spread, "item").select(
+        "item", daily.alias("daily_demand"), "error_std", stock.alias("safety_stock"),
+        (daily.cast("double") * F.lit(policy.lead_days) + stock).alias("rop"),
+    )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.operators.clean import kept_lines, line_order_key, number_descriptions
+from demandlab.operators.clean import encode_items, kept_lines, line_order_key, number_descriptions
 from demandlab.session import materialize
 
 
@@ -193,3 +193,14 @@ def select_items(panel: DataFrame, items: DataFrame | list[str], exclude: bool =
 def resample_monthly(panel: DataFrame, value: str = "demand") -> DataFrame:
     """Sum ``value`` into calendar-month buckets labelled by the month's last day."""
     return panel.groupBy("item", F.last_day("month").alias("month_end")).agg(F.sum(value).alias(value))
+
+
+def department_totals(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(item, month, department, demand, amount)`` of clean lines; departments count in upper case, without trailing blanks.
+
+    Lines are summed by description before the dictionary is joined, so only sums are shuffled.
+    """
+    totals = kept.groupBy(
+        "item_desc", F.trunc("sale_date", "month").alias("month"), F.rtrim(F.upper("department")).alias("department")
+    ).agg(F.coalesce(F.sum("n_piece"), F.lit(0.0)).alias("demand"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+    return encode_items(totals, dictionary).select("item", "month", "department", "demand", "amount")

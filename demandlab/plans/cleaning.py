@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlab.operators import clean as C
 from demandlab.plans.common import inputs
@@ -148,7 +149,48 @@ FROM k CROSS JOIN n LEFT JOIN o ON o.outcome = k.outcome
 GROUP BY k.outcome
 """
 
+
+
+def suggest_item_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions of kept lines that are probably misspellings, each with the more frequent one it resembles."""
+    kept = inputs(spark, data_dir).kept().where(F.col("item_desc").isNotNull())
+    return C.suggest_aliases(kept.groupBy("item_desc").agg(F.count(F.lit(1)).alias("n")))
+
+
+def month_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sales month's totals move in later monthly runs, as late lines and corrections arrive."""
+    return C.month_revisions(inputs(spark, data_dir).lines)
+
+
+MONTH_REVISIONS_SQL = """
+WITH versions AS (
+    SELECT *, sale_date IS NOT NULL AND amount IS NOT NULL AND COALESCE(regexp_matches(pack_text, '[0-9]'), false) AS kept,
+           CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
+           COALESCE(n_piece, TRY_CAST(regexp_extract(pack_text, '([0-9]+)', 1) AS INTEGER) * n_case) AS pieces
+    FROM (SELECT DISTINCT ON (line_id, loaded_at) * FROM report_lines)
+),
+runs AS (
+    SELECT CAST(r AS DATE) AS run_date, r + INTERVAL 6 HOUR AS at
+    FROM (SELECT unnest(generate_series(
+        (SELECT date_trunc('month', min(least(loaded_at, COALESCE(CAST(sale_date AS TIMESTAMP), loaded_at)))) FROM report_lines),
+        (SELECT date_trunc('month', max(loaded_at) - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH FROM report_lines),
+        INTERVAL 1 MONTH)) AS r)
+),
+seen AS (
+    SELECT r.run_date, v.*, row_number() OVER (PARTITION BY r.run_date, v.line_id ORDER BY v.loaded_at DESC) AS newest
+    FROM runs r JOIN versions v ON v.loaded_at <= r.at
+),
+months AS (SELECT DISTINCT sale_month FROM versions WHERE kept)
+SELECT m.sale_month, r.run_date, COUNT(s.line_id) AS lines, COALESCE(SUM(s.pieces), 0) AS demand,
+       CAST(COALESCE(SUM(s.amount), 0) AS DECIMAL(28, 2)) AS amount
+FROM months m JOIN runs r ON r.run_date > m.sale_month
+LEFT JOIN seen s ON s.run_date = r.run_date AND s.sale_month = m.sale_month AND s.newest = 1 AND s.kept
+GROUP BY m.sale_month, r.run_date
+"""
+
 __all__ = [
+    "suggest_item_aliases",
+    "month_revisions",
     "drop_incomplete_lines",
     "apply_item_aliases",
     "parse_pack_size",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlab.operators import charts as CH
 from demandlab.operators import describe as D
 from demandlab.operators import panel as P
+from demandlab.operators.clean import item_dictionary
 from demandlab.plans.common import CALENDAR, inputs
 from demandlab.session import materialize
 from demandlab.plans.sql_fragments import (
@@ -39,6 +40,21 @@ FROM clean GROUP BY 1, 2"""
 )
 
 
+def department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pieces and revenue per item and department, whose names are read without case and trailing blanks."""
+    kept = inputs(spark, data_dir).kept()
+    return P.department_totals(kept, item_dictionary(kept))
+
+
+DEPARTMENT_MIX_SQL = (
+    CLEAN_CTES
+    + """
+SELECT item, CAST(date_trunc('month', sale_date) AS DATE) AS month, rtrim(upper(department), ' ') AS department,
+       CAST(COALESCE(SUM(n_piece), 0) AS DOUBLE) AS demand, CAST(SUM(amount) AS DECIMAL(28, 2)) AS amount
+FROM clean GROUP BY 1, 2, 3"""
+)
+
+
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary item paired with every month of the analysis window."""
     _, dictionary = inputs(spark, data_dir).clean()

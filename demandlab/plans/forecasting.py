@@ -6,19 +6,26 @@ training window is 2019-01..2022-12, the holdout 2023 and the forecast year 2024
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.rounding import round_half_even_long
 from demandlab.operators import charts as CH
+from demandlab.operators import describe as D
 from demandlab.operators import evaluate as E
 from demandlab.operators import forecast as FC
 from demandlab.operators import inventory as INV
 from demandlab.plans.common import CALENDAR, inputs
 from demandlab.plans.sql_fragments import DICTIONARY, FORECAST_PANEL, KEPT_LINES, PANEL, rnd as sql_rnd, with_ctes
+from demandlab.session import materialize
 
 HW_WEIGHTS = {"alpha": 0.3, "beta": 0.1, "gamma": 0.2}
 FIXED_ORDER_COST = 500.0
+# Months that a rolling backtest starts from, and the share of months without demand that makes an item sparse.
+ORIGINS = 25
+SPARSE_PCT = 75.0
 
 _BASE = (KEPT_LINES, DICTIONARY, PANEL, FORECAST_PANEL)
 
@@ -27,6 +34,11 @@ def _fpanel(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs(spark, data_dir).forecast_panel()
 
 
+def _stored_fpanel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast panel, written once for jobs that read it several times."""
+    return materialize(_fpanel(spark, data_dir))
+
+
 # ---------------------------------------------------------------- splits and horizons
 
 
@@ -87,7 +99,7 @@ def _linear_backtest(fpanel: DataFrame) -> DataFrame:
 
 def linear_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long backtest: the actual series plus linear-trend holdout predictions."""
-    return _linear_backtest(_fpanel(spark, data_dir))
+    return _linear_backtest(_stored_fpanel(spark, data_dir))
 
 
 LINEAR_TREND_BACKTEST_SQL = (
@@ -165,7 +177,7 @@ HOLT_WINTERS_FIXED_AHEAD_SQL = (
 
 def holt_winters_in_sample_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout-year one-step fitted values of the fixed-weight model run over all months."""
-    fpanel = _fpanel(spark, data_dir)
+    fpanel = _stored_fpanel(spark, data_dir)
     fitted = FC.holt_winters_fitted(fpanel, CALENDAR, **HW_WEIGHTS).where(F.col("month") >= F.lit(CALENDAR.split))
     return fitted.join(fpanel.select("item", "month", "demand"), ["item", "month"]).select(
         "item", "month", F.col("fitted").alias("forecast"), F.col("demand").alias("actual")
@@ -208,7 +220,7 @@ FROM {source} GROUP BY item"""
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error metrics of the linear-trend model per item."""
-    return E.forecast_errors(_linear_backtest(_fpanel(spark, data_dir)))
+    return E.forecast_errors(_linear_backtest(_stored_fpanel(spark, data_dir)))
 
 
 FORECAST_ERRORS_SQL = with_ctes(*_BASE, _LINEAR_CTE) + _errors_sql("lt", "linear_trend")
@@ -222,7 +234,7 @@ _HW_HOLDOUT_CTE = (
 
 def model_comparison_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout table of linear-trend and fixed-weight Holt-Winters forecasts beside actual demand."""
-    fpanel = _fpanel(spark, data_dir)
+    fpanel = _stored_fpanel(spark, data_dir)
     backtest = E.long_backtest(
         fpanel, {"linear_trend": FC.linear_trend(fpanel, CALENDAR), "holt_winters": _hw_holdout(fpanel)}
     )
@@ -238,7 +250,7 @@ FROM lt l JOIN hw_hold h ON l.item = h.item AND l.month = h.month"""
 
 def metrics_report_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, three error measures for linear trend and fixed-weight Holt-Winters."""
-    fpanel = _fpanel(spark, data_dir)
+    fpanel = _stored_fpanel(spark, data_dir)
     backtest = E.long_backtest(
         fpanel, {"linear_trend": FC.linear_trend(fpanel, CALENDAR), "holt_winters": _hw_holdout(fpanel)}
     )
@@ -262,7 +274,7 @@ FROM lt_err l JOIN hw_err h ON l.item = h.item"""
 
 def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean signed holdout error of linear trend and fixed-weight Holt-Winters per item."""
-    fpanel = _fpanel(spark, data_dir)
+    fpanel = _stored_fpanel(spark, data_dir)
     predictions = {"linear_trend": FC.linear_trend(fpanel, CALENDAR), "holt_winters": _hw_holdout(fpanel)}
     return E.forecast_bias(E.long_backtest(fpanel, predictions))
 
@@ -279,6 +291,42 @@ GROUP BY item, model"""
 # ---------------------------------------------------------------- forecast year
 
 
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's forecast per item from the model with the smaller mean error on the holdout year, fitted on all months."""
+    fpanel = _stored_fpanel(spark, data_dir)
+    holdout = {"holt_winters": _hw_holdout(fpanel), "linear_trend": FC.linear_trend(fpanel, CALENDAR)}
+    best = E.best_models(E.forecast_errors(E.long_backtest(fpanel, holdout)), list(holdout))
+    next_year = replace(CALENDAR, n_months=CALENDAR.n_months + CALENDAR.ahead_months, test_months=CALENDAR.ahead_months)
+    ahead = {"holt_winters": fixed_ahead_forecast(fpanel), "linear_trend": FC.linear_trend(fpanel, next_year)}
+    return E.choose_forecasts(ahead, best).withColumn("forecast_units", round_half_even_long("forecast"))
+
+
+_LINEAR_AHEAD_CTE = """
+la_sums AS (
+    SELECT item, CAST(COUNT(*) AS DOUBLE) AS n, SUM(t) AS st, SUM(t * t) AS stt, SUM(demand) AS sy, SUM(t * demand) AS sty
+    FROM (SELECT item, demand, CAST((year(month) - 2019) * 12 + month(month) - 1 AS DOUBLE) AS t FROM fpanel)
+    GROUP BY item
+),
+la_coef AS (
+    SELECT item, b, (sy - b * st) / n AS a FROM (SELECT *, (n * sty - st * sy) / (n * stt - st * st) AS b FROM la_sums)
+),
+lt_ahead AS (
+    SELECT item, CAST(DATE '2024-01-01' + INTERVAL (h) MONTH AS DATE) AS month, a + b * (60 + h) AS forecast
+    FROM la_coef JOIN (SELECT unnest(range(0, 12)) AS h) hs ON true
+)"""
+
+BEST_MODEL_FORECAST_SQL = with_ctes(
+    *_BASE, _LINEAR_CTE, _LINEAR_AHEAD_CTE, _hw_cte(60), _HW_HOLDOUT_CTE, _HW_AHEAD_CTE,
+    "lt_err AS (" + _errors_sql("lt", "linear_trend") + ")",
+    "hw_err AS (" + _errors_sql("hw_hold", "holt_winters") + ")",
+    "best AS (SELECT l.item, CASE WHEN l.mad < h.mad THEN 'linear_trend' ELSE 'holt_winters' END AS model FROM lt_err l JOIN hw_err h ON l.item = h.item)",
+    recursive=True,
+) + """
+SELECT b.item, f.month, b.model, f.forecast, CAST(round_even(f.forecast, 0) AS BIGINT) AS forecast_units
+FROM best b JOIN (SELECT 'linear_trend' AS model, * FROM lt_ahead UNION ALL SELECT 'holt_winters', * FROM hw_ahead) f
+  ON b.item = f.item AND b.model = f.model"""
+
+
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per forecast item with a whole-unit column per month of the forecast year."""
     ahead = fixed_ahead_forecast(_fpanel(spark, data_dir))
@@ -298,7 +346,7 @@ FORECAST_CALENDAR_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_AHEAD_CTE, recursive=
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast item's history in whole units followed by next year's forecast."""
-    fpanel = _fpanel(spark, data_dir)
+    fpanel = _stored_fpanel(spark, data_dir)
     return CH.history_with_forecast(fpanel, fixed_ahead_forecast(fpanel))
 
 
@@ -340,7 +388,7 @@ ANNUAL_DEMAND_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_AHEAD_CTE, _ANNUAL_CTE, r
 
 
 def _plan(spark: SparkSession, data_dir: str, policy: INV.Policy) -> DataFrame:
-    fpanel = _fpanel(spark, data_dir)
+    fpanel = _stored_fpanel(spark, data_dir)
     return INV.replenishment_plan(INV.annual_demand(fixed_ahead_forecast(fpanel)), INV.latest_unit_price(fpanel), policy)
 
 
@@ -379,3 +427,93 @@ def replenishment_plan_fixed_order_cost(spark: SparkSession, data_dir: str) -> D
 
 REPLENISHMENT_PLAN_FIXED_ORDER_COST_SQL = _plan_sql(FIXED_ORDER_COST)
 
+
+def safety_stock_service_level(spark: SparkSession, data_dir: str, service_level: float = 0.95) -> DataFrame:
+    """Reorder point per forecast item whose safety stock follows from the holdout errors and a service level."""
+    fpanel = _stored_fpanel(spark, data_dir)
+    backtest = E.long_backtest(fpanel, {"holt_winters": _hw_holdout(fpanel)}).where(F.col("model") == "holt_winters")
+    return INV.service_level_plan(INV.annual_demand(fixed_ahead_forecast(fpanel)), backtest, service_level)
+
+
+SAFETY_STOCK_SERVICE_LEVEL_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_HOLDOUT_CTE, _HW_AHEAD_CTE, _ANNUAL_CTE, recursive=True) + """
+SELECT item, daily_demand, error_std, stock AS safety_stock, CAST(daily_demand AS DOUBLE) * 30.0 + stock AS rop
+FROM (SELECT a.item, CAST(round_even(CAST(a.annual_demand AS DOUBLE) / 246.0, 0) AS BIGINT) AS daily_demand, e.error_std,
+             1.6448536269514722 * e.error_std * sqrt(30.0 / 20.5) AS stock
+      FROM annual a JOIN (SELECT item, stddev_samp(actual - forecast) AS error_std FROM hw_hold GROUP BY item) e ON a.item = e.item)"""
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Next year's forecast per item and month with the range that demand should keep to."""
+    fpanel = _stored_fpanel(spark, data_dir)
+    return FC.forecast_ranges(fpanel, fixed_ahead_forecast(fpanel), CALENDAR, **HW_WEIGHTS, level=level)
+
+
+FORECAST_RANGES_SQL = with_ctes(*_BASE, _hw_cte(60), _HW_AHEAD_CTE, recursive=True) + f"""
+SELECT f.item, f.month, f.forecast, f.forecast - w.reach AS lo, f.forecast + w.reach AS hi
+FROM hw_ahead f JOIN (
+    SELECT item, h, 1.959963984540054 * sigma * sqrt(1 + list_sum(list_transform(range(0, h), lambda j:
+               CASE WHEN j = 0 THEN 0 ELSE pow({HW_WEIGHTS['alpha']} * (1 + {HW_WEIGHTS['beta']} * j), 2) END))) AS reach
+    FROM (SELECT item, sqrt(avg(pow(y[t] - fit, 2))) AS sigma FROM hw WHERE t BETWEEN 13 AND 60 GROUP BY item)
+    JOIN (SELECT unnest(range(1, 13)) AS h) hs ON true
+) w ON f.item = w.item AND month(f.month) = w.h"""
+
+
+def sparse_item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly forecast and reorder point of the items that the yearly forecast leaves out as mostly without demand."""
+    panel = materialize(inputs(spark, data_dir).panel()[0])
+    sparse = panel.join(D.sparse_items(panel, SPARSE_PCT).select("item"), "item", "left_semi")
+    policy = INV.Policy()
+    daily = F.col("monthly_forecast") * F.lit(12.0) / F.lit(float(policy.working_days))
+    return FC.sparse_forecast(sparse).withColumn("rop", daily * F.lit(policy.lead_days + policy.safety_days))
+
+
+SPARSE_ITEM_FORECAST_SQL = with_ctes(
+    KEPT_LINES, DICTIONARY, PANEL,
+    """
+sp AS (
+    SELECT item, list(demand ORDER BY month) AS y FROM panel GROUP BY item
+    HAVING COUNT(*) FILTER (demand = 0) * 100.0 / COUNT(*) >= 75
+),
+smooth AS (
+    SELECT item, y, 0 AS t, CAST(NULL AS DOUBLE) AS chance, CAST(NULL AS DOUBLE) AS size FROM sp
+    UNION ALL
+    SELECT item, y, t + 1,
+           CASE WHEN chance IS NULL THEN CASE WHEN y[t + 1] > 0 THEN 1.0 END
+                ELSE chance + 0.1 * (CASE WHEN y[t + 1] > 0 THEN 1 ELSE 0 END - chance) END,
+           CASE WHEN y[t + 1] > 0 THEN COALESCE(size + 0.1 * (y[t + 1] - size), y[t + 1]) ELSE size END
+    FROM smooth WHERE t < 60
+)""",
+    recursive=True,
+) + """
+SELECT item, COALESCE(chance, 0) AS demand_chance, COALESCE(size, 0) AS demand_size, COALESCE(chance * size, 0) AS monthly_forecast,
+       12 * COALESCE(chance * size, 0) / 246 * 31.5 AS rop
+FROM smooth WHERE t = 60"""
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of both exact models when each of the 25 months up to the holdout year is the last that they see."""
+    last = CALENDAR.n_months - CALENDAR.test_months
+    return FC.rolling_backtest(_fpanel(spark, data_dir), last - ORIGINS + 1, last, CALENDAR, **HW_WEIGHTS)
+
+
+ROLLING_ORIGIN_BACKTEST_SQL = with_ctes(
+    *_BASE, _hw_cte(48),
+    """
+seen AS (
+    SELECT s.item, o.n, COUNT(*) AS k, SUM(i) AS st, SUM(i * i) AS stt, SUM(y[i + 1]) AS sy, SUM(i * y[i + 1]) AS sty
+    FROM hw_series s JOIN (SELECT CAST(unnest(range(24, 49)) AS DOUBLE) AS n) o ON true JOIN (SELECT CAST(unnest(range(0, 48)) AS INTEGER) AS i) m ON i < n
+    GROUP BY s.item, o.n
+),
+slopes AS (SELECT *, (k * sty - st * sy) / (k * stt - st * st) AS b FROM seen),
+forecasts AS (
+    SELECT item, 'linear_trend' AS model, CAST(n AS INTEGER) AS n, h, (sy - b * st) / k + b * (n + h - 1) AS f
+    FROM slopes JOIN (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS h) hs ON true
+    UNION ALL
+    SELECT item, 'holt_winters', t, h, l + h * b + s[((t + h - 1) % 12) + 1]
+    FROM hw JOIN (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS h) hs ON true WHERE t >= 24
+)""",
+    recursive=True,
+) + """
+SELECT f.item, f.model, CAST(DATE '2019-01-01' + INTERVAL (f.n - 1) MONTH AS DATE) AS origin,
+       AVG(abs(s.y[f.n + f.h] - f.f)) AS mad, AVG(pow(s.y[f.n + f.h] - f.f, 2)) AS mse, AVG(s.y[f.n + f.h] - f.f) AS bias
+FROM forecasts f JOIN hw_series s ON f.item = s.item GROUP BY f.item, f.model, f.n"""

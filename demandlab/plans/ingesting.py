@@ -68,6 +68,8 @@ def unreadable_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNREADABLE_REPORTS_SQL = "WITH" + _HEADERS_CTE + "\nSELECT file_id, file_name, reason FROM layout WHERE reason IS NOT NULL"
 
+_NUMBER = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
 _CANDIDATES_CTE = """
 picked AS (
     SELECT c.file_id, c.row_idx,
@@ -87,9 +89,9 @@ typed AS (
                              THEN CAST(DATE '1899-12-30' + TRY_CAST(d_txt AS INTEGER) AS DATE) END)
            END AS sale_date,
            item_desc, pack_text,
-           TRY_CAST(replace(c_txt, ',', '') AS DOUBLE) AS n_case,
-           TRY_CAST(replace(p_txt, ',', '') AS DOUBLE) AS n_piece,
-           TRY_CAST(replace(a_txt, ',', '') AS DECIMAL(18, 2)) AS amount
+           CASE WHEN regexp_full_match(replace(c_txt, ',', ''), '{number}') THEN TRY_CAST(replace(c_txt, ',', '') AS DOUBLE) END AS n_case,
+           CASE WHEN regexp_full_match(replace(p_txt, ',', ''), '{number}') THEN TRY_CAST(replace(p_txt, ',', '') AS DOUBLE) END AS n_piece,
+           CASE WHEN regexp_full_match(replace(a_txt, ',', ''), '{number}') THEN TRY_CAST(replace(a_txt, ',', '') AS DECIMAL(18, 2)) END AS amount
     FROM picked WHERE d_txt IS NOT NULL AND a_txt IS NOT NULL
 ),
 candidates AS (
@@ -97,7 +99,7 @@ candidates AS (
            (sale_date IS NOT NULL AND (c_txt IS NULL OR n_case IS NOT NULL)
             AND (p_txt IS NULL OR n_piece IS NOT NULL) AND amount IS NOT NULL) AS valid
     FROM typed
-)"""
+)""".replace("{number}", _NUMBER)
 
 
 def extract_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,19 @@ EXTRACT_REPORT_ROWS_SQL = (
 )
 
 
+def ingest_workbook_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, typed sales lines with item ids from the latest upload of every workbook file.
+
+    Writes ``clean_sales``, ``item_dictionary`` and ``quarantine`` (damaged and unreadable files, and rows with
+    bad cells, each with a reason) under ``out_dir``, by default a new folder in the shared checkpoint folder,
+    and returns the first.
+    """
+    out_dir = out_dir or scratch_path(spark, "workbooks")
+    src = inputs(spark, data_dir)
+    IG.write_outputs(IG.ingest_workbooks(src.table("report_workbooks"), src.aliases), out_dir)
+    return spark.read.parquet(f"{out_dir}/clean_sales")
+
+
 def latest_report_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload that replaces all earlier ones per file name, with the upload count."""
     _, files, _ = _sources(spark, data_dir)
@@ -173,3 +188,36 @@ SELECT k.file_id, k.row_idx, k.sale_date, k.item_desc, k.pcs_per_case, k.n_case,
        COALESCE(k.n_piece, k.pcs_per_case * k.n_case) AS n_piece, k.amount, d.item
 FROM kept k LEFT JOIN dict d ON k.item_desc IS NOT DISTINCT FROM d.item_desc"""
 )
+
+
+def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ingested report's own total beside the sum of the lines that ingestion kept of it."""
+    _, files, cells = _sources(spark, data_dir)
+    return IG.reconcile_totals(files, cells)
+
+
+RECONCILE_REPORT_TOTALS_SQL = (
+    "WITH"
+    + _HEADERS_CTE
+    + ","
+    + _CANDIDATES_CTE
+    + ","
+    + _LATEST_CTE
+    + """,
+ingested AS (
+    SELECT file_id, SUM(amount) AS total FROM candidates
+    WHERE valid AND COALESCE(regexp_matches(pack_text, '[0-9]'), false) GROUP BY file_id
+),
+total_rows AS (
+    SELECT file_id, arg_max(COALESCE(a_txt, 'none'), row_idx) AS a_txt FROM picked WHERE item_desc = 'TOTAL' GROUP BY file_id
+),
+stated AS (
+    SELECT file_id, CASE WHEN regexp_full_match(replace(a_txt, ',', ''), '{number}')
+                         THEN TRY_CAST(replace(a_txt, ',', '') AS DECIMAL(18, 2)) END AS total FROM total_rows
+)
+SELECT l.file_id, l.file_name, f.branch, s.total AS stated_total,
+       CAST(COALESCE(i.total, 0) AS DECIMAL(28, 2)) AS ingested_total,
+       CAST(s.total - COALESCE(i.total, 0) AS DECIMAL(28, 2)) AS difference
+FROM latest l JOIN layout y ON l.file_id = y.file_id AND y.reason IS NULL JOIN report_files f ON l.file_id = f.file_id
+LEFT JOIN stated s ON l.file_id = s.file_id LEFT JOIN ingested i ON l.file_id = i.file_id""".replace("{number}", _NUMBER)
+)

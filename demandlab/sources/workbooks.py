@@ -37,7 +37,7 @@ TIME_FORMAT_IDS = {18, 19, 20, 21, 22, 45, 46, 47}
 EPOCH_1900 = dt.datetime(1899, 12, 30)
 EPOCH_1904 = dt.datetime(1904, 1, 1)
 
-SHEET_ROWS = "file string, row_idx int, cells array<string>, problem string"
+SHEET_ROWS = "file string, row_idx int, cells array<string>, problem string, date1904 boolean"
 # What decoding a damaged, encrypted or incomplete file raises.
 DAMAGED = (
     zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, EOFError, LookupError, ValueError, TypeError,
@@ -56,7 +56,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{MAIN}t"))
+    """Plain or partly formatted text; phonetic hints above it are no part of it."""
+    runs = [part.find(f"{MAIN}t") if part.tag == f"{MAIN}r" else part for part in el if part.tag in (f"{MAIN}t", f"{MAIN}r")]
+    return "".join(t.text or "" for t in runs if t is not None)
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -112,8 +114,8 @@ def _serial_text(value: str, date1904: bool, with_time: bool) -> str:
     return when.strftime("%Y-%m-%d")
 
 
-def decode_sheet(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first sheet, one list per sheet row from row 0 to the last row."""
+def decode_sheet(content: bytes) -> tuple[list[list[str | None]], bool]:
+    """Cell texts of the first sheet, one list per sheet row from row 0 to the last row, and whether days count from 1904."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(zf)
     dates = _date_styles(zf)
@@ -144,6 +146,8 @@ def decode_sheet(content: bytes) -> list[list[str | None]]:
                 value = "TRUE" if v.text.strip() == "1" else "FALSE"
             elif kind in ("str", "e"):
                 value = v.text
+            elif kind == "d":
+                value = v.text.replace("T", " ")
             elif int(c.get("s", "0")) in dates:
                 value = _serial_text(v.text, date1904, dates[int(c.get("s", "0"))])
             else:
@@ -156,30 +160,31 @@ def decode_sheet(content: bytes) -> list[list[str | None]]:
         cells = rows.get(r, {})
         width = max(cells) + 1 if cells else 1
         out.append([cells.get(i) for i in range(width)])
-    return out
+    return out, date1904
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                rows = decode_sheet(bytes(content))
+                rows, date1904 = decode_sheet(bytes(content))
             except DAMAGED as error:
                 problem = f"{type(error).__name__}: {error}"
-                yield pd.DataFrame({"file": [path], "row_idx": [None], "cells": [None], "problem": [problem]})
+                yield pd.DataFrame({"file": [path], "row_idx": [None], "cells": [None], "problem": [problem], "date1904": [None]})
             else:
-                yield pd.DataFrame({"file": path, "row_idx": range(len(rows)), "cells": rows, "problem": None})
+                yield pd.DataFrame({"file": path, "row_idx": range(len(rows)), "cells": rows, "problem": None, "date1904": date1904})
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """``(file, row_idx, cells, problem)`` for the first sheet of every workbook given as ``(path, content)``.
+    """``(file, row_idx, cells, problem, date1904)`` for the first sheet of every workbook given as ``(path, content)``.
 
     ``problem`` is null for decoded rows; a file that cannot be decoded has one row with nothing else.
+    Date cells are written as dates; ``date1904`` says how to read days that the file stores as plain numbers.
     """
     ship_code_by_value()
     return workbooks.select("path", "content").mapInPandas(_decode_batches, SHEET_ROWS)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """``(file, row_idx, cells, problem)`` for the first sheet of every workbook under ``folder``."""
+    """``(file, row_idx, cells, problem, date1904)`` for the first sheet of every workbook under ``folder``."""
     return decode_workbooks(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
