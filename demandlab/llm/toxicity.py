@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -91,12 +91,15 @@ def toxicity_features(documents: DataFrame, lexicon: frozenset[str] = INSULTS) -
     """``(doc_id, _id, _text_hash, features)`` for every document, in the order of ``FEATURES``; a null text counts as empty."""
     ship_code_by_value()
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = ["doc_id", "_id", "_text_hash"]
         for batch in batches:
-            yield batch[["doc_id", "_id", "_text_hash"]].assign(features=[features(t or "", lexicon) for t in batch["text"]])
+            # One text at a time becomes a Python object.
+            found = pa.array([features(text.as_py() or "", lexicon) for text in batch["text"]], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch[key] for key in keys), found], [*keys, "features"])
 
     keyed = with_row_key(documents.select("doc_id", "text"))
-    return keyed.mapInPandas(extract, "doc_id long, _id long, _text_hash long, features array<double>")
+    return keyed.mapInArrow(extract, "doc_id long, _id long, _text_hash long, features array<double>")
 
 
 class ToxicityModel:
