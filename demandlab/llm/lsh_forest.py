@@ -7,7 +7,7 @@ has to be adapts to the region: where few documents begin alike all of them are
 region only those that agree further.  Sorting also spreads a region of any size over many tasks.
 
 Candidates are confirmed on their full shingle sets.  Documents that earlier links already connect are not
-compared again, so a large group of copies costs about one comparison for each member.
+compared again, so a large group of copies costs a few comparisons for each member.
 
 At a similarity of 0.8 two documents share the least prefix in a tree with probability 0.41, and in none of
 24 trees with probability 0.000003.
@@ -35,7 +35,8 @@ TREES = 24
 PREFIX = 4
 # A tree goes on with the prefix of the tree this far on.
 NEXT_TREE = 7
-NEIGHBOURS = 32
+# How many trees are searched, and how far on each side, one pass after the other.
+PASSES = ((4, 1), (TREES, 1), (TREES, 32))
 BLOCK_ROWS = 4096
 # One bit of every minimum makes a sketch of 96 bits.  Pairs that differ in more of them than this are dropped
 # unseen: at a similarity of 0.8 that is more than five standard deviations above the mean of 10.
@@ -166,12 +167,14 @@ def forest_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int
         texts.join(rows, ["_id", "_text_hash"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(shingle), "node long, shingles array<long>")
     )
 
-    # First each document and the one most like it beside it; then only pairs that are not connected yet.
-    beside = materialize(forest_neighbours(forest, None, 1, percent))
-    best = [beside.groupBy(k).agg(F.min_by(F.struct("a", "b"), F.struct("different", "a", "b")).alias("p")).select("p.*") for k in "ab"]
-    links = _confirmed(best[0].union(best[1]).distinct(), sets, percent)
-    apart = forest_neighbours(forest, components(links), NEIGHBOURS, percent)
-    families = components(links.union(_confirmed(apart, sets, percent)))
+    # Direct neighbours in a few trees connect most of a group, those in all trees most of the rest.  Further
+    # neighbours are compared only where this has not connected them yet.
+    links, families = None, None
+    for trees, neighbours in PASSES:
+        near = forest_neighbours(forest.where(F.col("tree") < trees), families, neighbours, percent)
+        found = _confirmed(near, sets, percent)
+        links = found if links is None else links.union(found)
+        families = components(links)
 
     labelled = described.select("doc_id", "n_shingles", "node").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     named = labelled.where(F.col("family").isNotNull()).groupBy("family").agg(F.min("doc_id").alias("_least"))
