@@ -115,3 +115,19 @@ def choose_forecasts(forecasts: dict[str, DataFrame], best: DataFrame) -> DataFr
         part = rows.select("item", "month", F.lit(model).alias("model"), "forecast")
         out = part if out is None else out.unionByName(part)
     return out.join(best, ["item", "model"]).select("item", "month", "model", "forecast")
+
+
+def forecast_alerts(ranges: DataFrame, totals: DataFrame, slack: float = 0.5) -> DataFrame:
+    """``(item, month, kind, actual, forecast, lo, hi)``: months so far whose demand left its range by more than ``slack``.
+
+    ``totals`` ``(item, month, demand)`` tell how far sales go: its latest month over all items counts as complete.
+    An item without a row in a month that is over sold nothing, so items that stopped selling are listed too.
+    """
+    latest = totals.agg(F.max("month")).first()[0]
+    so_far = ranges.where(F.col("month") <= F.lit(latest).cast("date"))
+    seen = so_far.join(totals.select("item", "month", "demand"), ["item", "month"], "left")
+    actual = F.coalesce(F.col("demand"), F.lit(0.0))
+    kind = F.when(actual < F.col("lo") - slack, "below").when(actual > F.col("hi") + slack, "above")
+    return seen.select("item", "month", kind.alias("kind"), actual.alias("actual"), "forecast", "lo", "hi").where(
+        F.col("kind").isNotNull()
+    )

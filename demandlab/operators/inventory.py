@@ -127,3 +127,52 @@ def service_level_plan(annual: DataFrame, backtest: DataFrame, service_level: fl
         "item", daily.alias("daily_demand"), "error_std", stock.alias("safety_stock"),
         (daily.cast("double") * F.lit(policy.lead_days) + stock).alias("rop"),
     )
+
+
+def simulate_plan(plan: DataFrame, daily: DataFrame, start: dt.date, days: int, arrival_days: int = 45) -> DataFrame:
+    """Replay ``days`` days of demand per item under its order quantity and reorder point.
+
+    ``plan`` holds ``(item, eoq, rop)``, ``daily`` ``(item, day, demand)`` with at most one row per item and day.
+    Stock starts at the reorder point plus one order.  Every day due orders arrive, then demand leaves stock: what
+    stock can't cover is lost, and returns add to it.  If stock and open orders are then at most the reorder point,
+    one order is placed, which arrives ``arrival_days`` calendar days later.  Items without a positive order quantity
+    are left out.
+    """
+    plan = plan.where(F.col("eoq") > 0).select("item", F.ceil("eoq").cast("long").alias("order_size"), "rop")
+    calendar = plan.select("item", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("t"), F.lit(0.0).alias("demand"))
+    sold = daily.select("item", F.date_diff("day", F.lit(start)).alias("t"), "demand").where(F.col("t").between(0, days - 1))
+    series = (
+        calendar.unionByName(sold)
+        .groupBy("item", "t")
+        .agg(F.sum("demand").alias("demand"))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("t", "demand"))).alias("_days"))
+    )
+    size = F.col("order_size").cast("double")
+    begin = F.struct(
+        (F.col("rop") + size).alias("stock"), F.array().cast("array<int>").alias("placed"),
+        F.lit(0).alias("stockout_days"), F.lit(0.0).alias("lost"), F.lit(0.0).alias("asked"),
+    )
+
+    def next_day(state: Column, day: Column) -> Column:
+        due = day["t"] - F.lit(arrival_days)
+        left = state["stock"] + F.when(F.array_contains(state["placed"], due), size).otherwise(0.0) - day["demand"]
+        stock = F.greatest(left, F.lit(0.0))
+        under_way = F.size(F.filter(state["placed"], lambda t: t > due)) * size
+        return F.struct(
+            stock.alias("stock"),
+            F.when(stock + under_way <= F.col("rop"), F.array_append(state["placed"], day["t"])).otherwise(state["placed"]).alias("placed"),
+            (state["stockout_days"] + (left < 0).cast("int")).alias("stockout_days"),
+            (state["lost"] + F.greatest(-left, F.lit(0.0))).alias("lost"),
+            (state["asked"] + F.greatest(day["demand"], F.lit(0.0))).alias("asked"),
+        )
+
+    def outcome(state: Column) -> Column:
+        return F.struct(
+            F.size(state["placed"]).alias("orders"), state["stockout_days"].alias("stockout_days"),
+            state["lost"].alias("lost_units"), (F.lit(1.0) - F.try_divide(state["lost"], state["asked"])).alias("fill_rate"),
+        )
+
+    # One array element, exploded, so that the replay runs once however many columns are read from it.
+    replay = F.explode(F.array(F.aggregate("_days", begin, next_day, outcome))).alias("_r")
+    return plan.join(series, "item").select("item", "order_size", "rop", replay).select("item", "order_size", "rop", "_r.*")

@@ -139,8 +139,13 @@ def totals_from_lines(lines: DataFrame, aliases: DataFrame) -> tuple[DataFrame,
 def panel_from_lines(lines: DataFrame, aliases: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> tuple[DataFrame, DataFrame]:
     """``(panel, dictionary)`` from exported lines; equals ``monthly_panel(*clean_lines(lines, aliases))``."""
     totals, dictionary = totals_from_lines(lines, aliases)
+    return panel_from_totals(totals, dictionary, cal), dictionary
+
+
+def panel_from_totals(totals: DataFrame, dictionary: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Dense panel of every dictionary item from monthly totals of any months."""
     in_window = totals.where((F.col("month") >= F.lit(cal.start)) & (F.col("month") <= F.lit(cal.end)))
-    return densify(month_spine(dictionary, cal), in_window), dictionary
+    return densify(month_spine(dictionary, cal), in_window)
 
 
 def panel_dimensions(panel: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from demandlab.operators import describe as D
 from demandlab.operators import evaluate as E
 from demandlab.operators import forecast as FC
 from demandlab.operators import inventory as INV
+from demandlab.operators import panel as P
+from demandlab.operators.clean import encode_items
 from demandlab.plans.common import CALENDAR, inputs
 from demandlab.plans.sql_fragments import DICTIONARY, FORECAST_PANEL, KEPT_LINES, PANEL, rnd as sql_rnd, with_ctes
 from demandlab.session import materialize
@@ -458,6 +460,28 @@ FROM hw_ahead f JOIN (
 ) w ON f.item = w.item AND month(f.month) = w.h"""
 
 
+def forecast_alerts(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Items and months of the forecast year whose sales so far left their forecast range."""
+    src = inputs(spark, data_dir)
+    totals, dictionary = P.totals_from_lines(src.lines, src.aliases)
+    totals = materialize(totals)
+    fpanel = materialize(P.forecast_items(P.panel_from_totals(totals, dictionary, CALENDAR), dictionary, src.exclusions))
+    ranges = FC.forecast_ranges(fpanel, fixed_ahead_forecast(fpanel), CALENDAR, **HW_WEIGHTS, level=level)
+    return E.forecast_alerts(ranges, totals)
+
+
+FORECAST_ALERTS_SQL = "WITH ranges AS (" + FORECAST_RANGES_SQL + "\n), " + with_ctes(KEPT_LINES, DICTIONARY).removeprefix("WITH ") + """,
+sales AS (
+    SELECT item, CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(COALESCE(SUM(n_piece), 0) AS DOUBLE) AS demand
+    FROM clean GROUP BY 1, 2
+)
+SELECT r.item, r.month, CASE WHEN COALESCE(s.demand, 0) < r.lo THEN 'below' ELSE 'above' END AS kind,
+       COALESCE(s.demand, 0) AS actual, r.forecast, r.lo, r.hi
+FROM ranges r LEFT JOIN sales s ON r.item = s.item AND r.month = s.month
+WHERE r.month <= (SELECT MAX(month) FROM sales)
+  AND (COALESCE(s.demand, 0) < r.lo - 0.5 OR COALESCE(s.demand, 0) > r.hi + 0.5)"""
+
+
 def sparse_item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly forecast and reorder point of the items that the yearly forecast leaves out as mostly without demand."""
     panel = materialize(inputs(spark, data_dir).panel()[0])
@@ -517,3 +541,59 @@ forecasts AS (
 SELECT f.item, f.model, CAST(DATE '2019-01-01' + INTERVAL (f.n - 1) MONTH AS DATE) AS origin,
        AVG(abs(s.y[f.n + f.h] - f.f)) AS mad, AVG(pow(s.y[f.n + f.h] - f.f, 2)) AS mse, AVG(s.y[f.n + f.h] - f.f) AS bias
 FROM forecasts f JOIN hw_series s ON f.item = s.item GROUP BY f.item, f.model, f.n"""
+
+
+def replenishment_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-outs, lost sales and fill rate per item had the holdout year been run by its order plan.
+
+    The plan knows only what was known before that year: the holdout forecast and earlier prices.
+    """
+    src = inputs(spark, data_dir)
+    panel, dictionary = src.panel()
+    fpanel = materialize(P.forecast_items(panel, dictionary, src.exclusions))
+    forecast = _hw_holdout(fpanel).withColumn("forecast_units", round_half_even_long("forecast"))
+    prices = INV.latest_unit_price(fpanel.where(F.col("month") < F.lit(CALENDAR.split)))
+    plan = INV.replenishment_plan(INV.annual_demand(forecast), prices).where(F.col("annual_demand") > 0)
+    year = src.kept().where((F.col("sale_date") >= F.lit(CALENDAR.split)) & (F.col("sale_date") < F.lit(CALENDAR.ahead_start)))
+    sold = year.groupBy("item_desc", F.col("sale_date").alias("day")).agg(F.coalesce(F.sum("n_piece"), F.lit(0.0)).alias("demand"))
+    days = (CALENDAR.ahead_start - CALENDAR.split).days
+    planned = materialize(plan.select("item", "eoq", "rop"))
+    daily = encode_items(sold, dictionary).join(planned.select("item"), "item", "left_semi")
+    return INV.simulate_plan(planned, daily, CALENDAR.split, days)
+
+
+REPLENISHMENT_SIMULATION_SQL = with_ctes(
+    *_BASE, _hw_cte(48), _HW_HOLDOUT_CTE,
+    """
+planned AS (
+    SELECT item, CAST(ceil(eoq) AS BIGINT) AS order_size, rop FROM (
+        SELECT d.item, round_even(sqrt(2.0 * d.units * round_even(d.units * p.price * 0.05, 0) / (p.price * 0.3)) * 100, 0) / 100 AS eoq,
+               round_even(d.units / 246.0, 0) * 31.5 AS rop
+        FROM (SELECT item, CAST(SUM(round_even(forecast, 0)) AS DOUBLE) AS units FROM hw_hold GROUP BY item) d
+        JOIN (SELECT item, arg_max(CAST(amount AS DOUBLE) / demand, month) AS price FROM fpanel
+              WHERE demand <> 0 AND month < DATE '2023-01-01' GROUP BY item) p ON d.item = p.item
+        WHERE d.units > 0 AND p.price <> 0) WHERE eoq > 0
+),
+sold AS (
+    SELECT item, CAST(sale_date - DATE '2023-01-01' AS INTEGER) AS t, COALESCE(SUM(n_piece), 0) AS demand
+    FROM clean WHERE year(sale_date) = 2023 GROUP BY 1, 2
+),
+days AS (
+    SELECT p.item, list(COALESCE(s.demand, 0.0) ORDER BY c.t) AS d
+    FROM planned p JOIN (SELECT CAST(unnest(range(0, 365)) AS INTEGER) AS t) c ON true LEFT JOIN sold s ON s.item = p.item AND s.t = c.t
+    GROUP BY p.item
+),
+replay AS (
+    SELECT p.item, order_size, rop, d, 0 AS t, rop + order_size AS stock, CAST([] AS INTEGER[]) AS placed, 0 AS outs, 0.0::DOUBLE AS lost
+    FROM planned p JOIN days ON p.item = days.item
+    UNION ALL
+    SELECT item, order_size, rop, d, t + 1, greatest(rest, 0),
+           CASE WHEN greatest(rest, 0) + order_size * len(list_filter(placed, lambda x: x > t - 45)) <= rop THEN list_append(placed, t) ELSE placed END,
+           outs + CASE WHEN rest < 0 THEN 1 ELSE 0 END, lost + greatest(-rest, 0)
+    FROM (SELECT *, stock + CASE WHEN list_contains(placed, t - 45) THEN order_size ELSE 0 END - d[t + 1] AS rest FROM replay WHERE t < 365)
+)""",
+    recursive=True,
+) + """
+SELECT item, order_size, rop, CAST(len(placed) AS INTEGER) AS orders, outs AS stockout_days, lost AS lost_units,
+       1 - lost / NULLIF(list_sum(list_transform(d, lambda x: greatest(x, 0))), 0) AS fill_rate
+FROM replay WHERE t = 365"""

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: line upserts, running monthly totals and incremental report ingest.
+"""Structured Streaming jobs: line upserts, running monthly totals, the demand panel and incremental report ingest.
 
 Every stream writes each micro-batch to its own folder named after the batch id
 (``batch=<id>``), overwriting that folder, so a batch that is replayed after a
@@ -10,6 +10,7 @@ batches written after it, so reads do not grow with the age of the stream.
 """
 
 from demandlab.streaming.common import batch_folder, compact, read_batches, read_folded, run_available
+from demandlab.streaming.demand_panel import compact_demand_panel, demand_panel_table, start_demand_panel
 from demandlab.streaming.line_upsert import compact_line_table, current_line_table, start_line_upsert
 from demandlab.streaming.monthly_totals import compact_monthly_totals, monthly_totals_table, start_monthly_totals
 from demandlab.streaming.report_ingest import (
@@ -32,6 +33,9 @@ __all__ = [
     "current_line_table",
     "start_monthly_totals",
     "monthly_totals_table",
+    "start_demand_panel",
+    "demand_panel_table",
+    "compact_demand_panel",
     "start_report_ingest",
     "ingest_late_cells",
     "report_rows_table",

@@ -105,3 +105,18 @@ def test_line_order_key_orders_like_its_columns(spark):
     df = spark.createDataFrame(rows, "line_id long, t string").selectExpr("line_id", "CAST(t AS TIMESTAMP_NTZ) AS loaded_at")
     got = [tuple(r) for r in df.orderBy(C.line_order_key()).collect()]
     assert got == [tuple(r) for r in df.orderBy("line_id", "loaded_at").collect()]
+
+
+def test_order_plan_replay_by_hand(spark):
+    """Stock 10 + 5 lasts two days; the order of day 0 arrives on day 2, after one day of lost sales."""
+    import datetime as dt
+
+    from demandlab.operators.inventory import simulate_plan
+
+    start = dt.date(2023, 1, 1)
+    plan = spark.createDataFrame([("a", 4.2, 10.0), ("b", None, 1.0), ("c", 3.0, 2.0)], "item string, eoq double, rop double")
+    sold = [("a", start, 9.0), ("a", dt.date(2023, 1, 2), 8.0), ("a", dt.date(2023, 1, 3), -1.0), ("a", dt.date(2022, 12, 31), 50.0)]
+    daily = spark.createDataFrame(sold, "item string, day date, demand double")
+    got = {r.item: tuple(r)[1:] for r in simulate_plan(plan, daily, start, 4, arrival_days=2).collect()}
+    # Day 0: 15 - 9 = 6, order. Day 1: 2 lost, order. Day 2: 5 arrive, 1 returned, 6 + 5 under way. Day 3: 11, none.
+    assert got == {"a": (5, 10.0, 2, 1, 2.0, 1 - 2 / 17), "c": (3, 2.0, 0, 0, 0.0, None)}
