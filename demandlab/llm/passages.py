@@ -1,11 +1,11 @@
 """Removing passages that occur more than once anywhere in a corpus.
 
 A passage is repeated when a window of ``window`` words starts with the same words at another
-place, in the same document or another.  Windows are found by levels.  The first level hashes
-runs of half the length, and of those only the least in every window; where such a run is
-unique, no window around it can repeat.  Windows around repeated runs alone are extended to
-twice the length and counted.  Most of a corpus ends at the first level, so few windows are
-shuffled.
+place, in the same document or another.  Windows are found by levels.  The first level counts
+short runs of words, and of those only the least in every window; where such a run is unique,
+no window around it can repeat.  Windows around repeated runs alone go on to runs of twice the
+length, until none are left or the runs are whole windows.  Most of a corpus ends at the first
+level, so few windows are shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from demandlab.llm.words import Words, read_words
 from demandlab.session import materialize, ship_code_by_value
 
 WINDOW_WORDS = 35
+# The first level's runs have at least this many words: shorter ones repeat by chance everywhere.
+SHORTEST_RUN = 8
 _KEY = ["_id", "_text_hash"]
 
 
@@ -35,28 +37,51 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _least_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Half-length run hashes of a slice, and for each window the least hash among its runs.
+def run_lengths(window: int) -> list[int]:
+    """Lengths of the levels before whole windows, each at least half of the next; at least one."""
+    lengths = [(window + 1) // 2]
+    while (lengths[0] + 1) // 2 >= SHORTEST_RUN:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def _least_runs(words: Words, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``length`` words of a slice, and for each window the least hash among its runs.
 
     Windows that leave their text get 0, which no run has.
     """
-    half = (window + 1) // 2
-    runs = np.maximum(words.runs(half), np.uint64(1))
+    runs = np.maximum(words.runs(length), np.uint64(1))
     inside = words.within_text(window)
     if not len(inside):
         return runs, np.empty(0, np.uint64)
-    return runs, np.where(inside, _sliding(runs, window - half + 1, np.minimum), np.uint64(0))
+    return runs, np.where(inside, _sliding(runs, window - length + 1, np.minimum), np.uint64(0))
+
+
+def _with_survivors(batch: pa.RecordBatch, window: int, length: int) -> Iterator[tuple[Words, np.ndarray]]:
+    """Slices of texts with a mark at each window whose least run of ``length`` words is in the text's ``runs``."""
+    sizes = batch["runs"].value_lengths().to_numpy(zero_copy_only=False)
+    values = batch["runs"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    for words in read_words(batch["text"]):
+        own = values[upto[words.rows.start] : upto[words.rows.stop]]
+        yield words, np.isin(_least_runs(words, window, length)[1], own)
 
 
-def _half_runs(window: int):
+def _runs(window: int, length: int, before: int | None = None):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's least runs with the number of places (1, or 2 for more) they stand at."""
+        """Each text's least runs of ``length`` words with the number of places (1, or 2 for more) they stand at.
+
+        After a level of ``before`` words, only windows that it left count, and copies of the text are places too.
+        """
         for batch in batches:
-            for words in read_words(batch["text"]):
-                runs, least = _least_runs(words, window)
-                if not len(least):
+            slices = ((w, None) for w in read_words(batch["text"])) if before is None else _with_survivors(batch, window, before)
+            for words, left in slices:
+                runs, least = _least_runs(words, window, length)
+                if left is not None:
+                    least = np.where(left, least, np.uint64(0))
+                if not least.any():
                     continue
-                width = window - (window + 1) // 2 + 1
+                width = window - length + 1
                 edge = np.zeros(width - 1, np.uint64)
                 chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum)[: len(runs)] == runs)
                 text = np.searchsorted(words.first, chosen, "right") - 1
@@ -64,6 +89,8 @@ def _half_runs(window: int):
                 found["text"], found["run"] = text, runs[chosen]
                 found, places = np.unique(found, return_counts=True)
                 rows = pa.array(found["text"] + words.rows.start)
+                if before is not None:
+                    places = places * batch["copies"].take(rows).to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [batch["_id"].take(rows), batch["_text_hash"].take(rows), pa.array(found["run"].view(np.int64)),
                      pa.array(np.minimum(places, 2).astype(np.int32))],
@@ -73,18 +100,12 @@ def _half_runs(window: int):
     return emit
 
 
-def _windows(window: int):
+def _windows(window: int, before: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Both 64-bit hashes of every window whose least run is among the text's repeated ones."""
+        """Both 64-bit hashes of every window that the last level, of ``before`` words, left."""
         for batch in batches:
-            repeated = batch["runs"]
-            sizes = repeated.value_lengths().to_numpy(zero_copy_only=False)
-            values = repeated.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            for words in read_words(batch["text"]):
-                _, least = _least_runs(words, window)
-                own = values[upto[words.rows.start] : upto[words.rows.stop]]
-                at = np.flatnonzero(np.isin(least, own))
+            for words, left in _with_survivors(batch, window, before):
+                at = np.flatnonzero(left)
                 text = np.searchsorted(words.first, at, "right") - 1
                 rows = pa.array(text + words.rows.start)
                 yield pa.RecordBatch.from_arrays(
@@ -138,20 +159,26 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         raise ValueError("a window has at least two words")
     ship_code_by_value()
     texts = with_row_key(documents.select("doc_id", "text")).select("doc_id", *_KEY, F.coalesce("text", F.lit("")).alias("text"))
-    ids = texts.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("rows"))
-    alike = ids.groupBy("_text_hash").agg(F.min("_id").alias("_first_id"), F.sum("rows").alias("copies"))
+    # Texts are told apart by 128 bits: at 64, two of some billions of texts would pass for copies.
+    ids = texts.withColumn("_second_hash", F.xxhash64(F.lit(1), "text")).groupBy(*_KEY, "_second_hash").agg(F.count(F.lit(1)).alias("rows"))
+    alike = ids.groupBy("_text_hash", "_second_hash").agg(F.min("_id").alias("_first_id"), F.sum("rows").alias("copies"))
     copies = materialize(
-        ids.join(alike, "_text_hash").select(*_KEY, "copies", (F.col("_id") == F.col("_first_id")).alias("first"))
+        ids.join(alike, ["_text_hash", "_second_hash"]).select(*_KEY, "copies", (F.col("_id") == F.col("_first_id")).alias("first"))
     )
 
-    runs = texts.mapInArrow(_half_runs(window), "_id long, _text_hash long, run long, places int")
-    repeated = runs.groupBy("run").agg(F.sum("places").alias("n")).where(F.col("n") > 1).select("run")
-    candidates = runs.join(repeated, "run").groupBy(*_KEY).agg(F.collect_set("run").alias("runs"))
-    candidates = candidates.join(copies.where("first").drop("first"), _KEY)
+    # All joins take the same columns of ``texts``, so that one plan shuffles them once.
+    survivors, before = None, None
+    for length in run_lengths(window):
+        rows = texts if survivors is None else texts.join(survivors, _KEY)
+        runs = rows.mapInArrow(_runs(window, length, before), "_id long, _text_hash long, run long, places int")
+        if survivors is not None:
+            runs = materialize(runs)
+        repeated = runs.groupBy("run").agg(F.sum("places").alias("n")).where(F.col("n") > 1).select("run")
+        kept = runs.join(repeated, "run").groupBy(*_KEY).agg(F.collect_set("run").alias("runs"))
+        survivors, before = materialize(kept.join(copies.where("first").drop("first"), _KEY)), length
 
     schema = "_id long, _text_hash long, copies long, start int, h1 long, h2 long"
-    # Both joins take the same columns of ``texts``, so that its shuffle is made once and used twice.
-    windows = texts.join(candidates, _KEY).mapInArrow(_windows(window), schema)
+    windows = texts.join(survivors, _KEY).mapInArrow(_windows(window, before), schema)
     same = Window.partitionBy("h1", "h2")
     found = (
         windows.withColumn("_places", F.sum("copies").over(same))

@@ -15,8 +15,11 @@ REMOVED = "remove"
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of an absolute URL, without user, port and closing dots; null when there is none."""
-    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1))
+    """Lower-case host of an absolute URL, without user, port and closing dots; null when there is none.
+
+    A numeric address in brackets is a host with its brackets.
+    """
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#@]*\]|[^/?#:@\[]+)", 1))
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 
@@ -46,16 +49,20 @@ def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``captures`` needs ``url`` and ``fetched_on``; its other columns are kept, but for the
     three that are added.  Captures without a host or a fetch day are on no list.  Each
     host and day is looked up once, so a host with many captures costs one lookup a day.
+    Parents are looked up only at the depths that lists name: without a listed top-level
+    domain, the hosts under one never meet.
     """
     pages = captures.drop("host", "listed", "lists").withColumn("host", host_of(F.col("url")))
     labels = F.split("host", r"\.")
-    parents = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
+    intervals = validity_intervals(entries)
+    # Numbers of labels, a few at most: a domain name has no more than 127.
+    depths = [r[0] for r in intervals.select(F.size(F.split("domain", r"\."))).distinct().collect()]
+    listed_depths = F.filter(F.array(*[F.lit(d) for d in depths]).cast("array<int>"), lambda d: d <= F.size(labels))
+    parents = F.transform(listed_depths, lambda d: F.array_join(F.slice(labels, -d, d), "."))
     visits = pages.where(F.col("host").isNotNull() & F.col("fetched_on").isNotNull()).select("host", "fetched_on").distinct()
     hits = (
         visits.select("host", "fetched_on", F.explode(parents).alias("domain"))
-        .join(validity_intervals(entries), "domain")
+        .join(intervals, "domain")
         .where((F.col("fetched_on") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_on") < F.col("valid_to"))))
         .groupBy("host", "fetched_on")
         .agg(F.sort_array(F.collect_set("list_name")).alias("lists"))

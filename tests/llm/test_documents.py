@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandlab.llm.mixing import mix_documents, plan_mix, source_targets
 from demandlab.llm.near_duplicates import jaccard_components
-from demandlab.llm.passages import remove_repeated_passages
+from demandlab.llm.passages import remove_repeated_passages, run_lengths
 from demandlab.llm.sharding import jump_shard, shard_documents
 from demandlab.llm.sketches import containment, distinct_shingles, merge_sketches, resemblance, sketch
 
@@ -47,8 +47,9 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def test_repeated_passages_are_removed(documents):
-    rows, size, places = made_up_rows(), 35, {}
+@pytest.mark.parametrize("size", [2, 9, 35, 70])
+def test_repeated_passages_are_removed(documents, size):
+    rows, places = made_up_rows(), {}
     for row in rows:
         w = tokens(row[1])
         for i in range(len(w) - size + 1):
@@ -61,7 +62,11 @@ def test_repeated_passages_are_removed(documents):
                 gone.update(range(i, i + size))
         kept = b" ".join(x for i, x in enumerate(w) if i not in gone).decode()
         expect.append((row[0], len(w), len(gone), kept))
-    assert sorted(map(tuple, remove_repeated_passages(documents).collect())) == sorted(expect)
+    assert sorted(map(tuple, remove_repeated_passages(documents, size).collect())) == sorted(expect)
+
+
+def test_passage_levels_double_up_to_the_window():
+    assert [run_lengths(n) for n in (2, 15, 35, 70)] == [[1], [8], [9, 18], [9, 18, 35]]
 
 
 def test_components_equal_all_pairs(documents):

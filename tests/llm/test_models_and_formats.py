@@ -193,3 +193,21 @@ def test_toxicity_on_held_out_documents(spark):
 def test_texts_without_words_are_scored(spark, text):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert score_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int")).first().predicted == 0
+
+
+def test_numeric_hosts_and_listed_depths(spark):
+    """Hosts in brackets keep their address; parents count at every depth that a list names, a top-level domain too."""
+    day = dt.date(2024, 1, 2)
+    entries = spark.createDataFrame(
+        [("a", d, "add", dt.date(2024, 1, 1)) for d in ("[2001:db8::1]", "zip", "x.y.example")],
+        "list_name string, domain string, action string, listed_on date",
+    )
+    urls = {
+        "http://[2001:DB8::1]:80/": True, "http://u@[2001:db8::2]/": False, "http://zip/": True, "http://q.r.s.zip/": True,
+        "http://w.x.y.example/": True, "http://y.example/": False, "http://x.y.example.com/": False, "http://[broken/": False,
+    }
+    captures = spark.createDataFrame([(u, day) for u in urls], "url string, fetched_on date")
+    got = {r.url: (r.host, r.listed) for r in check_captures(captures, entries).collect()}
+    assert {u: listed for u, (_, listed) in got.items()} == urls
+    assert got["http://[2001:DB8::1]:80/"][0] == "[2001:db8::1]"
+    assert check_captures(captures, entries.limit(0)).where("listed").count() == 0
