@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from demandlab.session import ship_code_by_value
 
-QUERY_BLOCK = 1024
+# Vectors in a block.  Each side is copied once for each block of the other, so large blocks save copies.
+QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 8192
+# Queries multiplied at a time, which bounds the memory of a tile's products.
+QUERY_SLICE = 512
 
 
 def usable(vector: Column) -> Column:
@@ -66,15 +69,17 @@ def _tile_search(k: int):
                     rows = batch[side][tile].values
                     ids.append(rows.field("id").to_numpy())
                     vectors.append(rows.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(rows), -1))
-                own = ids[0][:, None] == ids[1][None, :]
-                pairs = _survivors(*vectors, own, k)
-                scores = (vectors[0][pairs[:, 0]] * vectors[1][pairs[:, 1]]).sum(axis=1)
-                for query, score, found in zip(ids[0][pairs[:, 0]].tolist(), scores.tolist(), ids[1][pairs[:, 1]].tolist()):
-                    heap = best.setdefault(query, [])
-                    if len(heap) < k:
-                        heapq.heappush(heap, (score, -found))
-                    elif heap[0] < (score, -found):
-                        heapq.heapreplace(heap, (score, -found))
+                for first in range(0, len(ids[0]), QUERY_SLICE):
+                    query_ids, queries = (side[0][first : first + QUERY_SLICE] for side in (ids, vectors))
+                    own = query_ids[:, None] == ids[1][None, :]
+                    pairs = _survivors(queries, vectors[1], own, k)
+                    scores = (queries[pairs[:, 0]] * vectors[1][pairs[:, 1]]).sum(axis=1)
+                    for query, score, found in zip(query_ids[pairs[:, 0]].tolist(), scores.tolist(), ids[1][pairs[:, 1]].tolist()):
+                        heap = best.setdefault(query, [])
+                        if len(heap) < k:
+                            heapq.heappush(heap, (score, -found))
+                        elif heap[0] < (score, -found):
+                            heapq.heapreplace(heap, (score, -found))
         rows = [(query, -found, score) for query, heap in best.items() for score, found in heap]
         columns = zip(*rows) if rows else ([], [], [])
         yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from demandlab.llm import encoding
+from demandlab.llm import encoding, neighbours
 from demandlab.llm.encoding import SPLIT, ByteBPE
 from demandlab.llm.neighbours import nearest_neighbours
 from demandlab.llm.pseudonyms import permute_number, pseudonymize
@@ -153,7 +153,10 @@ def test_encoding_in_parts_equals_encoding_at_once(monkeypatch):
     assert encoding.encode_batch(tokenizer, texts[:2]).to_pylist() == [[], []]
 
 
-def test_neighbours_equal_brute_force(spark):
+def test_neighbours_equal_brute_force(spark, monkeypatch):
+    # Blocks and slices small enough for several of each.
+    for size, rows in {"QUERY_BLOCK": 20, "CANDIDATE_BLOCK": 70, "QUERY_SLICE": 7}.items():
+        monkeypatch.setattr(neighbours, size, rows)
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
     vectors[7] = vectors[9] = vectors[8]
