@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.llm.columns import with_row_key
-from demandlab.llm.near_duplicates import components, shingle_sets
+from demandlab.llm.near_duplicates import class_counts, components, shingle_sets
 from demandlab.llm.words import mix, read_words
 from demandlab.operators.ordering import global_order
 from demandlab.session import materialize, ship_code_by_value
@@ -41,6 +41,9 @@ BLOCK_ROWS = 4096
 # One bit of every minimum makes a sketch of 96 bits.  Pairs that differ in more of them than this are dropped
 # unseen: at a similarity of 0.8 that is more than five standard deviations above the mean of 10.
 MOST_DIFFERENT = 25
+# Shingles are dealt into this many classes.  Two sets differ in at least as many shingles as there are
+# classes where one has an odd number and the other an even one, so pairs beyond the threshold go for certain.
+CLASSES = 256
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _describe(shingle: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document: set size, an id of the set, the prefix of each tree and the sketch."""
+        """Per document: set size, an id of the set, the prefix of each tree, the sketch and which classes are odd."""
         for batch in batches:
             for words in read_words(batch["text"], fold_case=True):
                 hashes, first = shingle_sets(words, shingle)
@@ -69,12 +72,14 @@ def _describe(shingle: int):
                 bits = np.zeros((len(n), 128), bool)
                 bits[:, : minima.shape[1]] = minima & np.uint64(1)
                 sketch = np.packbits(bits, axis=1).view(np.int64)
+                odd = np.packbits(class_counts(hashes, np.repeat(np.arange(len(n)), n), len(n), CLASSES) & 1).view(np.int64)
                 rows = batch.slice(words.rows.start, len(n))
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], rows["_id"], rows["_text_hash"], pa.array(n.astype(np.int64)), pa.array(node.view(np.int64), mask=n == 0),
                      pa.ListArray.from_arrays(pa.array((np.arange(len(n) + 1) * TREES).astype(np.int32)), pa.array(prefixes)),
-                     pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy())],
-                    ["doc_id", "_id", "_text_hash", "n_shingles", "node", "prefixes", "sketch1", "sketch2"],
+                     pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy()),
+                     pa.ListArray.from_arrays(pa.array((np.arange(len(n) + 1) * (CLASSES // 64)).astype(np.int32)), pa.array(odd))],
+                    ["doc_id", "_id", "_text_hash", "n_shingles", "node", "prefixes", "sketch1", "sketch2", "odd"],
                 )
 
     return describe
@@ -94,7 +99,7 @@ def _sets(shingle: int):
 def grow_forest(nodes: DataFrame) -> DataFrame:
     """All trees side by side: a row for each tree and node that begins like another, with its ``place`` in the order."""
     leaf = F.posexplode("prefixes").alias("tree", "prefix")
-    leaves = nodes.select("node", "n_shingles", "sketch1", "sketch2", "prefixes", leaf).withColumn(
+    leaves = nodes.select("node", "n_shingles", "sketch1", "sketch2", "odd", "prefixes", leaf).withColumn(
         "further", F.get("prefixes", (F.col("tree") + F.lit(NEXT_TREE)) % F.lit(TREES))
     )
     shared = leaves.groupBy("tree", "prefix").count().where("count > 1")
@@ -115,17 +120,19 @@ def forest_neighbours(forest: DataFrame, families: DataFrame | None, neighbours:
     block = F.floor(F.col("place") / F.lit(BLOCK_ROWS))
     blocks = F.when(F.col("place") % F.lit(BLOCK_ROWS) < neighbours, F.array(block, block - F.lit(1))).otherwise(F.array(block))
     along = Window.partitionBy("_block").orderBy("place").rowsBetween(1, neighbours)
-    row = F.struct("tree", "prefix", "family", "node", "n_shingles", "sketch1", "sketch2")
+    row = F.struct("tree", "prefix", "family", "node", "n_shingles", "sketch1", "sketch2", "odd")
 
     def different(other: Column) -> Column:
         return sum(F.bit_count(F.col(c).bitwiseXOR(other[c])) for c in ("sketch1", "sketch2"))
 
     def may_link(other: Column) -> Column:
         sizes = [F.col("n_shingles"), other["n_shingles"]]
+        unshared = sum(F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get(other["odd"], F.lit(i)))) for i in range(CLASSES // 64))
         return (
             (other["tree"] == F.col("tree")) & (other["prefix"] == F.col("prefix"))
             & ~F.coalesce(other["family"] == F.col("family"), F.lit(False))
             & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (different(other) <= MOST_DIFFERENT)
+            & (unshared * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
         )
 
     pairs = forest.withColumn("_block", F.explode(blocks)).withColumn("_next", F.collect_list(row).over(along)).select(
@@ -156,10 +163,10 @@ def forest_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int
     """
     ship_code_by_value()
     texts = with_row_key(documents.select("doc_id", "text"))
-    schema = "doc_id long, _id long, _text_hash long, n_shingles long, node long, prefixes array<long>, sketch1 long, sketch2 long"
+    schema = "doc_id long, _id long, _text_hash long, n_shingles long, node long, prefixes array<long>, sketch1 long, sketch2 long, odd array<long>"
     described = materialize(texts.mapInArrow(_describe(shingle), schema))
     nodes = described.where(F.col("node").isNotNull()).groupBy("node").agg(
-        *[F.first(c).alias(c) for c in ("n_shingles", "prefixes", "sketch1", "sketch2")], F.min(F.struct("_id", "_text_hash")).alias("_row")
+        *[F.first(c).alias(c) for c in ("n_shingles", "prefixes", "sketch1", "sketch2", "odd")], F.min(F.struct("_id", "_text_hash")).alias("_row")
     )
     forest = materialize(grow_forest(nodes))
     rows = nodes.join(forest.select("node").distinct(), "node", "left_semi").select("node", "_row.*")
