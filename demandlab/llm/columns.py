@@ -38,3 +38,21 @@ def with_row_key(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             "_text_hash": F.xxhash64(F.col(text_col)),
         }
     )
+
+
+def join_spread(rows: DataFrame, keys: DataFrame, on: list[str], weight: str, split: list[str]) -> DataFrame:
+    """``rows`` joined with the ``keys`` they have, where one key may stand in a large share of all rows.
+
+    ``keys`` is a written table with one row for each key and, in ``weight``, how many rows have it.
+    Rows of a key with more than its even share of a shuffle partition are dealt over several partitions by
+    their ``split`` columns, and the key is sent to each.  There can be no more such keys than partitions,
+    which bounds the table of them that every task gets.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = keys.agg(F.sum(weight)).first()[0] or 0
+    share = max(total / parts, 1.0)
+    hot = keys.where(F.col(weight) > share).select(*on, F.ceil(F.col(weight) / F.lit(share)).cast("int").alias("_pieces"))
+    piece = F.coalesce(F.pmod(F.hash(*split), F.col("_pieces")), F.lit(0))
+    dealt = rows.join(F.broadcast(hot), on, "left").withColumn("_piece", piece).drop("_pieces")
+    last = F.greatest(F.ceil(F.col(weight) / F.lit(share)), F.lit(1)).cast("int") - 1
+    return dealt.join(keys.withColumn("_piece", F.explode(F.sequence(F.lit(0), last))), [*on, "_piece"]).drop("_piece")

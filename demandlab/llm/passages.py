@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.llm.columns import with_row_key
+from demandlab.llm.columns import join_spread, with_row_key
 from demandlab.llm.words import Words, read_words
 from demandlab.session import materialize, ship_code_by_value
 
@@ -173,16 +173,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         runs = rows.mapInArrow(_runs(window, length, before), "_id long, _text_hash long, run long, places int")
         if survivors is not None:
             runs = materialize(runs)
-        repeated = runs.groupBy("run").agg(F.sum("places").alias("n")).where(F.col("n") > 1).select("run")
-        kept = runs.join(repeated, "run").groupBy(*_KEY).agg(F.collect_set("run").alias("runs"))
+        repeated = materialize(runs.groupBy("run").agg(F.sum("places").alias("n"), F.count(F.lit(1)).alias("rows")).where("n > 1"))
+        kept = join_spread(runs, repeated, ["run"], "rows", _KEY).groupBy(*_KEY).agg(F.collect_set("run").alias("runs"))
         survivors, before = materialize(kept.join(copies.where("first").drop("first"), _KEY)), length
 
     schema = "_id long, _text_hash long, copies long, start int, h1 long, h2 long"
-    windows = texts.join(survivors, _KEY).mapInArrow(_windows(window, before), schema)
-    same = Window.partitionBy("h1", "h2")
+    windows = materialize(texts.join(survivors, _KEY).mapInArrow(_windows(window, before), schema))
+    repeated = materialize(windows.groupBy("h1", "h2").agg(F.sum("copies").alias("places"), F.count_if(F.col("copies") == 1).alias("rows")).where("places > 1"))
     found = (
-        windows.withColumn("_places", F.sum("copies").over(same))
-        .where((F.col("_places") > 1) & (F.col("copies") == 1))
+        join_spread(windows.where("copies = 1").drop("copies"), repeated, ["h1", "h2"], "rows", [*_KEY, "start"])
         .groupBy(*_KEY)
         .agg(F.collect_list("start").alias("starts"))
     )

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from demandlab.llm.columns import join_spread
 from demandlab.llm.mixing import mix_documents, plan_mix, source_targets
 from demandlab.llm.near_duplicates import jaccard_components
 from demandlab.llm.passages import remove_repeated_passages, run_lengths
@@ -65,6 +66,14 @@ def test_repeated_passages_are_removed(documents, size):
     assert sorted(map(tuple, remove_repeated_passages(documents, size).collect())) == sorted(expect)
 
 
+def test_dealing_out_a_frequent_key_loses_and_repeats_no_rows(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 500).alias("k"))
+    keys = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where("k <> 7")
+    joined = join_spread(rows, keys, ["k"], "n", ["id"])
+    assert sorted(r.id for r in joined.select("id").collect()) == [i for i in range(4000) if i % 2 == 0 or i % 500 != 7]
+    assert join_spread(rows, keys.limit(0), ["k"], "n", ["id"]).count() == 0
+
+
 def test_passage_levels_double_up_to_the_window():
     assert [run_lengths(n) for n in (2, 15, 35, 70)] == [[1], [8], [9, 18], [9, 18, 35]]
 
