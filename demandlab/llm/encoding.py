@@ -13,7 +13,7 @@ import base64
 import json
 import os
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from demandlab.session import ship_code_by_value
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes of text cut into stretches at once, and characters handed to the tokenizer at once.  They
-# bound a worker's memory whatever the batch holds.
-BYTES_AT_ONCE = 4 << 20
+# Bytes of text encoded at once, characters handed to the tokenizer at once, and token ids decoded at once.
+# They bound a worker's memory whatever the batch holds.
+BYTES_AT_ONCE = 8 << 20
 CHARS_AT_ONCE = 100_000
+IDS_AT_ONCE = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -91,6 +92,13 @@ def _token_bytes(definition: str) -> list[bytes]:
     return table
 
 
+def _parts(rows: pa.Array, sizes: pa.Array, most: int) -> Iterator[pa.Array]:
+    """``rows`` in parts of about ``most`` by their ``sizes`` (null: 0); a larger row may be a part of its own."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]):
+        yield rows.slice(start, end - start)
+
+
 def _in_slices(texts: list[str]):
     """``texts`` in runs of at most ``CHARS_AT_ONCE`` characters (a longer text is a run of its own)."""
     cuts, held = [0], 0
@@ -126,34 +134,44 @@ def _stretches(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndar
 
 
 def encode_batch(tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Token ids of each text."""
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encode_parts(tokenizer, texts)])
+
+
+def encode_parts(tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """Token ids of each text, in parts of about ``BYTES_AT_ONCE`` of text, so that few are held at a time."""
+    for part in _parts(texts, pc.binary_length(texts), BYTES_AT_ONCE):
+        if len(part):
+            yield _encode_part(tokenizer, part)
+
+
+def _encode_part(tokenizer, texts: pa.Array) -> pa.ListArray:
     """Token ids of each text.
 
     The split pattern always starts a piece at a space that a visible character follows, so texts
-    are cut there, each distinct stretch of the batch is encoded once, and its ids are put in
-    every place where it stands.  Cutting and placing go by parts of about ``BYTES_AT_ONCE``.
+    are cut there, each distinct stretch is encoded once, and its ids are put in every place where
+    it stands.
     """
-    if not len(texts):
-        return pa.array([], pa.list_(pa.int32()))
-    texts = texts.fill_null("").cast(pa.large_string())
-    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
-    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    stretches, places = zip(*(_stretches(texts.slice(a, b - a)) for a, b in pairwise(starts)))
-    # One more, empty stretch: texts without any would leave no dictionary.
-    distinct = pa.chunked_array([*stretches, pa.array([""], pa.large_string())]).dictionary_encode().combine_chunks()
-    indices = distinct.indices.to_numpy(zero_copy_only=False)
-    found = [np.empty(0, np.int32)]
-    for run in _in_slices(distinct.dictionary.to_pylist()):
-        found += [np.asarray(e.ids, np.int32) for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
-    counts = np.array([len(ids) for ids in found[1:]], np.int64)
-    first, known = np.cumsum(counts) - counts, np.concatenate(found)
-    lists, done = [], 0
-    for place in places:
-        which = indices[done : done + place[-1]]
-        done += place[-1]
-        upto = np.concatenate([[0], np.cumsum(counts[which])])
-        ids = known[np.repeat(first[which] - upto[:-1], counts[which]) + np.arange(upto[-1])]
-        lists.append(pa.ListArray.from_arrays(pa.array(upto[place], pa.int32()), pa.array(ids)))
-    return pa.concat_arrays(lists)
+    stretches, place = _stretches(texts.fill_null("").cast(pa.large_string()))
+    distinct = stretches.dictionary_encode()
+    counts, known = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    for run in _parts(distinct.dictionary, pc.binary_length(distinct.dictionary), CHARS_AT_ONCE):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        known.append(np.fromiter(chain.from_iterable(ids), np.int32))
+    counts, known = np.concatenate(counts), np.concatenate(known)
+    first, which = np.cumsum(counts) - counts, distinct.indices.to_numpy(zero_copy_only=False)
+    upto = np.concatenate([[0], np.cumsum(counts[which])])
+    ids = known[np.repeat(first[which] - upto[:-1], counts[which]) + np.arange(upto[-1])]
+    return pa.ListArray.from_arrays(pa.array(upto[place], pa.int32()), pa.array(ids))
+
+
+def decode_batch(table: pa.LargeBinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    """Bytes of each list of token ids: those of its tokens in ``table``, one after the other."""
+    tokens = table.take(lists.flatten())
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    bounds = np.frombuffer(tokens.buffers()[1], np.int64)[ends] if len(tokens) else ends
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds.astype(np.int32)), tokens.buffers()[2]])
 
 
 class ByteBPE:
@@ -176,7 +194,7 @@ class ByteBPE:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(definition.value)
             for texts in batches:
-                yield encode_batch(tokenizer, texts)
+                yield from encode_parts(tokenizer, texts)
 
         return encode(text)
 
@@ -204,11 +222,9 @@ class ByteBPE:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = _token_bytes(definition.value)
+            table = pa.array(_token_bytes(definition.value), pa.large_binary())
             for lists in batches:
-                values = lists.flatten().to_numpy(zero_copy_only=False)
-                ends = np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-                texts = [b"".join([table[i] for i in values[a:b].tolist()]) for a, b in pairwise([0, *ends])]
-                yield pa.array(texts, pa.binary())
+                for part in _parts(lists, lists.value_lengths(), IDS_AT_ONCE):
+                    yield decode_batch(table, part)
 
         return decode(ids)

@@ -153,6 +153,17 @@ def test_encoding_in_parts_equals_encoding_at_once(monkeypatch):
     assert encoding.encode_batch(tokenizer, texts[:2]).to_pylist() == [[], []]
 
 
+def test_a_large_batch_is_encoded_and_decoded_in_parts(monkeypatch):
+    definition = encoding.tokenizer_json(encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    texts = pa.array(["one two", None, "three é four", "", "long " * 30, "x"])
+    monkeypatch.setattr(encoding, "BYTES_AT_ONCE", 20)
+    parts = list(encoding.encode_parts(encoding._tokenizer(definition), texts))
+    assert len(parts) > 2 and sum(map(len, parts)) == len(texts)
+    table = pa.array(encoding._token_bytes(definition), pa.large_binary())
+    back = [text for part in parts for text in encoding.decode_batch(table, part).to_pylist()]
+    assert back == [(t or "").encode() for t in texts.to_pylist()]
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     # Blocks and slices small enough for several of each.
     for size, rows in {"QUERY_BLOCK": 20, "CANDIDATE_BLOCK": 70, "QUERY_SLICE": 7}.items():
