@@ -7,7 +7,9 @@ has to be adapts to the region: where few documents begin alike all of them are
 region only those that agree further.  Sorting also spreads a region of any size over many tasks.
 
 Candidates are confirmed on their full shingle sets.  Documents that earlier links already connect are not
-compared again, so a large group of copies costs a few comparisons for each member.
+compared again, so a large group of copies costs a few comparisons for each member.  In a large group, copies
+may resemble their common original only and not each other, and too many of them lie between the two in every
+order.  So the documents with the most links in a region, its hubs, are compared with all others of the region.
 
 At a similarity of 0.8 two documents share the least prefix in a tree with probability 0.41, and in none of
 24 trees with probability 0.000003.
@@ -15,7 +17,7 @@ At a similarity of 0.8 two documents share the least prefix in a tree with proba
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ NEXT_TREE = 7
 # How many trees are searched, and how far on each side, one pass after the other.
 PASSES = ((4, 1), (TREES, 1), (TREES, 32))
 BLOCK_ROWS = 4096
+# How many documents of a region are compared with all others of it.
+HUBS = 8
 # One bit of every minimum makes a sketch of 96 bits.  Pairs that differ in more of them than this are dropped
 # unseen: at a similarity of 0.8 that is more than five standard deviations above the mean of 10.
 MOST_DIFFERENT = 25
@@ -120,24 +124,51 @@ def forest_neighbours(forest: DataFrame, families: DataFrame | None, neighbours:
     block = F.floor(F.col("place") / F.lit(BLOCK_ROWS))
     blocks = F.when(F.col("place") % F.lit(BLOCK_ROWS) < neighbours, F.array(block, block - F.lit(1))).otherwise(F.array(block))
     along = Window.partitionBy("_block").orderBy("place").rowsBetween(1, neighbours)
-    row = F.struct("tree", "prefix", "family", "node", "n_shingles", "sketch1", "sketch2", "odd")
-
-    def different(other: Column) -> Column:
-        return sum(F.bit_count(F.col(c).bitwiseXOR(other[c])) for c in ("sketch1", "sketch2"))
-
-    def may_link(other: Column) -> Column:
-        sizes = [F.col("n_shingles"), other["n_shingles"]]
-        unshared = sum(F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get(other["odd"], F.lit(i)))) for i in range(CLASSES // 64))
-        return (
-            (other["tree"] == F.col("tree")) & (other["prefix"] == F.col("prefix"))
-            & ~F.coalesce(other["family"] == F.col("family"), F.lit(False))
-            & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (different(other) <= MOST_DIFFERENT)
-            & (unshared * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
-        )
-
-    pairs = forest.withColumn("_block", F.explode(blocks)).withColumn("_next", F.collect_list(row).over(along)).select(
-        "node", F.explode(F.transform(F.filter("_next", may_link), lambda o: F.struct(o["node"].alias("other"), different(o).alias("different")))).alias("o")
+    same_region = lambda o: (o["tree"] == F.col("tree")) & (o["prefix"] == F.col("prefix"))
+    following = F.collect_list(F.struct("tree", "prefix", *_NODE)).over(along)
+    rows = forest.withColumn("_block", F.explode(blocks)).withColumn("_others", following)
+    return _pairs(rows, lambda o: same_region(o) & _may_link(o, percent))
+
+
+def hub_neighbours(forest: DataFrame, families: DataFrame, links: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Distinct pairs ``(a, b, different)`` of a region's hubs and its other nodes that may be linked.
+
+    Only regions too large for ``forest_neighbours`` to compare all their nodes are searched.  A hub is a node with
+    many ``links``; nodes of one family make no pair.
+    """
+    region = ["tree", "prefix"]
+    large = forest.groupBy(*region).count().where(F.col("count") > PASSES[-1][1] + 1).select(*region)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    linked = forest.join(large, region, "left_semi").join(degrees, "node").join(families, "node")
+    first = Window.partitionBy(*region).orderBy(F.desc("degree"), "node")
+    hubs = linked.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= HUBS).groupBy(*region).agg(
+        F.collect_list(F.struct(*_NODE)).alias("_others")
+    )
+    return _pairs(forest.join(families, "node", "left").join(hubs, region), lambda o: (o["node"] != F.col("node")) & _may_link(o, percent))
+
+
+_NODE = ("family", "node", "n_shingles", "sketch1", "sketch2", "odd")
+
+
+def _different(other: Column) -> Column:
+    return sum(F.bit_count(F.col(c).bitwiseXOR(other[c])) for c in ("sketch1", "sketch2"))
+
+
+def _may_link(other: Column, percent: int) -> Column:
+    """Whether the row's node and ``other`` are of two families and can be alike enough."""
+    sizes = [F.col("n_shingles"), other["n_shingles"]]
+    unshared = sum(F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get(other["odd"], F.lit(i)))) for i in range(CLASSES // 64))
+    return (
+        ~F.coalesce(other["family"] == F.col("family"), F.lit(False))
+        & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (_different(other) <= MOST_DIFFERENT)
+        & (unshared * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
     )
+
+
+def _pairs(rows: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """Distinct pairs of each row's node and those of its ``_others`` that are ``wanted``."""
+    found = F.transform(F.filter("_others", wanted), lambda o: F.struct(o["node"].alias("other"), _different(o).alias("different")))
+    pairs = rows.select("node", F.explode(found).alias("o"))
     return pairs.select(F.least("node", "o.other").alias("a"), F.greatest("node", "o.other").alias("b"), "o.different").distinct()
 
 
@@ -182,6 +213,10 @@ def forest_duplicates(documents: DataFrame, percent: int = PERCENT, shingle: int
         found = _confirmed(near, sets, percent)
         links = found if links is None else links.union(found)
         families = components(links)
+    # Links found by a hub may make other hubs, so the search goes on while it finds any.
+    while not (found := _confirmed(hub_neighbours(forest, families, links, percent), sets, percent)).isEmpty():
+        links = links.union(found)
+        families = components(links)
 
     labelled = described.select("doc_id", "n_shingles", "node").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     named = labelled.where(F.col("family").isNotNull()).groupBy("family").agg(F.min("doc_id").alias("_least"))

@@ -40,6 +40,19 @@ def test_components_equal_all_pairs(spark):
     assert found == all_pairs(rows, 4, 80)
 
 
+def test_copies_that_resemble_only_their_original_are_found_in_a_large_group(spark):
+    rnd = random.Random(5)
+    base = [f"b{i}" for i in range(200)]
+    rows = [(0, " ".join(base), "?", "?")]
+    for i in range(1, 2500):
+        copy = list(base)
+        for at in rnd.sample(range(4, 196, 4), 5):
+            copy[at] = f"c{i}"
+        rows.append((i, " ".join(copy), "?", "?"))
+    found = forest_duplicates(spark.createDataFrame(rows, SCHEMA)).where("component_id != 0").count()
+    assert found == 0
+
+
 def test_rows_without_id_repeated_rows_and_no_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, text, "", ""), (None, text, "", ""), (4, text + " more", "", ""), (None, "else", "", ""), (None, None, "", "")]
