@@ -59,6 +59,44 @@ def test_estimated_start_recovers_noiseless_forecast(spark):
     assert round(sum(fc)) == 2772
 
 
+def _uneven_series(n: int) -> np.ndarray:
+    """Noisy, exact, constant, empty and sparse series, and one without numbers."""
+    rng, t = np.random.default_rng(8), np.arange(n)
+    sparse = rng.integers(0, 4, (12, n)) * (rng.random((12, n)) < 0.08)
+    once = np.eye(n)[[0, 11, 12, 30, n - 1]] * 7
+    return np.vstack([*(_noisy(i, n) for i in range(6)), 100 + 2 * t + SEASON[t % 12], np.full(n, 5.0), np.zeros(n), np.full(n, np.nan), sparse, once])
+
+
+def test_holt_winters_search_finds_the_first_best_triple_of_the_whole_grid():
+    y, grid = _uneven_series(48), HW.weight_grid(0.05)
+    every = HW._score(y, *[np.repeat(w[None, :], len(y), axis=0) for w in grid.T], 12)
+    *weights, sse = HW.fit_weights(y, refine=())
+    assert (np.column_stack(weights) == grid[every.argmin(axis=1)]).all()
+    assert np.array_equal(sse, every[np.arange(len(y)), every.argmin(axis=1)], equal_nan=True)
+
+
+def test_holt_winters_start_search_equals_a_run_of_every_triple():
+    y = _uneven_series(60)
+    grid, design, pinv, _ = responses = HW.start_responses(60)
+    k, got = len(grid), HW.fit_and_forecast(y, 12, estimate_start=True, responses=responses)
+    for i, own in enumerate(y[:, None, :]):
+        none = np.zeros((1, k))
+        resid = own[:, :, None] - HW.run(own, *grid.T[:, None, :], none, none, np.zeros((1, 12, k)), keep_fitted=True)[4]
+        resid -= np.einsum("knp,ikp->ink", design, np.einsum("kpn,ink->ikp", pinv, resid))
+        best = (resid * resid).sum(axis=1)[0].argmin()
+        assert (got["alpha"][i], got["beta"][i], got["gamma"][i]) == tuple(grid[best])
+
+
+@pytest.mark.parametrize("estimate_start", [False, True])
+def test_holt_winters_runs_only_triples_that_can_be_best(monkeypatch, estimate_start):
+    y = np.array([_noisy(i) for i in range(30)])
+    responses = HW.start_responses(60) if estimate_start else HW.weight_forms(60)
+    ran, run = [], HW.run
+    monkeypatch.setattr(HW, "run", lambda y, alpha, *rest, **kw: ran.append(alpha.size) or run(y, alpha, *rest, **kw))
+    HW.fit_and_forecast(y, 12, estimate_start=estimate_start, responses=responses)
+    assert sum(ran) < 10 * len(y)
+
+
 def test_arima_recovers_ar_and_ma_coefficients():
     rng = np.random.default_rng(3)
     n = 600
