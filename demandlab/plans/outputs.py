@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandlab.operators import clean as C
 from demandlab.operators import describe as D
 from demandlab.operators import evaluate as E
 from demandlab.operators import inventory as INV
@@ -82,12 +83,16 @@ EXPORT_REPORT_CSV_SQL = PARETO_SQL
 
 
 def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five published tables, each computed once from shared, checkpointed inputs."""
+    """The five published tables; the small inputs that they share are written once.
+
+    The clean lines, by far the largest table, are left to be computed when they are published, so they are
+    written once; the panel sums up the exported lines instead of reading them back.
+    """
     src = inputs(spark, data_dir)
-    clean, dictionary = src.clean()
-    clean = materialize(clean)
+    panel, dictionary = src.panel()
     dictionary = materialize(dictionary)
-    fpanel = materialize(P.forecast_items(P.monthly_panel(clean, dictionary, CALENDAR), dictionary, src.exclusions))
+    clean = C.encode_items(src.kept(), dictionary).select(*C.CLEAN_COLUMNS)
+    fpanel = materialize(P.forecast_items(panel, dictionary, src.exclusions))
     bt = materialize(backtest_models(fpanel, CALENDAR))
     plan = INV.replenishment_plan(INV.annual_demand(fixed_ahead_forecast(fpanel)), INV.latest_unit_price(fpanel), INV.Policy())
     return {

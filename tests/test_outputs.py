@@ -53,6 +53,14 @@ def test_csv_round_trip_is_exact(spark, sf001, scratch):
     assert _rows(read_csv(spark, os.path.join(scratch, "odd"), odd.schema)) == _rows(odd)
 
 
+def test_clean_lines_are_published_without_a_copy(spark, sf001):
+    tables = outputs.published_tables(spark, sf001)
+    clean = tables["clean_report_lines"]
+    assert any("report_lines.parquet" in file for file in clean.inputFiles())
+    assert _rows(clean) == _rows(cleaning.clean_report_lines(spark, sf001), clean.columns)
+    assert _rows(tables["item_dictionary"]) == _rows(cleaning.item_dictionary(spark, sf001), tables["item_dictionary"].columns)
+
+
 def test_publish_to_catalog_and_jdbc(spark, scratch):
     tables = {
         "dates_table": spark.sql("SELECT DATE'2024-01-01' AS d, CAST(1.25 AS DECIMAL(18,2)) AS a, 'x' AS s"),
