@@ -59,19 +59,19 @@ def forecast_bias(backtest: DataFrame) -> DataFrame:
 def comparison_table(backtest: DataFrame, models: Sequence[str], holdout_months: DataFrame | None = None) -> DataFrame:
     """Holdout rows by item, year and month: one rounded column per model plus ``actual``.
 
-    Only months for which some model has a prediction are kept.  Columns are
-    conditional aggregates over an explicit model list, so no value collection is
-    needed to build the pivot.
+    Only months for which some model has a prediction are kept, or the ``holdout_months``
+    ``(item, month)`` if given.  Columns are conditional aggregates over an explicit model
+    list, so one pass over the backtest builds the pivot.
     """
-    preds = backtest.where(F.col("model") != F.lit(ACTUAL))
-    keys = preds.select("item", "month").distinct() if holdout_months is None else holdout_months
-    rows = backtest.join(keys, ["item", "month"], "left_semi")
+    rows = backtest if holdout_months is None else backtest.join(holdout_months, ["item", "month"], "left_semi")
     cols = [F.max(F.when(F.col("model") == m, rnd("forecast", 2))).alias(m) for m in models]
     actual = F.max(F.when(F.col("model") == F.lit(ACTUAL), rnd("actual", 2)))
     actual_any = F.max(rnd("actual", 2))
-    return rows.groupBy(
+    predictions = F.count_if(F.col("model") != F.lit(ACTUAL)).alias("_predictions")
+    table = rows.groupBy(
         "item", F.year("month").alias("year"), F.month("month").alias("month_of_year")
-    ).agg(*cols, F.coalesce(actual, actual_any).alias(ACTUAL))
+    ).agg(*cols, F.coalesce(actual, actual_any).alias(ACTUAL), predictions)
+    return (table.where(F.col("_predictions") > 0) if holdout_months is None else table).drop("_predictions")
 
 
 def metrics_table(errors: DataFrame, models: Sequence[str]) -> DataFrame:

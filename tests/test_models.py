@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from demandlab.operators import describe as D
+from demandlab.operators import evaluate as E
 from demandlab.operators import fitting as FIT
 from demandlab.operators import panel as P
 from demandlab.operators.kernels import arima as AR
@@ -246,3 +247,11 @@ def test_forecast_of_wrong_length_is_an_error(spark):
     panel = month_spine(spark.createDataFrame([("S-1",)], "item string")).selectExpr("item", "month", "1D as demand")
     with pytest.raises(Exception, match="returned 13 values for 12 months"):
         fit_predict(panel, {"long": lambda y, months: [0.0] * 13}).collect()
+
+
+def test_comparison_table_passes_over_the_backtest_once(spark):
+    jan, feb = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    rows = [("a", "actual", jan, 4.0, 4.0), ("a", "actual", feb, 5.0, 5.0), ("a", "arima", feb, 5.126, 5.0), ("b", "arima", jan, 1.0, None)]
+    table = E.comparison_table(spark.createDataFrame(rows, "item string, model string, month date, forecast double, actual double"), ["arima"])
+    assert sorted(map(tuple, table.collect())) == [("a", 2023, 2, 5.13, 5.0), ("b", 2023, 1, 1.0, None)]
+    assert "Join" not in table._jdf.queryExecution().executedPlan().toString()
